@@ -83,7 +83,7 @@ def export_cell(c) -> Column:
 def strict_iso_date(c) -> Column:
     """Parse text that is exactly yyyy-MM-dd and a real calendar date; else NULL."""
     s = _col(c)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def _fold_py(s: str) -> str:
@@ -107,3 +107,31 @@ def with_folded(df, src: str, out: str):
     plain = df.where(ascii_only | F.col(src).isNull()).withColumn(out, F.lower(F.col(src)))
     other = df.where(~ascii_only).withColumn(out, _fold_udf(F.col(src)))
     return plain.unionByName(other)
+
+
+# DuckDB spellings of the same cleaning steps, used by the reference SQL of
+# the cleaning, export and recoding queries.
+_DUCK_WS = r"[ \t\n\x0B\f\r]"
+
+
+def duck_clean_text(expr: str) -> str:
+    e = f"replace({expr}, ';', '|')"
+    e = f"regexp_replace({e}, '{_DUCK_WS}*\\([Pp]r[^)]*\\)', '', 'g')"
+    return f"regexp_replace({e}, '{_DUCK_WS}*:{_DUCK_WS}*$', '')"
+
+
+def duck_to_latin1(expr: str) -> str:
+    e = expr
+    for src, dst in LATIN1_REPLACEMENTS:
+        e = "replace(" + e + ", '" + src + "', '" + dst.replace("'", "''") + "')"
+    return "regexp_replace(" + e + ", '[^\\x{00}-\\x{FF}]', '?', 'g')"
+
+
+def duck_export_cell(expr: str) -> str:
+    e = f"replace({expr}, ';', '|')"
+    e = f"replace({e}, chr(92), chr(92) || chr(92))"
+    e = f"replace({e}, chr(9), chr(92) || 't')"
+    e = f"replace({e}, chr(10), chr(92) || 'n')"
+    e = f"regexp_replace({e}, '{_DUCK_WS}*\\([Pp]r[^)]*\\)', '', 'g')"
+    e = f"regexp_replace({e}, '{_DUCK_WS}*:{_DUCK_WS}*$', '')"
+    return duck_to_latin1(e)

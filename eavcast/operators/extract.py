@@ -113,19 +113,24 @@ def wide_cells(long: DataFrame) -> DataFrame:
     )
 
 
-def _whole_form_extract_sql(form_type: int, decode: bool = True) -> str:
+def _extract_rows_sql(form_type: int) -> str:
+    return f"""
+  SELECT s.id AS patient_id, s.idsubj, f.id AS form_id, f.form_date AS date_formulaire,
+         f.visit_month AS mois_visite
+  FROM (SELECT * FROM patients WHERE idsubj <> '000000') s
+  LEFT JOIN (SELECT * FROM forms WHERE form_type_id = {int(form_type)}) f
+    ON f.patient_id = s.id
+"""
+
+
+def _whole_form_extract_sql(form_type: int, decode: bool = True, codebook_sql: str | None = None) -> str:
     from eavcast.operators.catalog import _codebook_sql
 
     nominal_value = "cb.label" if decode else "fa.val"
+    cb_sql = _codebook_sql(form_type) if codebook_sql is None else codebook_sql
     return f"""
-WITH cb AS ({_codebook_sql(form_type)}),
-subj AS (SELECT id AS patient_id, idsubj FROM patients WHERE idsubj <> '000000'),
-rws AS (
-  SELECT s.patient_id, s.idsubj, f.id AS form_id, f.form_date AS date_formulaire,
-         f.visit_month AS mois_visite
-  FROM subj s LEFT JOIN (SELECT * FROM forms WHERE form_type_id = {int(form_type)}) f
-    ON f.patient_id = s.patient_id
-),
+WITH cb AS ({cb_sql}),
+rws AS ({_extract_rows_sql(form_type)}),
 fa AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY form_id, form_part_elem_input_id ORDER BY id) AS rn

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SEPARATOR = ";"
 SEPARATOR_ESCAPE = "|"
@@ -91,7 +92,7 @@ def _fold_py(s: str) -> str:
     return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fold_udf(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else _fold_py(v))
 

@@ -44,27 +44,37 @@ def extract_rows(store: Store, form_type: int, subject_rows: DataFrame | None =
     return subj.join(forms, "patient_id", "left").select(*ROW_COLUMNS)
 
 
-def answer_cells(store: Store, codebook: DataFrame, decode: bool = True) -> DataFrame:
-    """Non-NULL cells ``(form_id, col_pos, column, value)`` of every form answering the codebook.
-
-    The answer per (form, input) is the lowest response id.  A value column
-    holds the option label for a nominal input (whatever was stored) when
-    ``decode`` is set, else the stored value; a precision column holds the
-    answer's free-text precision.
+def cells_from_answers(answers: DataFrame, codebook: DataFrame, decode: bool = True,
+                       keys: tuple = ()) -> DataFrame:
+    """Non-NULL cells from first answers ``(form_id, input_id, val, resp_precision)``.
+
+    A value column holds the option label for a nominal input (whatever was
+    stored) when ``decode`` is set, else the stored value; a precision column
+    holds the answer's free-text precision.  ``keys`` are extra codebook
+    columns carried onto the cells (``form_type_id`` when several codebooks
+    are combined).
     """
-    cb = bounded_broadcast(codebook.select("col_pos", "column", "role", "input_id", "label", "nominal"))
-    answers = first_answers(store.form_responses, cb)
+    cb = bounded_broadcast(codebook.select(*keys, "col_pos", "column", "role", "input_id", "label", "nominal"))
     joined = answers.join(cb, "input_id")
     value = F.when(
         F.col("role") == F.lit(PRECISION_ROLE), F.col("resp_precision")
     ).when(
         F.col("nominal") & F.lit(decode), F.col("label")
     ).otherwise(F.col("val"))
-    return joined.select("form_id", "col_pos", "column", value.alias("value")).where(
+    return joined.select("form_id", *keys, "col_pos", "column", value.alias("value")).where(
         F.col("value").isNotNull()
     )
 
 
+def answer_cells(store: Store, codebook: DataFrame, decode: bool = True, keys: tuple = ()) -> DataFrame:
+    """Non-NULL cells ``(form_id, col_pos, column, value)`` of every form answering the codebook.
+
+    The answer per (form, input) is the lowest response id.
+    """
+    answers = first_answers(store.form_responses, codebook.select("input_id"))
+    return cells_from_answers(answers, codebook, decode, keys)
+
+
 def long_extract(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """Attach cells to extract rows; a row without cells keeps one all-NULL cell."""
     return rows.join(cells, "form_id", "left").select(*LONG_COLUMNS)

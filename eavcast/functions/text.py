@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,14 +85,24 @@ def strict_iso_date(c) -> Column:
     return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
-def _fold_py(s: str) -> str:
-    decomposed = unicodedata.normalize("NFD", s)
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch)).casefold()
+def _fold_udf():
+    """The folding helper as a pandas UDF, built at call time.
+
+    Built inside a function so that it is shipped to executors by value and
+    needs nothing of this package installed there.
+    """
+    import unicodedata as ud
+
+    def fold(s: pd.Series) -> pd.Series:
+        def one(v):
+            if v is None:
+                return None
+            decomposed = ud.normalize("NFD", v)
+            return "".join(ch for ch in decomposed if not ud.combining(ch)).casefold()
 
+        return s.map(one)
 
-@F.pandas_udf(T.StringType())
-def _fold_udf(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else _fold_py(v))
+    return F.pandas_udf(fold, T.StringType())
 
 
 def with_folded(df, src: str, out: str):
@@ -106,7 +114,7 @@ def with_folded(df, src: str, out: str):
     """
     ascii_only = F.col(src).rlike(r"^[\x{0}-\x{7F}]*\z")
     plain = df.where(ascii_only | F.col(src).isNull()).withColumn(out, F.lower(F.col(src)))
-    other = df.where(~ascii_only).withColumn(out, _fold_udf(F.col(src)))
+    other = df.where(~ascii_only).withColumn(out, _fold_udf()(F.col(src)))
     return plain.unionByName(other)
 
 

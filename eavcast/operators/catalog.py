@@ -186,14 +186,14 @@ def occurrence_spec(store: Store, form_type: int = 11, capacities=DEFAULT_CAPACI
     )
 
 
-def _codebook_sql(form_type: int) -> str:
+def _classified_sql(type_filter: str) -> str:
     return f"""
 WITH inp AS (
   SELECT p.form_type_id, p.part_idx, e.elem_idx, e.type_resp_inputs, i.*
   FROM form_parts p
   JOIN form_part_elems e ON e.form_part_id = p.id
   JOIN form_part_elem_inputs i ON i.form_part_elem_id = e.id
-  WHERE e.type_resp_inputs IS NOT NULL AND p.form_type_id = {int(form_type)}
+  WHERE e.type_resp_inputs IS NOT NULL {type_filter}
 ), cls AS (
   SELECT *,
     (type_resp_inputs IN ('cb', 'r', 'c') AND (text_fr IS NOT NULL OR val IS NOT NULL)
@@ -211,16 +211,24 @@ WITH inp AS (
                              '([^_])[aeiou]', '\\1', 'g') END AS col_name,
     coalesce(text_fr, CAST(val AS VARCHAR), CAST(pos AS VARCHAR), '??') AS label
   FROM q
-), r AS (
-  SELECT part_idx, elem_idx, pos, val, name, id AS input_id, 0 AS ro, col_name AS "column",
+)"""
+
+
+def _codebook_sql(form_type: int | None) -> str:
+    """Codebook rows; with ``form_type`` None, of every type, with ``form_type_id``."""
+    flt = "" if form_type is None else f"AND p.form_type_id = {int(form_type)}"
+    lead = "form_type_id, " if form_type is None else ""
+    part = "PARTITION BY form_type_id " if form_type is None else ""
+    return _classified_sql(flt) + f""", r AS (
+  SELECT form_type_id, part_idx, elem_idx, pos, val, name, id AS input_id, 0 AS ro, col_name AS "column",
          'value' AS role, qualname, label, nominal, date_var
   FROM c
   UNION ALL
-  SELECT part_idx, elem_idx, pos, val, name, id, 1, col_name || '_pr', 'precision', qualname,
+  SELECT form_type_id, part_idx, elem_idx, pos, val, name, id, 1, col_name || '_pr', 'precision', qualname,
          label, false, false
   FROM c WHERE type_fld_details IS NOT NULL
 )
-SELECT CAST(row_number() OVER (ORDER BY part_idx NULLS FIRST, elem_idx NULLS FIRST,
+SELECT {lead}CAST(row_number() OVER ({part}ORDER BY part_idx NULLS FIRST, elem_idx NULLS FIRST,
          pos NULLS FIRST, val NULLS FIRST, name NULLS FIRST, input_id NULLS FIRST, ro) AS INTEGER)
          AS col_pos,
        "column", role, input_id, name, qualname, label, nominal, date_var
@@ -230,3 +238,21 @@ FROM r
 
 # Reference SQL (DuckDB dialect) for the type-1 codebook, over the store tables as views.
 CODEBOOK_SQL = _codebook_sql(1)
+
+ALL_CODEBOOKS_SQL = _codebook_sql(None)
+
+CLASSIFY_VARIABLES_SQL = _classified_sql("") + """
+SELECT id AS input_id, form_type_id, name, nominal, NOT date_var AS history_nominal, date_var FROM cls
+"""
+
+SHORTEN_NAME_SQL = _classified_sql("") + """
+SELECT DISTINCT qualname, col_name AS short, CAST(length(col_name) AS INTEGER) AS short_length FROM c
+"""
+
+OCCURRENCE_SPEC_SQL = _classified_sql("AND p.form_type_id = 11") + """,
+st AS (SELECT name, row_number() OVER (ORDER BY pos NULLS FIRST, name, id) AS k, count(*) OVER () AS n FROM inp),
+caps AS (SELECT [4, 3, 1, 1, 1, 1] AS c)
+SELECT CAST((e - 1) * n + k AS BIGINT) AS id, name AS var_name, CAST(e AS INTEGER) AS idx,
+       CAST(c[k] AS INTEGER) AS max_occ
+FROM st, caps, (SELECT unnest(generate_series(1, 10)) AS e)
+"""

@@ -76,3 +76,28 @@ def wide_visits(merged: DataFrame) -> DataFrame:
     packed = cells.groupBy("patient_id", "mois_visite").agg(
         F.map_from_entries(F.collect_list(F.struct("column", F.col("_c.value")))).alias("cells"))
     return visits.join(packed, ["patient_id", "mois_visite"], "left")
+
+
+def _sql():
+    from eavcast.functions.text import duck_clean_text, duck_to_latin1
+    from eavcast.operators.history import _history_layout_sql
+
+    clean = f"""
+SELECT id, {duck_clean_text('val')} AS val_clean, {duck_clean_text('resp_precision')} AS precision_clean
+FROM (SELECT DISTINCT id, val, resp_precision FROM form_responses)
+"""
+    latin = f"SELECT id, {duck_to_latin1('val')} AS val_latin1 FROM (SELECT DISTINCT id, val FROM form_responses)"
+    collated = f"""
+WITH lay AS ({_history_layout_sql(11)}),
+n AS (SELECT DISTINCT stem || '_' || CAST(episode AS VARCHAR) AS matched_name FROM lay),
+k AS (SELECT lower(strip_accents(matched_name)) AS key, min(matched_name) AS matched_name FROM n GROUP BY 1),
+r AS (SELECT DISTINCT id, var_name FROM form_responses WHERE form_part_elem_input_id IS NULL)
+SELECT r.id, r.var_name, k.matched_name,
+       CASE WHEN k.matched_name IS NOT NULL THEN r.var_name = k.matched_name END AS exact
+FROM r LEFT JOIN k ON k.key = lower(strip_accents(r.var_name))
+"""
+    return clean, latin, collated
+
+
+# Reference SQL (DuckDB dialect) for export cleaning, transliteration and accent-insensitive matching.
+CLEAN_TEXT_CELLS_SQL, TO_LATIN1_SQL, COLLATED_NAME_MATCH_SQL = _sql()

@@ -173,3 +173,95 @@ def rename_map_audit(store: Store) -> DataFrame:
         .select("long_name", "short_name", "copies", "long_conflict", "short_conflict",
                 F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"))
     )
+
+
+def _statements_sql(columns_sql: str, nominal_expr: str) -> str:
+    stmts = ", ".join(
+        "'" + t.replace("{v}", "' || \"column\" || '") + "'" for t in NOMINAL_STATEMENTS
+    )
+    date_stmt = "'" + DATE_STATEMENT.replace("{v}", "' || \"column\" || '") + "'"
+    closing = " UNION ALL ".join(
+        f"SELECT NULL::INTEGER AS col_pos, NULL::VARCHAR AS \"column\", {k} AS k, '{s}' AS statement"
+        for k, s in enumerate(CLOSING_STATEMENTS)
+    )
+    return f"""
+WITH cols AS ({columns_sql}),
+body AS (
+  SELECT col_pos, "column", generate_subscripts(st, 1) - 1 AS k, unnest(st) AS statement
+  FROM (SELECT col_pos, "column", CASE WHEN {nominal_expr} THEN [{stmts}] ELSE [{date_stmt}] END AS st FROM cols)
+), allst AS (SELECT * FROM body UNION ALL {closing})
+SELECT CAST(row_number() OVER (ORDER BY col_pos IS NULL, col_pos, k) AS INTEGER) AS line_no, "column", statement
+FROM allst
+"""
+
+
+def _sql_of_codebook(form_type):
+    from eavcast.operators.catalog import _codebook_sql
+
+    return _codebook_sql(form_type)
+
+
+def _sql_of_layout(form_type):
+    from eavcast.operators.history import _history_layout_sql
+
+    return _history_layout_sql(form_type)
+
+
+# Reference SQL (DuckDB dialect) for the dictionary queries, over the store tables as views.
+RECODE_STATEMENTS_SQL = _statements_sql(
+    f"SELECT * FROM ({_sql_of_codebook(1)}) WHERE role = 'value' AND (nominal OR date_var)", "nominal")
+HISTORY_RECODE_STATEMENTS_SQL = _statements_sql(_sql_of_layout(11), "nominal")
+
+LABEL_STATEMENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY col_pos) AS INTEGER) AS line_no, "column",
+       'VARIABLE LABELS ' || "column" || ' ''' || qualname || '''.' AS statement
+FROM ({_sql_of_codebook(1)}) WHERE role = 'value'
+"""
+
+UPDATE_VARIABLE_NAMES_SQL = f"""
+WITH cb AS (SELECT input_id, "column" FROM ({_sql_of_codebook(1)}) WHERE role = 'value')
+SELECT i.id, i.form_part_elem_id, i.name, i.pos, i.val, i.text_fr, i.type_fld_details,
+       coalesce(cb."column", i.spss_var_name) AS spss_var_name
+FROM form_part_elem_inputs i LEFT JOIN cb ON cb.input_id = i.id
+"""
+
+RENAME_VARIABLES_SQL = f"""
+WITH cb AS ({_sql_of_codebook(1)}),
+m AS (SELECT long_name, min(short_name) AS short_name FROM rename_map GROUP BY long_name)
+SELECT cb.col_pos, cb."column",
+  CASE WHEN m.short_name IS NOT NULL
+       THEN m.short_name || substr(cb.qualname, length(cb.name) + 1)
+            || CASE WHEN cb.role = 'precision' THEN '_pr' ELSE '' END
+       ELSE cb."column" END AS new_column
+FROM cb LEFT JOIN m ON m.long_name = cb.name
+"""
+
+NAME_BUDGET_CHECK_SQL = f"""
+WITH cb AS ({_sql_of_codebook(None)}),
+j AS (
+  SELECT a.form_type_id, a.col_pos, a."column", CAST(length(a."column") AS INTEGER) AS length,
+         length(a."column") > 64 AS too_long,
+         coalesce((SELECT list(b.col_pos ORDER BY b.col_pos) FROM cb b
+                   WHERE b.form_type_id = a.form_type_id AND lower(b."column") = lower(a."column")
+                     AND b.col_pos <> a.col_pos), []) AS collides_with
+  FROM cb a
+)
+SELECT * FROM j WHERE too_long OR len(collides_with) > 0
+"""
+
+STALE_VARIABLE_NAMES_SQL = f"""
+SELECT cb.input_id, cb.form_type_id, i.spss_var_name AS stored, cb."column" AS computed,
+  CASE WHEN i.spss_var_name IS NULL THEN 'unset' WHEN i.spss_var_name <> cb."column" THEN 'stale'
+       ELSE 'current' END AS status
+FROM ({_sql_of_codebook(None)}) cb JOIN form_part_elem_inputs i ON i.id = cb.input_id
+WHERE cb.role = 'value'
+"""
+
+RENAME_MAP_AUDIT_SQL = """
+WITH p AS (SELECT long_name, short_name, count(*) AS copies FROM rename_map GROUP BY 1, 2)
+SELECT long_name, short_name, copies,
+  (SELECT count(*) FROM p q WHERE q.long_name = p.long_name) > 1 AS long_conflict,
+  (SELECT count(*) FROM p q WHERE q.short_name = p.short_name) > 1 AS short_conflict,
+  EXISTS (SELECT 1 FROM form_part_elem_inputs i WHERE i.name = p.long_name) AS in_catalog
+FROM p
+"""

@@ -163,3 +163,25 @@ FROM rws r LEFT JOIN (SELECT * FROM cells WHERE value IS NOT NULL) c ON c.form_i
 WHOLE_FORM_EXTRACT_SQL = _whole_form_extract_sql(1)
 # Reference SQL for the raw-value variant (stored codes instead of labels).
 RAW_VALUE_EXTRACT_SQL = _whole_form_extract_sql(1, decode=False)
+
+
+def _selected_codebook_sql(form_type: int) -> str:
+    from eavcast.operators.catalog import _codebook_sql
+
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY col_pos) AS INTEGER) AS col_pos, "column", role, input_id, name,
+       qualname, label, nominal, date_var
+FROM ({_codebook_sql(form_type)}) cb0
+WHERE EXISTS (SELECT 1 FROM std_vars v WHERE starts_with(lower(cb0.name), lower(v.varname)))
+"""
+
+
+_COHORT_NUMBERS_SQL = r"""
+SELECT DISTINCT idsubj FROM (
+  SELECT regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS idsubj FROM cohort_lines
+) WHERE regexp_full_match(idsubj, '[0-9]{6}') AND idsubj <> '000000'
+"""
+
+# Reference SQL (DuckDB dialect) for the selected-variable (type 3) and cohort-limited extracts.
+SELECTED_EXTRACT_SQL = _whole_form_extract_sql(3, codebook_sql=_selected_codebook_sql(3))
+COHORT_EXTRACT_SQL = f"SELECT * FROM ({WHOLE_FORM_EXTRACT_SQL}) WHERE idsubj IN ({_COHORT_NUMBERS_SQL})"

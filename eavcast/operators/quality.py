@@ -141,13 +141,17 @@ def quarantine_responses(store: Store) -> DataFrame:
 def duplicate_responses_report(store: Store) -> DataFrame:
     """Inputs answered more than once in a form, with the answer the extract keeps."""
     d = distinct_responses(store.form_responses).where(F.col("form_part_elem_input_id").isNotNull())
-    g = d.groupBy("form_id", F.col("form_part_elem_input_id").alias("input_id")).agg(
-        F.count(F.lit(1)).alias("n_responses"),
-        F.min(F.struct("id", "val")).alias("_k"),
-        F.countDistinct("val").alias("n_distinct_vals"),
+    key = ["form_id", F.col("form_part_elem_input_id").alias("input_id")]
+    g = d.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_responses"), F.min(F.struct("id", "val")).alias("_k"),
     ).where(F.col("n_responses") > 1)
-    return g.select("form_id", "input_id", "n_responses", F.col("_k.id").alias("kept_id"),
-                    F.col("_k.val").alias("kept_val"), "n_distinct_vals")
+    # Distinct values are counted in their own aggregate: (form, input, val)
+    # groups first, so a hot form is still split across tasks.
+    vals = d.where(F.col("val").isNotNull()).select(*key, "val").distinct().groupBy("form_id", "input_id").agg(
+        F.count(F.lit(1)).alias("n_distinct_vals"))
+    return g.join(vals, ["form_id", "input_id"], "left").select(
+        "form_id", "input_id", "n_responses", F.col("_k.id").alias("kept_id"), F.col("_k.val").alias("kept_val"),
+        F.coalesce("n_distinct_vals", F.lit(0)).alias("n_distinct_vals"))
 
 
 def answer_change_log(store: Store) -> DataFrame:
@@ -197,3 +201,108 @@ def duplicate_subjects(store: Store) -> DataFrame:
     return multi.join(nforms, "idsubj", "left").select(
         "idsubj", "patient_ids", F.coalesce("forms", F.lit(0)).cast("long").alias("forms")
     )
+
+
+# Reference SQL (DuckDB dialect) for the quality reports, over the store tables as views.
+CATALOG_VALIDATION_SQL = """
+WITH typed AS (
+  SELECT i.id, i.name, i.form_part_elem_id, p.form_type_id
+  FROM form_part_elem_inputs i JOIN form_part_elems e ON e.id = i.form_part_elem_id
+  JOIN form_parts p ON p.id = e.form_part_id
+), shared AS (
+  SELECT form_type_id, name FROM typed GROUP BY 1, 2 HAVING count(DISTINCT form_part_elem_id) > 1
+)
+SELECT 'part_unknown_type' AS check_name, 'form_parts' AS table_name, id AS row_id FROM form_parts
+ WHERE form_type_id NOT IN (SELECT id FROM form_types)
+UNION ALL SELECT 'element_unknown_part', 'form_part_elems', id FROM form_part_elems
+ WHERE form_part_id NOT IN (SELECT id FROM form_parts)
+UNION ALL SELECT 'input_unknown_element', 'form_part_elem_inputs', id FROM form_part_elem_inputs
+ WHERE form_part_elem_id NOT IN (SELECT id FROM form_part_elems)
+UNION ALL SELECT 'choice_without_code_or_label', 'form_part_elem_inputs', i.id FROM form_part_elem_inputs i
+ JOIN form_part_elems e ON e.id = i.form_part_elem_id
+ WHERE e.type_resp_inputs IN ('cb', 'r', 'c') AND i.text_fr IS NULL AND i.val IS NULL
+UNION ALL SELECT 'repeated_position', 'form_part_elem_inputs', i.id FROM form_part_elem_inputs i
+ WHERE i.pos IS NOT NULL AND (SELECT count(*) FROM form_part_elem_inputs j
+   WHERE j.form_part_elem_id = i.form_part_elem_id AND j.pos = i.pos) > 1
+UNION ALL SELECT DISTINCT 'name_in_two_elements', 'form_part_elem_inputs', t.id FROM typed t
+ JOIN shared s ON s.form_type_id = t.form_type_id AND s.name = t.name
+"""
+
+_INPUT_TYPES_SQL = """
+  SELECT i.id AS input_id, p.form_type_id AS input_form_type
+  FROM form_part_elem_inputs i JOIN form_part_elems e ON e.id = i.form_part_elem_id
+  JOIN form_parts p ON p.id = e.form_part_id
+"""
+
+STORE_INTEGRITY_SQL = f"""
+WITH d AS (SELECT DISTINCT id, form_id, form_part_elem_input_id FROM form_responses),
+it AS ({_INPUT_TYPES_SQL}),
+j AS (
+  SELECT d.*, f.form_type_id AS ft, it.input_id, it.input_form_type
+  FROM d LEFT JOIN forms f ON f.id = d.form_id LEFT JOIN it ON it.input_id = d.form_part_elem_input_id
+)
+SELECT 'form_without_patient' AS check_name,
+       (SELECT count(*) FROM forms WHERE patient_id NOT IN (SELECT id FROM patients)) AS offending_rows
+UNION ALL SELECT 'form_unknown_type', (SELECT count(*) FROM forms WHERE form_type_id NOT IN (SELECT id FROM form_types))
+UNION ALL SELECT 'response_without_form', (SELECT count(*) FROM j WHERE ft IS NULL)
+UNION ALL SELECT 'response_unknown_input',
+  (SELECT count(*) FROM j WHERE form_part_elem_input_id IS NOT NULL AND input_id IS NULL)
+UNION ALL SELECT 'response_input_other_type', (SELECT count(*) FROM j WHERE ft <> input_form_type)
+UNION ALL SELECT 'repeated_response_row', (SELECT count(*) - count(DISTINCT id) FROM form_responses)
+UNION ALL SELECT 'shared_idsubj', (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM patients GROUP BY idsubj) WHERE n > 1)
+UNION ALL SELECT 'form_without_date', (SELECT count(*) FROM forms WHERE form_date IS NULL)
+"""
+
+QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM form_responses),
+it AS ({_INPUT_TYPES_SQL}),
+h AS (SELECT DISTINCT lower(var_name || '_' || CAST(idx AS VARCHAR)) AS hname FROM idxs),
+fi AS (SELECT form_id, form_part_elem_input_id, min(id) AS first_id FROM d
+       WHERE form_part_elem_input_id IS NOT NULL GROUP BY 1, 2)
+SELECT d.id, d.form_id,
+  CASE WHEN f.id IS NULL THEN 'missing_form'
+       WHEN d.form_part_elem_input_id IS NOT NULL AND it.input_id IS NULL THEN 'unknown_input'
+       WHEN d.form_part_elem_input_id IS NOT NULL AND it.input_form_type <> f.form_type_id THEN 'input_of_other_type'
+       WHEN d.form_part_elem_input_id IS NULL AND h.hname IS NULL THEN 'unknown_history_name'
+       WHEN d.form_part_elem_input_id IS NOT NULL AND d.id > fi.first_id THEN 'superseded'
+  END AS reason
+FROM d LEFT JOIN forms f ON f.id = d.form_id
+LEFT JOIN it ON it.input_id = d.form_part_elem_input_id
+LEFT JOIN h ON h.hname = lower(d.var_name)
+LEFT JOIN fi ON fi.form_id = d.form_id AND fi.form_part_elem_input_id = d.form_part_elem_input_id
+"""
+
+DUPLICATE_RESPONSES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM form_responses WHERE form_part_elem_input_id IS NOT NULL)
+SELECT form_id, form_part_elem_input_id AS input_id, count(*) AS n_responses,
+       min(id) AS kept_id, (list(val ORDER BY id))[1] AS kept_val, count(DISTINCT val) AS n_distinct_vals
+FROM d GROUP BY 1, 2 HAVING count(*) > 1
+"""
+
+ANSWER_CHANGE_LOG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM form_responses WHERE form_part_elem_input_id IS NOT NULL),
+m AS (SELECT *, count(*) OVER (PARTITION BY form_id, form_part_elem_input_id) AS n FROM d),
+v AS (
+  SELECT form_id, form_part_elem_input_id AS input_id, id,
+    CAST(row_number() OVER (PARTITION BY form_id, form_part_elem_input_id ORDER BY id) AS INTEGER) AS version,
+    entered_at, val, lag(val) OVER (PARTITION BY form_id, form_part_elem_input_id ORDER BY id) AS previous_val
+  FROM m WHERE n > 1
+)
+SELECT *, CASE WHEN version = 1 THEN false ELSE val IS DISTINCT FROM previous_val END AS changed FROM v
+"""
+
+LATE_ROWS_SQL = """
+WITH d AS (SELECT DISTINCT id, form_id, entered_at FROM form_responses),
+m AS (SELECT *, max(entered_at) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        AS max_earlier FROM d)
+SELECT id, form_id, entered_at, max_earlier,
+       CAST(floor((epoch_us(max_earlier) - epoch_us(entered_at)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM m WHERE entered_at IS NOT NULL AND epoch_us(max_earlier) - epoch_us(entered_at) > CAST(24 AS BIGINT) * 3600 * 1000000
+"""
+
+DUPLICATE_SUBJECTS_SQL = """
+WITH m AS (SELECT idsubj, list(id ORDER BY id) AS patient_ids FROM patients GROUP BY idsubj HAVING count(*) > 1)
+SELECT m.idsubj, m.patient_ids,
+  (SELECT count(*) FROM forms f WHERE list_contains(m.patient_ids, f.patient_id)) AS forms
+FROM m
+"""

@@ -56,3 +56,16 @@ def dedupe_responses(responses: DataFrame) -> DataFrame:
     ).agg(F.min(F.struct(*RESPONSE_COLUMNS)).alias("_r")).select("_r.*")
     history = distinct_responses(responses.where(F.col("form_part_elem_input_id").isNull()))
     return keyed.unionByName(history).select(*RESPONSE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) for the deduplicated answer table.
+DEDUPE_RESPONSES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM form_responses)
+SELECT id, form_id, form_part_elem_input_id, var_name, val, resp_precision, entered_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY form_id, form_part_elem_input_id ORDER BY id) AS rn FROM d
+  WHERE form_part_elem_input_id IS NOT NULL
+) WHERE rn = 1
+UNION ALL
+SELECT id, form_id, form_part_elem_input_id, var_name, val, resp_precision, entered_at FROM d
+WHERE form_part_elem_input_id IS NULL
+"""

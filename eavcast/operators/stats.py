@@ -238,3 +238,142 @@ def subject_input_grid(store: Store, form_type: int = 1) -> DataFrame:
         "patient_id", "form_id", "col_pos", F.col("form_id").isNotNull().alias("form_exists"),
         F.coalesce("_answered", F.lit(False)).alias("answered"), "value",
     )
+
+
+def _cb_sql(form_type=None):
+    from eavcast.operators.catalog import _codebook_sql
+
+    return _codebook_sql(form_type)
+
+
+_PAIRS = "SELECT DISTINCT form_id, form_part_elem_input_id AS input_id FROM form_responses " \
+         "WHERE form_part_elem_input_id IS NOT NULL"
+
+# Reference SQL (DuckDB dialect) for the descriptive reports, over the store tables as views.
+ANSWER_RATES_SQL = f"""
+WITH cb AS (SELECT * FROM ({_cb_sql()}) WHERE role = 'value'),
+pt AS (SELECT form_type_id, count(*) AS forms FROM forms GROUP BY 1),
+a AS (
+  SELECT cb.form_type_id, cb.col_pos, count(*) AS answered
+  FROM ({_PAIRS}) p JOIN forms f ON f.id = p.form_id
+  JOIN cb ON cb.form_type_id = f.form_type_id AND cb.input_id = p.input_id GROUP BY 1, 2
+)
+SELECT cb.form_type_id, cb.col_pos, cb."column", pt.forms, coalesce(a.answered, 0) AS answered,
+       coalesce(a.answered, 0) / pt.forms AS rate
+FROM cb JOIN pt ON pt.form_type_id = cb.form_type_id
+LEFT JOIN a ON a.form_type_id = cb.form_type_id AND a.col_pos = cb.col_pos
+"""
+
+FORM_COMPLETENESS_SQL = f"""
+WITH cb AS (SELECT * FROM ({_cb_sql()}) WHERE role = 'value'),
+n AS (SELECT form_type_id, CAST(count(*) AS INTEGER) AS inputs FROM cb GROUP BY 1),
+a AS (
+  SELECT p.form_id, CAST(count(*) AS INTEGER) AS answered FROM ({_PAIRS}) p JOIN forms f ON f.id = p.form_id
+  JOIN cb ON cb.form_type_id = f.form_type_id AND cb.input_id = p.input_id GROUP BY 1
+)
+SELECT f.id AS form_id, f.form_type_id, f.patient_id, n.inputs, coalesce(a.answered, 0) AS answered,
+       coalesce(a.answered, 0) / n.inputs AS share
+FROM forms f JOIN n ON n.form_type_id = f.form_type_id LEFT JOIN a ON a.form_id = f.id
+"""
+
+OVERFILLED_FORMS_SQL = f"""
+WITH cb AS (SELECT * FROM ({_cb_sql()}) WHERE role = 'value'),
+n AS (SELECT form_type_id, CAST(count(*) AS INTEGER) AS inputs FROM cb GROUP BY 1),
+r AS (SELECT form_id, count(DISTINCT id) AS responses FROM form_responses
+      WHERE form_part_elem_input_id IS NOT NULL GROUP BY 1),
+a AS (
+  SELECT p.form_id, CAST(count(*) AS INTEGER) AS answered_inputs FROM ({_PAIRS}) p
+  JOIN forms f ON f.id = p.form_id
+  JOIN cb ON cb.form_type_id = f.form_type_id AND cb.input_id = p.input_id GROUP BY 1
+)
+SELECT f.id AS form_id, f.form_type_id, f.patient_id, r.responses, n.inputs,
+       coalesce(a.answered_inputs, 0) AS answered_inputs
+FROM forms f JOIN n ON n.form_type_id = f.form_type_id JOIN r ON r.form_id = f.id
+LEFT JOIN a ON a.form_id = f.id WHERE r.responses > n.inputs
+"""
+
+OPTION_FREQUENCIES_SQL = f"""
+WITH cb AS (SELECT * FROM ({_cb_sql()}) WHERE role = 'value' AND nominal),
+t AS (
+  SELECT p.input_id, count(*) AS forms FROM ({_PAIRS}) p JOIN forms f ON f.id = p.form_id
+  JOIN cb ON cb.form_type_id = f.form_type_id AND cb.input_id = p.input_id GROUP BY 1
+)
+SELECT cb.form_type_id, cb.name, cb.input_id, cb.label, coalesce(t.forms, 0) AS forms
+FROM cb LEFT JOIN t ON t.input_id = cb.input_id
+"""
+
+UNANSWERED_INPUTS_SQL = f"""
+WITH cb AS (SELECT * FROM ({_cb_sql()}) WHERE role = 'value'),
+seen AS (SELECT DISTINCT f.form_type_id, p.input_id FROM ({_PAIRS}) p JOIN forms f ON f.id = p.form_id)
+SELECT cb.form_type_id, cb.col_pos, cb."column", cb.input_id FROM cb
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.form_type_id = cb.form_type_id AND s.input_id = cb.input_id)
+"""
+
+VISIT_TIMELINE_SQL = """
+SELECT f.patient_id, p.idsubj, f.form_type_id, count(*) AS forms, min(f.form_date) AS first_date,
+       max(f.form_date) AS last_date,
+       coalesce(list(DISTINCT f.visit_month ORDER BY f.visit_month) FILTER (WHERE f.visit_month IS NOT NULL), [])
+         AS visit_months
+FROM forms f JOIN patients p ON p.id = f.patient_id WHERE p.idsubj <> '000000'
+GROUP BY 1, 2, 3
+"""
+
+LATEST_FORM_SQL = """
+SELECT patient_id, form_type_id, id AS form_id, form_date, visit_month FROM (
+  SELECT *, row_number() OVER (PARTITION BY patient_id, form_type_id
+    ORDER BY form_date DESC NULLS LAST, visit_month DESC NULLS LAST, id DESC) AS rn FROM forms
+) WHERE rn = 1
+"""
+
+FORM_TYPE_SUMMARY_SQL = f"""
+WITH cb AS (SELECT form_type_id, count(*) AS columns FROM ({_cb_sql()}) WHERE role = 'value' GROUP BY 1)
+SELECT t.id AS form_type_id, t.code, CAST(coalesce(cb.columns, 0) AS INTEGER) AS columns,
+  (SELECT count(*) FROM forms f WHERE f.form_type_id = t.id) AS forms,
+  (SELECT count(DISTINCT f.patient_id) FROM forms f WHERE f.form_type_id = t.id
+     AND f.patient_id IN (SELECT id FROM patients)) AS subjects,
+  (SELECT count(DISTINCT r.id) FROM form_responses r JOIN forms f ON f.id = r.form_id
+     WHERE f.form_type_id = t.id) AS responses
+FROM form_types t LEFT JOIN cb ON cb.form_type_id = t.id
+"""
+
+FREQUENT_TEXT_VALUES_SQL = f"""
+WITH free AS (
+  SELECT input_id FROM ({_cb_sql()}) WHERE role = 'value' AND NOT nominal AND NOT date_var
+), c AS (
+  SELECT form_part_elem_input_id AS input_id, val, count(DISTINCT id) AS responses
+  FROM form_responses WHERE val IS NOT NULL AND form_part_elem_input_id IN (SELECT input_id FROM free)
+  GROUP BY 1, 2
+)
+SELECT input_id, CAST(rank AS INTEGER) AS rank, val, responses FROM (
+  SELECT *, row_number() OVER (PARTITION BY input_id ORDER BY responses DESC, val) AS rank FROM c
+) WHERE rank <= 10
+"""
+
+OTHER_SPECIFY_TEXTS_SQL = """
+SELECT r.form_part_elem_input_id AS input_id, i.name, r.resp_precision AS text,
+       count(DISTINCT r.id) AS responses, count(DISTINCT r.form_id) AS forms
+FROM form_responses r JOIN form_part_elem_inputs i ON i.id = r.form_part_elem_input_id
+WHERE i.type_fld_details IS NOT NULL AND r.resp_precision IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+SUBJECT_INPUT_GRID_SQL = f"""
+WITH cb AS ({_cb_sql(1)}),
+ex AS ({{extract}}),
+rws AS (SELECT DISTINCT patient_id, form_id FROM ex),
+pr AS ({_PAIRS})
+SELECT r.patient_id, r.form_id, cb.col_pos, r.form_id IS NOT NULL AS form_exists,
+       pr.form_id IS NOT NULL AS answered, ex.value
+FROM rws r CROSS JOIN cb
+LEFT JOIN pr ON pr.form_id = r.form_id AND pr.input_id = cb.input_id
+LEFT JOIN ex ON ex.form_id = r.form_id AND ex.col_pos = cb.col_pos
+"""
+
+
+def _grid_sql():
+    from eavcast.operators.extract import WHOLE_FORM_EXTRACT_SQL
+
+    return SUBJECT_INPUT_GRID_SQL.replace("{extract}", WHOLE_FORM_EXTRACT_SQL)
+
+
+SUBJECT_INPUT_GRID_SQL = _grid_sql()

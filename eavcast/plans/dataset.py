@@ -113,3 +113,32 @@ def save_dataset(store: Store, out_dir: str, form_type: int = 1, verify: bool =
         if not (got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()):
             raise DatasetMismatch(f"saved dataset at {path} differs from its cells")
     return path, dictionary_of(spark, saved.schema)
+
+
+def _dictionary_sql() -> str:
+    from eavcast.operators.catalog import _codebook_sql
+
+    return f"""
+WITH cb AS ({_codebook_sql(1)}),
+cols AS (
+  SELECT 1 AS pos, 'idsubj' AS name, 'string' AS spark_type, NULL AS label, NULL AS level, 0 AS col_pos
+  UNION ALL SELECT 2, 'form_id', 'bigint', NULL, NULL, 0
+  UNION ALL SELECT 3, 'date_formulaire', 'date', NULL, NULL, 0
+  UNION ALL SELECT 4, 'mois_visite', 'int', NULL, NULL, 0
+  UNION ALL
+  SELECT 4 + col_pos, "column",
+    CASE WHEN role = 'value' AND nominal THEN 'int' WHEN role = 'value' AND date_var THEN 'date' ELSE 'string' END,
+    CASE WHEN role = 'value' THEN qualname END,
+    CASE WHEN role = 'value' AND nominal THEN 'ordinal' END, col_pos
+  FROM cb
+)
+SELECT CAST(pos AS INTEGER) AS pos,
+  CASE WHEN EXISTS (SELECT 1 FROM cols b WHERE b.pos < a.pos AND lower(b.name) = lower(a.name))
+       THEN a.name || '_' || CAST(a.col_pos AS VARCHAR) ELSE a.name END AS "column",
+  spark_type, label, level
+FROM cols a
+"""
+
+
+# Reference SQL (DuckDB dialect) for the column dictionary of the saved type-1 dataset.
+DATASET_DICTIONARY_SQL = _dictionary_sql()

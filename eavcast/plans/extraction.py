@@ -136,3 +136,43 @@ def extract_all_form_types(store: Store, out_dir: str | None = None,
 
 
 __all__ = ["ROW_COLUMNS", "extract_all_form_types", "extract_form_cohort", "run_extraction", "write_form_extract"]
+
+
+def _sql():
+    from eavcast.operators.catalog import _codebook_sql
+    from eavcast.operators.extract import WHOLE_FORM_EXTRACT_SQL
+
+    run = f"""
+SELECT CAST(1 AS BIGINT) AS form_type_id, *, CAST(NULL AS INTEGER) AS overflow FROM ({WHOLE_FORM_EXTRACT_SQL})
+"""
+    all_types = f"""
+WITH cb AS ({_codebook_sql(None)}),
+t AS (SELECT DISTINCT form_type_id FROM cb WHERE form_type_id IN (SELECT id FROM form_types)),
+rws AS (
+  SELECT t.form_type_id, s.id AS patient_id, s.idsubj, f.id AS form_id, f.form_date AS date_formulaire,
+         f.visit_month AS mois_visite
+  FROM (SELECT * FROM patients WHERE idsubj <> '000000') s CROSS JOIN t
+  LEFT JOIN forms f ON f.patient_id = s.id AND f.form_type_id = t.form_type_id
+),
+fa AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY form_id, form_part_elem_input_id ORDER BY id) AS rn
+    FROM form_responses WHERE form_part_elem_input_id IS NOT NULL
+  ) WHERE rn = 1
+),
+cells AS (
+  SELECT fa.form_id, cb.form_type_id, cb.col_pos, cb."column",
+         CASE WHEN cb.role = 'precision' THEN fa.resp_precision WHEN cb.nominal THEN cb.label ELSE fa.val END
+           AS value
+  FROM fa JOIN cb ON cb.input_id = fa.form_part_elem_input_id
+)
+SELECT r.form_type_id, r.patient_id, r.idsubj, r.form_id, r.date_formulaire, r.mois_visite,
+       c.col_pos, c."column", c.value
+FROM rws r LEFT JOIN (SELECT * FROM cells WHERE value IS NOT NULL) c
+  ON c.form_id = r.form_id AND c.form_type_id = r.form_type_id
+"""
+    return run, all_types
+
+
+# Reference SQL (DuckDB dialect): the default run (whole form, type 1) and the all-types extract.
+RUN_EXTRACTION_SQL, ALL_FORM_TYPES_SQL = _sql()

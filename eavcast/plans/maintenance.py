@@ -68,3 +68,11 @@ def store_variable_names(store: Store, table_root: str, form_type: int = 1) -> D
     update_variable_names(src, form_type).write.mode("errorifexists").parquet(path)
     commit_manifest(spark, table_root, {"path": path, "form_type": form_type})
     return spark.read.schema(SCHEMAS["form_part_elem_inputs"]).parquet(path)
+
+
+# Reference SQL (DuckDB dialect) for the counts reported by the store load.
+LOAD_STORE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_written"
+    for t in STORE_TABLES
+)

@@ -171,3 +171,43 @@ __all__ = [
     "BLOCK", "ROW_COLUMNS", "extract_file_name", "extract_lines", "header_line", "read_extract_back",
     "read_lines", "write_extract", "write_lines", "write_statements",
 ]
+
+
+def _sql():
+    from eavcast.functions.text import duck_export_cell
+    from eavcast.operators.catalog import _codebook_sql
+    from eavcast.operators.extract import WHOLE_FORM_EXTRACT_SQL
+
+    base = f"""
+WITH cb AS ({_codebook_sql(1)}),
+ex AS ({WHOLE_FORM_EXTRACT_SQL}),
+rws AS (SELECT DISTINCT patient_id, idsubj, form_id, date_formulaire, mois_visite FROM ex),
+cl AS (SELECT form_id, col_pos, {duck_export_cell('value')} AS value FROM ex WHERE col_pos IS NOT NULL),
+num AS (
+  SELECT *, row_number() OVER (ORDER BY idsubj, patient_id, form_id NULLS FIRST) + 1 AS line_no FROM rws
+)"""
+    lines = base + """,
+grid AS (
+  SELECT n.line_no, n.idsubj, n.date_formulaire, n.mois_visite, cb.col_pos, coalesce(cl.value, '') AS value
+  FROM num n CROSS JOIN cb LEFT JOIN cl ON cl.form_id = n.form_id AND cl.col_pos = cb.col_pos
+)
+SELECT CAST(1 AS BIGINT) AS line_no,
+       'idsubj;date_formulaire;mois_visite;' || string_agg("column", ';' ORDER BY col_pos) || ';FIN' AS line
+FROM cb
+UNION ALL
+SELECT CAST(line_no AS BIGINT), coalesce(idsubj, '') || ';' || coalesce(CAST(date_formulaire AS VARCHAR), '') || ';'
+       || coalesce(CAST(mois_visite AS VARCHAR), '') || ';' || string_agg(value, ';' ORDER BY col_pos) || ';FIN'
+FROM grid GROUP BY line_no, idsubj, date_formulaire, mois_visite
+"""
+    back = base + """
+SELECT CAST(n.line_no AS BIGINT) AS line_no, n.idsubj, n.date_formulaire, n.mois_visite, c.col_pos, c."column", c.value
+FROM num n LEFT JOIN (
+  SELECT cl.form_id, cl.col_pos, cb."column", cl.value FROM cl JOIN cb ON cb.col_pos = cl.col_pos
+  WHERE cl.value <> ''
+) c ON c.form_id = n.form_id
+"""
+    return lines, back
+
+
+# Reference SQL (DuckDB dialect): the lines of the type-1 extract file, and the cells read back from it.
+EXTRACT_FILE_LINES_SQL, EXTRACT_READ_BACK_SQL = _sql()

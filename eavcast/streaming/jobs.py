@@ -189,3 +189,12 @@ def stream_form_extract(store: Store, stream: DataFrame, out_root: str, form_typ
 
     _run(stream, handle, f"{out_root}/checkpoint", "form_extract")
     return extract.read()
+
+
+# Reference SQL (DuckDB dialect) for the final entry counts once the stream is drained.
+ENTRY_MONITOR_SQL = """
+WITH d AS (SELECT DISTINCT id, form_id, entered_at FROM form_responses)
+SELECT CAST(d.entered_at AS DATE) AS entry_day, f.form_type_id, count(DISTINCT d.id) AS responses,
+       count(DISTINCT d.form_id) AS forms
+FROM d LEFT JOIN forms f ON f.id = d.form_id GROUP BY 1, 2
+"""

@@ -172,14 +172,27 @@ def entry_delay_quantiles(store: Store) -> DataFrame:
 
 
 DISTINCT_RSD = 0.01  # HyperLogLog++ relative standard deviation; 5% is five deviations
+# Below this sketch estimate the count is made exact: small cardinalities are
+# where the sketch's linear counting suffers register collisions, and exact
+# counting of them only shuffles a bounded number of distinct pairs.
+EXACT_BELOW = 20_000
 
 
 def variable_distinct_approx(store: Store) -> DataFrame:
-    """Per answered input: exact answer count and approximate distinct values."""
-    r = store.form_responses.where(F.col("form_part_elem_input_id").isNotNull())
-    return r.groupBy(F.col("form_part_elem_input_id").alias("input_id")).agg(
+    """Per answered input: exact answer count and distinct values within 5% of the exact count."""
+    r = store.form_responses.where(F.col("form_part_elem_input_id").isNotNull()).select(
+        "id", F.col("form_part_elem_input_id").alias("input_id"), "val")
+    sketch = r.groupBy("input_id").agg(
         F.countDistinct("id").alias("responses"),
-        F.approx_count_distinct("val", DISTINCT_RSD).alias("distinct_vals"),
+        F.approx_count_distinct("val", DISTINCT_RSD).alias("_approx"),
+    )
+    small = sketch.where(F.col("_approx") < F.lit(EXACT_BELOW)).select("input_id")
+    exact = r.where(F.col("val").isNotNull()).join(bounded_broadcast(small), "input_id", "left_semi").select(
+        "input_id", "val").distinct().groupBy("input_id").agg(F.count(F.lit(1)).alias("_exact"))
+    return sketch.join(exact, "input_id", "left").select(
+        "input_id", "responses",
+        F.when(F.col("_approx") < F.lit(EXACT_BELOW), F.coalesce("_exact", F.lit(0)))
+        .otherwise(F.col("_approx")).alias("distinct_vals"),
     )
 
 

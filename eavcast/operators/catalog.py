@@ -19,6 +19,7 @@ from eavcast.functions.names import (
     qualify_name,
     shorten_name,
 )
+from eavcast.operators.sizing import local_if_small
 from eavcast.sources.store import Store
 
 VALUE_ROLE = "value"
@@ -73,6 +74,14 @@ def classify_variables(store: Store) -> DataFrame:
 def all_codebooks(store: Store, form_type: int | None = None) -> DataFrame:
     """Codebooks of every form type (or of one), keyed by ``form_type_id`` and ``col_pos``.
 
+    Computed once per store and held as a local relation (catalog-sized).
+    """
+    return store.memo(("codebooks", form_type), lambda: local_if_small(_all_codebooks(store, form_type)))
+
+
+def _all_codebooks(store: Store, form_type: int | None = None) -> DataFrame:
+    """Codebooks of every form type (or of one), keyed by ``form_type_id`` and ``col_pos``.
+
     Each input gives a value row; an input with ``type_fld_details`` also gives
     a precision row (column + '_pr', flags false) right after it.  ``col_pos``
     orders by part, element, position, code, name and input id, NULLs first.
@@ -124,6 +133,14 @@ def select_by_prefixes(codebook: DataFrame, prefixes: DataFrame, prefix_col: str
 def history_layout(store: Store, form_type: int = 11) -> DataFrame:
     """Columns of the repeating-history extract, one per episode slot, in output order.
 
+    Computed once per store and held as a local relation (catalog-sized).
+    """
+    return store.memo(("layout", form_type), lambda: local_if_small(_history_layout(store, form_type)))
+
+
+def _history_layout(store: Store, form_type: int = 11) -> DataFrame:
+    """Columns of the repeating-history extract, one per episode slot, in output order.
+
     A stem is an ``idxs`` name equal (ignoring case) to an answerable input of
     the form type; a stem shared by several inputs sits at their lowest
     ``pos``.  An episode with capacity k gives k slot columns

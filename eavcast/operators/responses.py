@@ -12,14 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eavcast.operators.sizing import bounded_broadcast
+
 RESPONSE_COLUMNS = (
     "id", "form_id", "form_part_elem_input_id", "var_name", "val", "resp_precision", "entered_at",
 )
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Re-delivered copies (rows equal in ``id``) counted once."""
-    return responses.dropDuplicates(["id"])
+    """Re-delivered copies counted once.
+
+    Rows equal in ``id`` are exact copies, so a plain ``distinct`` over the
+    selected columns removes them; it plans as a hash aggregate with
+    map-side combining (``dropDuplicates`` on the id alone would need a sort
+    aggregate to carry the string columns).
+    """
+    return responses.distinct()
 
 
 def first_answers(responses: DataFrame, inputs: DataFrame | None = None) -> DataFrame:
@@ -33,8 +41,8 @@ def first_answers(responses: DataFrame, inputs: DataFrame | None = None) -> Data
     """
     r = responses.where(F.col("form_part_elem_input_id").isNotNull())
     if inputs is not None:
-        r = r.join(inputs.select(F.col("input_id").alias("form_part_elem_input_id")).distinct(),
-                   "form_part_elem_input_id", "left_semi")
+        wanted = inputs.select(F.col("input_id").alias("form_part_elem_input_id")).distinct()
+        r = r.join(bounded_broadcast(wanted), "form_part_elem_input_id", "left_semi")
     agg = r.groupBy("form_id", F.col("form_part_elem_input_id").alias("input_id")).agg(
         F.min(F.struct("id", "val", "resp_precision", "entered_at")).alias("_first")
     )

@@ -31,3 +31,17 @@ def bounded_collect(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> list:
     if len(rows) > max_rows:
         raise TooLargeError(f"expected at most {max_rows} rows, got more")
     return rows
+
+
+def local_if_small(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> DataFrame:
+    """Catalog-sized frames computed once and held as a local relation.
+
+    A frame of at most ``max_rows`` rows is collected (bounded) and turned
+    back into a DataFrame over those rows: later plans reuse it without
+    recomputation and Catalyst knows its exact size, so joins against it are
+    broadcast.  A larger frame is returned unchanged and joined by shuffle.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)

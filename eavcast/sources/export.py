@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eavcast.functions.text import SEPARATOR, TERMINATOR, export_cell
-from eavcast.operators.extract import ROW_COLUMNS, wide_cells
+from eavcast.operators.extract import ROW_COLUMNS
 from eavcast.operators.ordering import BLOCK, global_row_number, ordered_blocks
 from eavcast.operators.sizing import bounded_collect
 from eavcast.session import checkpoint_root
@@ -30,7 +30,7 @@ ENCODING = "ISO-8859-1"
 LINE_SEP = "\n"
 FILE_NAME = "extr_{code}_{date}_{time}.csv"
 
-_ORDER = ["_kind", "idsubj", "patient_id", "form_id"]
+_ORDER = ["idsubj", "patient_id", "form_id"]
 
 
 def extract_file_name(code: str, run_time: dt.datetime) -> str:
@@ -49,37 +49,71 @@ def header_line(codebook: DataFrame) -> DataFrame:
     )
 
 
-def extract_lines(long: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Header and data lines with their sort keys ``_kind, idsubj, patient_id, form_id``."""
-    n = int(bounded_collect(codebook.agg(F.coalesce(F.max("col_pos"), F.lit(0)).alias("n")), 1)[0]["n"])
-    cleaned = long.withColumn("value", export_cell("value"))
-    wide = wide_cells(cleaned)
-    slots = F.transform(
-        F.sequence(F.lit(1), F.lit(max(n, 1))), lambda i: F.coalesce(F.try_element_at("cells", i), F.lit(""))
-    ) if n > 0 else F.array().cast("array<string>")
-    fields = F.concat(
-        F.array(
-            F.coalesce("idsubj", F.lit("")),
-            F.coalesce(F.col("date_formulaire").cast("string"), F.lit("")),
-            F.coalesce(F.col("mois_visite").cast("string"), F.lit("")),
-        ),
-        slots,
-        F.array(F.lit(TERMINATOR)),
+def numbered_rows(long: DataFrame) -> DataFrame:
+    """Extract rows with their line number (header is line 1), in file order.
+
+    Only the row keys are range-partitioned and checkpointed, so the line
+    numbers are fixed even if work is recomputed; this is one small row per
+    extract row, not the cells.
+    """
+    rows = long.select(*ROW_COLUMNS).distinct()
+    blocked = ordered_blocks(rows, _ORDER)
+    return global_row_number(blocked, _ORDER, "_row_no").select(
+        *ROW_COLUMNS, (F.col("_row_no") + 1).alias("line_no"))
+
+
+def data_lines(long: DataFrame, n_columns: int, n_blocks: int | None = None) -> DataFrame:
+    """``(line_no, line)`` of every extract row, range-partitioned and sorted by ``line_no``.
+
+    Cells are cleaned for export and only present cells are carried: each
+    one is prefixed with as many separators as the gap since the previous
+    present cell of its line, and the line is the concatenation of its
+    pieces in column order, padded to ``n_columns`` fields.  Everything is a
+    native expression; the per-line aggregate reuses the range partitioning.
+    """
+    spark = long.sparkSession
+    n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keyed = numbered_rows(long)
+    cells = long.where(F.col("col_pos").isNotNull()).select("patient_id", "form_id", "col_pos",
+                                                             export_cell("value").alias("value"))
+    # A subject's blank row has a NULL form_id; the null-safe key keeps it apart.
+    j = keyed.join(
+        cells, (keyed["patient_id"] == cells["patient_id"]) & keyed["form_id"].eqNullSafe(cells["form_id"]), "left"
+    ).select(keyed["*"], cells["col_pos"], cells["value"])
+    j = j.repartitionByRange(n, "line_no")
+    w = Window.partitionBy("line_no").orderBy("col_pos")
+    prev = F.lag("col_pos").over(w)
+    gap = F.when(prev.isNull(), F.col("col_pos") - 1).otherwise(F.col("col_pos") - prev)
+    piece = F.when(F.col("col_pos").isNotNull(), F.concat(F.repeat(F.lit(SEPARATOR), gap), F.col("value")))
+    j = j.withColumn("_piece", piece)
+    prefix = F.concat(
+        F.coalesce("idsubj", F.lit("")), F.lit(SEPARATOR),
+        F.coalesce(F.col("date_formulaire").cast("string"), F.lit("")), F.lit(SEPARATOR),
+        F.coalesce(F.col("mois_visite").cast("string"), F.lit("")), F.lit(SEPARATOR),
     )
-    data = wide.select(F.lit(1).alias("_kind"), "idsubj", "patient_id", "form_id",
-                       F.array_join(fields, SEPARATOR).alias("line"))
-    header = header_line(codebook).select(
-        F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("idsubj"),
-        F.lit(None).cast("long").alias("patient_id"), F.lit(None).cast("long").alias("form_id"), "line",
+    per_line = j.groupBy("line_no").agg(
+        F.first(prefix).alias("_prefix"),
+        F.array_join(F.sort_array(F.collect_list(
+            F.when(F.col("_piece").isNotNull(), F.struct("col_pos", "_piece"))))["_piece"], "").alias("_body"),
+        F.max("col_pos").alias("_last"),
     )
-    return header.unionByName(data)
+    tail = F.repeat(F.lit(SEPARATOR), F.lit(n_columns) - F.coalesce(F.col("_last"), F.lit(1)))
+    line = F.concat("_prefix", "_body", tail, F.lit(SEPARATOR + TERMINATOR))
+    return per_line.select("line_no", line.alias("line")).sortWithinPartitions("line_no")
+
+
+def extract_lines(long: DataFrame, codebook: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The header line (one row) and the data lines, both ``(line_no, line)``."""
+    n = int(bounded_collect(codebook.agg(F.coalesce(F.max("col_pos"), F.lit(0)).alias("n")), 1)[0]["n"])
+    header = header_line(codebook).select(F.lit(1).cast("long").alias("line_no"), "line")
+    return header, data_lines(long, max(n, 1))
 
 
-def write_lines(blocked: DataFrame, path: str) -> None:
-    """Write ordered lines as unquoted Latin-1 text, one part file per block in order."""
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write ordered lines as unquoted Latin-1 text; partitions become part files in order."""
     # One column per line and a tab separator (never present in a cleaned
     # line), so the writer has nothing to quote.
-    (blocked.select("line").write.mode("errorifexists")
+    (lines.select("line").write.mode("errorifexists")
      .option("sep", "\t").option("quote", "").option("escape", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("encoding", ENCODING).option("lineSep", LINE_SEP)
@@ -88,13 +122,17 @@ def write_lines(blocked: DataFrame, path: str) -> None:
 
 def write_extract(long: DataFrame, codebook: DataFrame, out_dir: str, code: str,
                   run_time: dt.datetime | None = None) -> tuple[str, DataFrame]:
-    """Write the extract file under ``out_dir``; return its path and ``(line_no, line)``."""
+    """Write the extract file under ``out_dir``; return its path and ``(line_no, line)``.
+
+    The header's single partition comes first in the union, so it is written
+    as the first part file, followed by the data lines' range partitions.
+    """
     when = run_time or dt.datetime.now(dt.timezone.utc)
     path = f"{out_dir.rstrip('/')}/{extract_file_name(code, when)}"
-    blocked = ordered_blocks(extract_lines(long, codebook), _ORDER)
-    write_lines(blocked, path)
-    numbered = global_row_number(blocked, _ORDER, "line_no")
-    return path, numbered.select("line_no", "line")
+    header, data = extract_lines(long, codebook)
+    lines = header.coalesce(1).unionByName(data)
+    write_lines(lines, path)
+    return path, lines
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
@@ -168,8 +206,8 @@ def write_statements(statements: DataFrame, path: str) -> str:
 
 
 __all__ = [
-    "BLOCK", "ROW_COLUMNS", "extract_file_name", "extract_lines", "header_line", "read_extract_back",
-    "read_lines", "write_extract", "write_lines", "write_statements",
+    "BLOCK", "ROW_COLUMNS", "data_lines", "extract_file_name", "extract_lines", "header_line",
+    "numbered_rows", "read_extract_back", "read_lines", "write_extract", "write_lines", "write_statements",
 ]
 
 

@@ -79,6 +79,10 @@ SCHEMAS: dict[str, T.StructType] = {
 
 STORE_TABLES = tuple(SCHEMAS)
 
+# Tables that grow with the data; frames derived from the catalog alone stay
+# valid when only these change.
+ANSWER_TABLES = ("patients", "forms", "form_responses", "cohort_lines")
+
 # Tables whose size is fixed by the study design (the catalog and its side
 # lists).  They are small at any data volume; broadcasts of them are still
 # guarded by an explicit row check (see ``eavcast.operators.sizing``).
@@ -127,6 +131,13 @@ class Store:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._memo: dict = {}
+
+    def memo(self, key, build):
+        """Compute a catalog-derived frame once per store (codebooks, layouts)."""
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -140,6 +151,9 @@ class Store:
         other = Store(self.spark, self.root)
         other._cache = dict(self._cache)
         other._cache[name] = df
+        if name not in ANSWER_TABLES:
+            return other
+        other._memo = dict(self._memo)
         return other
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -74,10 +74,7 @@ def statements_for(columns: DataFrame, nominal_col: str = "nominal") -> DataFram
 
 def recode_statements(store: Store, form_type: int = 1) -> DataFrame:
     """Recode and date-typing statements for a form type, from its codebook alone."""
-    cb = build_codebook(store, form_type).where(
-        (F.col("role") == F.lit(VALUE_ROLE)) & (F.col("nominal") | F.col("date_var"))
-    )
-    return statements_for(cb)
+    return statements_for(recodable_variables(build_codebook(store, form_type)))
 
 
 def history_recode_statements(store: Store, form_type: int = 11) -> DataFrame:
@@ -87,9 +84,8 @@ def history_recode_statements(store: Store, form_type: int = 11) -> DataFrame:
 
 def label_statements(store: Store, form_type: int = 1, only_shortened: bool = False) -> DataFrame:
     """``VARIABLE LABELS <column> '<qualname>'.`` for each value column, in order."""
-    cb = build_codebook(store, form_type).where(F.col("role") == F.lit(VALUE_ROLE))
-    if only_shortened:
-        cb = cb.where(~F.startswith(F.col("column"), F.col("name")))
+    cb = build_codebook(store, form_type)
+    cb = shortened_variables(cb) if only_shortened else cb.where(F.col("role") == F.lit(VALUE_ROLE))
     stmt = F.concat(F.lit("VARIABLE LABELS "), F.col("column"), F.lit(" '"), F.col("qualname"), F.lit("'."))
     return cb.select(
         F.row_number().over(Window.orderBy("col_pos")).cast("int").alias("line_no"),
@@ -110,6 +106,21 @@ def update_variable_names(store: Store, form_type: int = 1) -> DataFrame:
     )
 
 
+def read_rename_map(spark, path: str) -> DataFrame:
+    """The hand-kept rename list from a headerless tab-separated file (repeats kept)."""
+    return spark.read.schema("long_name string, short_name string").option("sep", "\t").csv(path)
+
+
+def recodable_variables(codebook: DataFrame) -> DataFrame:
+    """Value columns that the recode statements cover: nominal or date."""
+    return codebook.where((F.col("role") == F.lit(VALUE_ROLE)) & (F.col("nominal") | F.col("date_var")))
+
+
+def shortened_variables(codebook: DataFrame) -> DataFrame:
+    """Value columns whose computed name no longer starts with the input name."""
+    return codebook.where((F.col("role") == F.lit(VALUE_ROLE)) & ~F.startswith(F.col("column"), F.col("name")))
+
+
 def rename_pairs(rename_map: DataFrame) -> DataFrame:
     """One short name per long name: the smallest in binary order among distinct pairs."""
     return rename_map.groupBy("long_name").agg(F.min("short_name").alias("short_name"))

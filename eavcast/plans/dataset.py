@@ -92,7 +92,8 @@ class DatasetMismatch(AssertionError):
 def save_dataset(store: Store, out_dir: str, form_type: int = 1, verify: bool = True) -> tuple[str, DataFrame]:
     """Write the wide analysis dataset and its recode table; return the path and the dictionary.
 
-    With ``verify`` the saved table is read back, unpivoted and compared with
+    The typed long cells are written first (``cells``) and the wide table is
+    pivoted from them, so both come from one computation.  With ``verify`` the saved table is read back, unpivoted and compared with
     the typed cells it was written from (a distributed ``exceptAll`` both ways).
     """
     spark = store.spark
@@ -103,6 +104,9 @@ def save_dataset(store: Store, out_dir: str, form_type: int = 1, verify: bool =
     codes = spark.read.parquet(codes_path)
     typed = analysis_dataset(store, form_type, codes=codes)
     plan = dataset_columns(cb)
+    cells_path = f"{out_dir}/cells"
+    typed.write.mode("errorifexists").parquet(cells_path)
+    typed = spark.read.parquet(cells_path)
     path = f"{out_dir}/dataset"
     wide_dataset(typed, plan).write.mode("errorifexists").parquet(path)
     saved = spark.read.parquet(path)

@@ -25,6 +25,7 @@ from eavcast.operators.history import extract_history
 from eavcast.operators.sizing import bounded_collect
 from eavcast.sources.cohort import read_cohort
 from eavcast.sources.export import write_extract, write_statements
+from eavcast.session import checkpoint_root
 from eavcast.sources.store import Store
 
 log = logging.getLogger("eavcast.extraction")
@@ -128,6 +129,10 @@ def extract_all_form_types(store: Store, out_dir: str | None = None,
     cells = answer_cells(store, cbs, keys=("form_type_id",))
     long = rows.join(cells, ["form_id", "form_type_id"], "left").select("form_type_id", *LONG_COLUMNS)
     if out_dir is not None:
+        # Computed once for all types and frozen in the shared checkpoint folder;
+        # each type's file is then cut from it.
+        checkpoint_root(store.spark)
+        long = long.checkpoint(eager=True)
         for t in types:
             cb = cbs.where(F.col("form_type_id") == F.lit(t)).drop("form_type_id")
             write_extract(long.where(F.col("form_type_id") == F.lit(t)).select(*LONG_COLUMNS), cb,

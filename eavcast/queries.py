@@ -166,10 +166,10 @@ def recode_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def analysis_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Save the dataset (and its recode table), then return the typed cells using that recode table."""
+    """Save the dataset with its recode table and typed cells; return the cells as saved."""
     st, out = _store(spark, root), work_dir(spark, "analysis_dataset")
     dataset.save_dataset(st, out, 1, verify=False)
-    return recode.analysis_dataset(st, 1, codes=spark.read.parquet(f"{out}/recode_table"))
+    return spark.read.parquet(f"{out}/cells")
 
 
 def save_dataset(spark: SparkSession, root: str) -> DataFrame:

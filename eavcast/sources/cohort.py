@@ -22,6 +22,13 @@ def trim_ascii(c) -> F.Column:
     return F.regexp_replace(col, r"^[ \t\r\n]+|[ \t\r\n]+\z", "")
 
 
+def read_cohort_file(spark, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """A subject list file as ``(line_no, line)`` rows, ready for ``read_cohort``."""
+    from eavcast.sources.export import read_lines
+
+    return read_lines(spark, path, encoding)
+
+
 def list_subjects(store: Store) -> DataFrame:
     """Every registered subject as stored, the header pseudo-subject included."""
     return store.patients.select(F.col("id").alias("patient_id"), "idsubj")

@@ -96,3 +96,16 @@ def test_codebook_labels_and_flags(store):
     assert not cb["clinic_name"]["nominal"]
     assert cb["date_last_test__1"]["nominal"] and cb["date_last_test__1"]["date_var"]
     assert "intro" not in cb
+
+
+def test_cohort_file_and_rename_file(spark, store, tmp_path):
+    from eavcast.operators.dictionary import read_rename_map
+    from eavcast.sources.cohort import read_cohort, read_cohort_file
+
+    cohort = tmp_path / "ids.txt"
+    cohort.write_bytes(b"900001\n 900003\r\n000000\n12345\n\n900001\n")
+    got = {r["idsubj"]: (r["first_line"], r["n_lines"]) for r in read_cohort(read_cohort_file(spark, str(cohort))).collect()}
+    assert got == {"900001": (1, 2), "900003": (2, 1), "000000": (3, 1)}
+    tsv = tmp_path / "rename.tsv"
+    tsv.write_text("a_long\ta\na_long\ta\nb_long\tb\n")
+    assert read_rename_map(spark, str(tsv)).count() == 3

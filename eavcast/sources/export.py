@@ -74,12 +74,13 @@ def data_lines(long: DataFrame, n_columns: int, n_blocks: int | None = None) ->
     spark = long.sparkSession
     n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keyed = numbered_rows(long)
-    cells = long.where(F.col("col_pos").isNotNull()).select("patient_id", "form_id", "col_pos",
-                                                             export_cell("value").alias("value"))
+    cells = long.where(F.col("col_pos").isNotNull()).select(
+        F.col("patient_id").alias("_c_patient"), F.col("form_id").alias("_c_form"), "col_pos",
+        export_cell("value").alias("value"))
     # A subject's blank row has a NULL form_id; the null-safe key keeps it apart.
     j = keyed.join(
-        cells, (keyed["patient_id"] == cells["patient_id"]) & keyed["form_id"].eqNullSafe(cells["form_id"]), "left"
-    ).select(keyed["*"], cells["col_pos"], cells["value"])
+        cells, (F.col("patient_id") == F.col("_c_patient")) & F.col("form_id").eqNullSafe(F.col("_c_form")), "left"
+    ).drop("_c_patient", "_c_form")
     j = j.repartitionByRange(n, "line_no")
     w = Window.partitionBy("line_no").orderBy("col_pos")
     prev = F.lag("col_pos").over(w)

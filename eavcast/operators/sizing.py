@@ -19,10 +19,48 @@ class TooLargeError(RuntimeError):
     """A frame expected to be catalog-sized is not."""
 
 
+# Row counts of the local relations made by ``local_if_small``, by RDD id.
+_LOCAL_ROWS: dict[int, int] = {}
+
+# Plan nodes that can multiply rows; a bound read from the leaves does not hold through them.
+_MULTIPLYING = {"Join", "Generate", "Expand"}
+
+
+def known_row_bound(df: DataFrame) -> int | None:
+    """An upper bound on the rows of ``df`` read from its plan, without running a job.
+
+    Holds when every leaf is a local relation of known size and no node can
+    multiply rows; otherwise ``None``.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    for line in plan.treeString().splitlines():
+        token = line.lstrip(" :+-|").split(" ", 1)[0]
+        if token in _MULTIPLYING:
+            return None
+    leaves = plan.collectLeaves()
+    total = 0
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        kind = leaf.getClass().getSimpleName()
+        if kind == "LogicalRDD" and int(leaf.rdd().id()) in _LOCAL_ROWS:
+            total += _LOCAL_ROWS[int(leaf.rdd().id())]
+        elif kind == "LocalRelation":
+            total += int(leaf.data().size())
+        else:
+            return None
+    return total
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The bound is read from the plan when it can be; otherwise the rows are
+    counted (up to ``max_rows + 1``).
+    """
+    bound = known_row_bound(df)
+    if bound is None:
+        bound = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if bound <= max_rows else df
 
 
 def bounded_collect(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> list:
@@ -44,4 +82,8 @@ def local_if_small(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> DataFram
     rows = df.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    local = df.sparkSession.createDataFrame(rows, df.schema)
+    leaves = local._jdf.queryExecution().analyzed().collectLeaves()
+    if leaves.size() == 1 and leaves.apply(0).getClass().getSimpleName() == "LogicalRDD":
+        _LOCAL_ROWS[int(leaves.apply(0).rdd().id())] = len(rows)
+    return local

@@ -100,26 +100,50 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Files whose schema was already checked in this process: (path, modification time, length).
+_CHECKED: set = set()
+
+
+def file_version(spark: SparkSession, path: str) -> tuple | None:
+    """(modification time, length) of a file or folder, or ``None`` when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    st = fs.getFileStatus(p)
+    return int(st.getModificationTime()), int(st.getLen())
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one store table with its declared schema.
 
     The file's own schema is checked against the declaration; every declared
     column must exist.  Columns are cast to the declared types and returned in
-    declared order; extra columns in the file are not read.
+    declared order; extra columns in the file are not read.  A file already
+    checked in this process (same path, time and length) is read with the
+    declared schema directly, without inferring it again.
     """
     schema = SCHEMAS[name]
     path = table_path(root, name)
-    try:
-        raw = spark.read.parquet(path)
-    except Exception as exc:  # AnalysisException: path does not exist
-        raise StoreSchemaError(f"table {name!r} not found at {path}") from exc
+    version = file_version(spark, path)
+    if version is None:
+        raise StoreSchemaError(f"table {name!r} not found at {path}")
+    if (path, version) in _CHECKED:
+        return spark.read.schema(schema).parquet(path)
+    raw = spark.read.parquet(path)
     present = {f.name for f in raw.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise StoreSchemaError(f"table {name!r} lacks declared columns {missing}")
+    _CHECKED.add((path, version))
     return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Catalog-derived frames shared by stores over the same catalog files.
+_SHARED_MEMO: dict = {}
+
+
 class Store:
     """Lazy accessor for the store tables under one root directory.
 
@@ -132,12 +156,33 @@ class Store:
         self.root = root
         self._cache: dict[str, DataFrame] = {}
         self._memo: dict = {}
+        self._catalog_key = None
+        self._shared = True
+
+    def catalog_key(self):
+        """Identifies the catalog files read by this store (session, root, file versions)."""
+        if self._catalog_key is None:
+            versions = tuple(file_version(self.spark, table_path(self.root, t)) for t in CATALOG_TABLES)
+            self._catalog_key = (id(self.spark), self.root, versions)
+        return self._catalog_key
 
     def memo(self, key, build):
-        """Compute a catalog-derived frame once per store (codebooks, layouts)."""
-        if key not in self._memo:
-            self._memo[key] = build()
-        return self._memo[key]
+        """Compute a catalog-derived frame (codebook, layout) once.
+
+        Frames depend on the catalog only, so stores reading the same catalog
+        files in the same session share them.
+        """
+        if key in self._memo:
+            return self._memo[key]
+        full = (self.catalog_key(), key) if self._shared else None
+        if full is not None and full in _SHARED_MEMO:
+            value = _SHARED_MEMO[full]
+        else:
+            value = build()
+            if full is not None:
+                _SHARED_MEMO[full] = value
+        self._memo[key] = value
+        return value
 
     def table(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -152,8 +197,11 @@ class Store:
         other._cache = dict(self._cache)
         other._cache[name] = df
         if name not in ANSWER_TABLES:
+            other._shared = False
             return other
         other._memo = dict(self._memo)
+        other._catalog_key = self._catalog_key
+        other._shared = self._shared
         return other
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -66,3 +66,50 @@ def global_row_number(blocked: DataFrame, order_cols: list, out_col: str = "line
     return local.join(bounded_broadcast(offsets), BLOCK).withColumn(
         out_col, (F.col("_offset") + F.col("_local_no")).cast("long")
     ).drop("_offset", "_local_no")
+
+
+def segmented_sequence(blocked: DataFrame, key_cols: list, order_cols: list, value_col: str,
+                       number_col: str = "_seq", previous_col: str = "_previous") -> DataFrame:
+    """Number rows 1, 2, ... within each key and attach the previous row's value within the key.
+
+    ``blocked`` comes from ``ordered_blocks(df, key_cols + order_cols)`` and
+    is unique in those columns.  A key may span many blocks (a hot key is
+    spread over many tasks); each block is numbered on its own and a table of
+    at most two boundary rows per block supplies each key's start and the
+    value carried across block edges.
+    """
+    order = [*key_cols, *order_cols]
+    key = F.struct(*key_cols)
+    in_block = Window.partitionBy(BLOCK).orderBy(*order)
+    local = (
+        blocked.withColumn("_key", key)
+        .withColumn("_local_no", F.row_number().over(in_block))
+        .withColumn("_lag_key", F.lag("_key").over(in_block))
+        .withColumn("_lag_val", F.lag(value_col).over(in_block))
+        .withColumn("_block_n", F.count(F.lit(1)).over(Window.partitionBy(BLOCK)))
+        .withColumn("_local_first", F.min("_local_no").over(Window.partitionBy(BLOCK, *key_cols)))
+    )
+    counts = local.groupBy(BLOCK).agg(F.max("_block_n").alias("_n"))
+    offsets = counts.select(BLOCK, F.coalesce(F.sum("_n").over(
+        Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
+    offsets = bounded_broadcast(offsets)
+    local = local.join(offsets, BLOCK)
+    edges = local.where((F.col("_local_no") == 1) | (F.col("_local_no") == F.col("_block_n")))
+    starts = edges.groupBy("_key").agg(F.min(F.col("_offset") + F.col("_local_first")).alias("_key_start"))
+    lasts = edges.where(F.col("_local_no") == F.col("_block_n")).select(
+        BLOCK, F.col("_key").alias("_last_key"), F.col(value_col).alias("_last_val"))
+    carry = lasts.select(
+        BLOCK,
+        F.lag("_last_key").over(Window.orderBy(BLOCK)).alias("_carry_key"),
+        F.lag("_last_val").over(Window.orderBy(BLOCK)).alias("_carry_val"),
+    )
+    out = local.join(bounded_broadcast(starts), "_key", "left").join(bounded_broadcast(carry), BLOCK, "left")
+    start = F.coalesce("_key_start", F.col("_offset") + F.col("_local_first"))
+    first_in_block = F.col("_local_no") == 1
+    prev = F.when(
+        first_in_block, F.when(F.col("_carry_key") == F.col("_key"), F.col("_carry_val"))
+    ).otherwise(F.when(F.col("_lag_key") == F.col("_key"), F.col("_lag_val")))
+    return out.withColumn(number_col, (F.col("_offset") + F.col("_local_no") - start + 1).cast("int")) \
+        .withColumn(previous_col, prev) \
+        .drop("_key", "_local_no", "_lag_key", "_lag_val", "_block_n", "_local_first", "_offset",
+              "_key_start", "_carry_key", "_carry_val")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavcast.functions.names import CHOICE_TYPES
-from eavcast.operators.ordering import exclusive_running_max, ordered_blocks
+from eavcast.operators.ordering import exclusive_running_max, ordered_blocks, segmented_sequence
 from eavcast.operators.responses import RESPONSE_COLUMNS, distinct_responses
 from eavcast.operators.sizing import bounded_broadcast
 from eavcast.sources.store import Store
@@ -155,18 +155,25 @@ def duplicate_responses_report(store: Store) -> DataFrame:
 
 
 def answer_change_log(store: Store) -> DataFrame:
-    """Every successive answer to one input of one form, numbered, with what changed."""
-    d = distinct_responses(store.form_responses).where(F.col("form_part_elem_input_id").isNotNull())
+    """Every successive answer to one input of one form, numbered, with what changed.
+
+    Versions are numbered by a segmented scan over range-partitioned blocks
+    (``segmented_sequence``), so an input answered a great many times, as on
+    a training form saved over and over, is spread over many tasks.
+    """
+    d = distinct_responses(store.form_responses.select(
+        "id", "form_id", "form_part_elem_input_id", "entered_at", "val")).where(
+        F.col("form_part_elem_input_id").isNotNull())
     multi = d.groupBy("form_id", "form_part_elem_input_id").agg(F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") > 1
     )
     rows = d.join(multi.select("form_id", "form_part_elem_input_id"), ["form_id", "form_part_elem_input_id"],
                   "left_semi")
-    w = Window.partitionBy("form_id", "form_part_elem_input_id").orderBy("id")
-    v = rows.select(
-        "form_id", F.col("form_part_elem_input_id").alias("input_id"), "id",
-        F.row_number().over(w).cast("int").alias("version"), "entered_at", "val",
-        F.lag("val").over(w).alias("previous_val"),
+    keys = ["form_id", "form_part_elem_input_id"]
+    blocked = ordered_blocks(rows, [*keys, "id"])
+    v = segmented_sequence(blocked, keys, ["id"], "val", "version", "previous_val").select(
+        "form_id", F.col("form_part_elem_input_id").alias("input_id"), "id", "version", "entered_at", "val",
+        "previous_val",
     )
     return v.withColumn(
         "changed", F.when(F.col("version") == 1, F.lit(False)).otherwise(~F.col("val").eqNullSafe(F.col("previous_val")))

@@ -90,3 +90,20 @@ def test_merged_visits_hold_every_visit_cell(store):
     assert wide.count() == keys
     w = Window.partitionBy("patient_id", "mois_visite")
     assert wide.select(F.count(F.lit(1)).over(w).alias("n")).where("n > 1").isEmpty()
+
+
+def test_segmented_sequence_across_many_blocks(spark):
+    from eavcast.operators.ordering import ordered_blocks, segmented_sequence
+
+    # Made-up rows: one hot key with many rows, small keys, and equal consecutive values.
+    rows = [(1, i, f"v{i // 3}") for i in range(200)] + [(2, 5, "a"), (2, 9, None), (3, 1, None), (4, 2, "x")]
+    df = spark.createDataFrame(rows, "k long, id long, val string")
+    blocked = ordered_blocks(df, ["k", "id"], n_blocks=13)
+    got = {(r["k"], r["id"]): (r["_seq"], r["_previous"]) for r in
+           segmented_sequence(blocked, ["k"], ["id"], "val").collect()}
+    want = {}
+    for k in sorted({r[0] for r in rows}):
+        grp = sorted((r for r in rows if r[0] == k), key=lambda r: r[1])
+        for i, r in enumerate(grp):
+            want[(k, r[1])] = (i + 1, grp[i - 1][2] if i else None)
+    assert got == want

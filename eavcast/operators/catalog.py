@@ -19,7 +19,7 @@ from eavcast.functions.names import (
     qualify_name,
     shorten_name,
 )
-from eavcast.operators.sizing import local_if_small
+from eavcast.operators.sizing import bounded_broadcast, local_if_small
 from eavcast.sources.store import Store
 
 VALUE_ROLE = "value"
@@ -124,7 +124,7 @@ def select_by_prefixes(codebook: DataFrame, prefixes: DataFrame, prefix_col: str
     """
     p = prefixes.select(F.lower(F.col(prefix_col)).alias("_prefix")).distinct()
     kept = codebook.join(
-        F.broadcast(p), F.startswith(F.lower(codebook["name"]), F.col("_prefix")), "left_semi"
+        bounded_broadcast(p), F.startswith(F.lower(codebook["name"]), F.col("_prefix")), "left_semi"
     )
     renumber = Window.orderBy("col_pos")
     return kept.withColumn("col_pos", F.row_number().over(renumber).cast("int"))
@@ -152,7 +152,7 @@ def _history_layout(store: Store, form_type: int = 11) -> DataFrame:
         .agg(F.min("pos").alias("stem_pos"))
     )
     episodes = store.idxs.where(F.col("max_occ") >= 1).join(
-        F.broadcast(stem_pos), F.lower(F.col("var_name")) == F.col("_lstem")
+        bounded_broadcast(stem_pos), F.lower(F.col("var_name")) == F.col("_lstem")
     )
     slots = episodes.select(
         F.col("var_name").alias("stem"), F.col("idx").alias("episode"), "max_occ", "stem_pos",

@@ -55,7 +55,7 @@ def merged_visit_extract(store: Store, history_type: int = 11) -> DataFrame:
     hist = extract_history(store, history_type).drop("overflow").withColumn(
         "form_type_id", F.lit(history_type).cast("long"))
     cells = whole.unionByName(hist).where(F.col("form_id").isNotNull() & F.col("mois_visite").isNotNull())
-    codes = F.broadcast(store.form_types.select(F.col("id").alias("form_type_id"), "code"))
+    codes = bounded_broadcast(store.form_types.select(F.col("id").alias("form_type_id"), "code"))
     return cells.join(codes, "form_type_id", "left").select(
         "patient_id", "idsubj", "mois_visite", "form_type_id", "form_id", "date_formulaire", "col_pos",
         F.when(F.col("column").isNotNull(), F.concat_ws(".", F.coalesce("code", F.col("form_type_id").cast("string")),

@@ -20,6 +20,7 @@ from eavcast.operators.catalog import (
     form_inputs,
     history_layout,
 )
+from eavcast.operators.sizing import bounded_broadcast
 from eavcast.sources.store import Store
 
 STATEMENT_COLUMNS = ("line_no", "column", "statement")
@@ -100,7 +101,7 @@ def update_variable_names(store: Store, form_type: int = 1) -> DataFrame:
     )
     inputs = store.form_part_elem_inputs
     cols = [c for c in inputs.columns]
-    return inputs.join(F.broadcast(computed), "id", "left").select(
+    return inputs.join(bounded_broadcast(computed), "id", "left").select(
         *[F.coalesce("_computed", "spss_var_name").alias(c) if c == "spss_var_name" else F.col(c)
           for c in cols]
     )
@@ -129,7 +130,7 @@ def rename_pairs(rename_map: DataFrame) -> DataFrame:
 def rename_variables(store: Store, form_type: int = 1) -> DataFrame:
     """New column names after applying the hand-kept long-to-short stem list (whole names)."""
     cb = build_codebook(store, form_type)
-    pairs = F.broadcast(rename_pairs(store.rename_map))
+    pairs = bounded_broadcast(rename_pairs(store.rename_map))
     j = cb.join(pairs, cb["name"] == pairs["long_name"], "left")
     added = F.substring(F.col("qualname"), F.length("name") + 1, 1 << 30)
     suffix = F.when(F.col("role") == F.lit(PRECISION_ROLE), F.lit(PRECISION_SUFFIX)).otherwise(F.lit(""))

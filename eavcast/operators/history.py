@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from eavcast.operators.catalog import history_layout
 from eavcast.operators.extract import LONG_COLUMNS, extract_rows
+from eavcast.operators.ordering import ordered_blocks, segmented_sequence
 from eavcast.operators.sizing import bounded_broadcast, bounded_collect
 from eavcast.sources.store import Store
 
@@ -100,10 +101,12 @@ def history_overflow_report(store: Store, form_type: int = 11) -> DataFrame:
     forms = store.forms.where(F.col("form_type_id") == F.lit(form_type)).select(F.col("id").alias("form_id"))
     values = history_values(store, lay).join(forms, "form_id", "left_semi")
     over = value_counts(values).where(F.col("n_values") > F.col("max_occ"))
-    lost = values.join(over.select("form_id", "_lname"), ["form_id", "_lname"], "left_semi")
-    lost = lost.dropDuplicates(["form_id", "_lname", "id"]).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("form_id", "_lname").orderBy("id"))
-    ).where(F.col("_rank") > F.col("max_occ"))
+    lost = values.join(over.select("form_id", "_lname"), ["form_id", "_lname"], "left_semi").distinct()
+    # Ranks by a segmented scan over blocks: a (form, name) with a great many
+    # values is spread over many tasks.
+    blocked = ordered_blocks(lost, ["form_id", "_lname", "id"])
+    lost = segmented_sequence(blocked, ["form_id", "_lname"], ["id"], "val", "_rank").where(
+        F.col("_rank") > F.col("max_occ"))
     dropped = lost.groupBy("form_id", "_lname").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("_rank", "val"))), lambda s: s["val"])
         .alias("dropped_values")

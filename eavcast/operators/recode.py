@@ -65,7 +65,8 @@ def recode_table(store: Store, form_type: int = 1) -> DataFrame:
 def typed_cells(cells: DataFrame, codebook: DataFrame, codes: DataFrame) -> DataFrame:
     """Type cleaned cells: exactly one of code, date_value, text per non-NULL typed cell."""
     kinds = bounded_broadcast(_kinds(codebook))
-    c = cells.join(kinds, "col_pos").join(codes.select("col_pos", "value", "code"), ["col_pos", "value"], "left")
+    table = bounded_broadcast(codes.select("col_pos", "value", "code"))
+    c = cells.join(kinds, "col_pos").join(table, ["col_pos", "value"], "left")
     nonempty = F.when(F.col("value") != F.lit(""), F.col("value"))
     return c.select(
         "form_id", "col_pos", "column",

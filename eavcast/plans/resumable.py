@@ -15,6 +15,8 @@ The high-water mark is stored in the same committed manifest as the data.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from pyspark.sql import types as T
 from eavcast.operators.catalog import build_codebook
 from eavcast.operators.extract import extract_form, extract_rows, answer_cells, long_extract
 from eavcast.operators.sizing import bounded_collect
-from eavcast.sources.fs import exists, write_text_new
+from eavcast.sources.fs import exists, read_text, write_text_new
 from eavcast.sources.store import Store
 from eavcast.sources.versioned import BucketedTable, bucket_of
 
@@ -37,7 +39,7 @@ LONG_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-DONE_MARKER = "_SUCCESS"
+DONE_SUFFIX = ".done"
 COMPLETE_MARKER = "_COMPLETE"
 
 
@@ -53,8 +55,11 @@ def resume_extract(store: Store, out_dir: str, form_type: int = 1, n_chunks: int
                    stop_after: int | None = None) -> DataFrame:
     """Write the extract chunk by chunk, skipping chunks already finished; read it when complete.
 
-    ``stop_after`` stops the run after that many chunks were written in this
-    call, as an interruption would.
+    Each attempt at a chunk writes to a fresh folder; the chunk is finished
+    when its marker file, naming that folder, is created.  A restart never
+    deletes or overwrites anything: folders of interrupted attempts are left
+    unreferenced.  ``stop_after`` stops the run after that many chunks were
+    written in this call, as an interruption would.
     """
     spark = store.spark
     if not exists(spark, f"{out_dir}/{COMPLETE_MARKER}"):
@@ -62,21 +67,26 @@ def resume_extract(store: Store, out_dir: str, form_type: int = 1, n_chunks: int
         long = extract_form(store, form_type, codebook=cb)
         written = 0
         for k in range(n_chunks):
-            chunk_dir = f"{out_dir}/chunk={k}"
-            if exists(spark, f"{chunk_dir}/{DONE_MARKER}"):
+            marker = f"{out_dir}/chunk={k}{DONE_SUFFIX}"
+            if exists(spark, marker):
                 continue
             if stop_after is not None and written >= stop_after:
                 raise Interrupted(f"stopped before chunk {k}")
-            long.where(_chunk_of(n_chunks) == F.lit(k)).write.mode("overwrite").parquet(chunk_dir)
+            attempt = f"{out_dir}/chunk={k}/attempt-{uuid.uuid4().hex[:12]}"
+            long.where(_chunk_of(n_chunks) == F.lit(k)).write.mode("errorifexists").parquet(attempt)
+            write_text_new(spark, marker, attempt)
             written += 1
         write_text_new(spark, f"{out_dir}/{COMPLETE_MARKER}", f"{n_chunks}\n")
     return read_resumed(spark, out_dir)
 
 
 def read_resumed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The finished extract: the committed attempt of every chunk."""
     if not exists(spark, f"{out_dir}/{COMPLETE_MARKER}"):
         raise FileNotFoundError(f"extract at {out_dir} is not complete")
-    return spark.read.schema(LONG_SCHEMA).parquet(f"{out_dir}/chunk=*")
+    n_chunks = int((read_text(spark, f"{out_dir}/{COMPLETE_MARKER}") or "0").strip())
+    paths = [read_text(spark, f"{out_dir}/chunk={k}{DONE_SUFFIX}").strip() for k in range(n_chunks)]
+    return spark.read.schema(LONG_SCHEMA).parquet(*paths)
 
 
 def _row_key() -> F.Column:

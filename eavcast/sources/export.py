@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from eavcast.functions.text import SEPARATOR, TERMINATOR, export_cell
 from eavcast.operators.extract import ROW_COLUMNS
 from eavcast.operators.ordering import BLOCK, global_row_number, ordered_blocks
-from eavcast.operators.sizing import bounded_collect
+from eavcast.operators.sizing import bounded_broadcast, bounded_collect
 from eavcast.session import checkpoint_root
 
 LEADING_FIELDS = ("idsubj", "date_formulaire", "mois_visite")
@@ -159,7 +159,7 @@ def read_lines(spark: SparkSession, path: str, encoding: str = ENCODING) -> Data
     w = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_start", "_first",
                             F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
-    return tagged.join(F.broadcast(offsets), ["_file", "_start"]).select(
+    return tagged.join(bounded_broadcast(offsets), ["_file", "_start"]).select(
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
     )
 
@@ -188,7 +188,7 @@ def read_extract_back(spark: SparkSession, path: str) -> DataFrame:
         "line_no", F.posexplode("_cells").alias("_p", "value")
     ).where(F.col("value") != F.lit("")).select(
         "line_no", (F.col("_p") + 1).cast("int").alias("col_pos"), "value"
-    ).join(F.broadcast(names), "col_pos")
+    ).join(bounded_broadcast(names), "col_pos")
     rows = data.select("line_no", "idsubj", "date_formulaire", "mois_visite")
     return rows.join(cells, "line_no", "left").select(
         "line_no", "idsubj", "date_formulaire", "mois_visite", "col_pos", "column", "value"

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from eavcast.operators.catalog import build_codebook
 from eavcast.operators.extract import cells_from_answers, extract_rows, long_extract
 from eavcast.operators.responses import RESPONSE_COLUMNS
-from eavcast.operators.sizing import bounded_collect
+from eavcast.operators.sizing import bounded_broadcast, bounded_collect
 from eavcast.plans.resumable import LONG_SCHEMA
 from eavcast.sources.fs import is_dir
 from eavcast.sources.store import SCHEMAS, Store, table_path
@@ -168,7 +168,7 @@ def stream_form_extract(store: Store, stream: DataFrame, out_root: str, form_typ
             return
         new = batch.where(F.col("form_part_elem_input_id").isNotNull()).select(
             "form_id", F.col("form_part_elem_input_id").alias("input_id"), "id", "val", "resp_precision"
-        ).join(F.broadcast(inputs), "input_id", "left_semi")
+        ).join(bounded_broadcast(inputs), "input_id", "left_semi")
         buckets = _touched_buckets(new, "form_id", n_buckets)
         if not buckets:
             extract.replace_buckets(spark.createDataFrame([], LONG_SCHEMA), _row_key(), [], {"batch_id": batch_id})

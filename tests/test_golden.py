@@ -102,6 +102,7 @@ def test_cohort_file_and_rename_file(spark, store, tmp_path):
     from eavcast.operators.dictionary import read_rename_map
     from eavcast.sources.cohort import read_cohort, read_cohort_file
 
+    # Made-up subject numbers and rename pairs for the test.
     cohort = tmp_path / "ids.txt"
     cohort.write_bytes(b"900001\n 900003\r\n000000\n12345\n\n900001\n")
     got = {r["idsubj"]: (r["first_line"], r["n_lines"]) for r in read_cohort(read_cohort_file(spark, str(cohort))).collect()}

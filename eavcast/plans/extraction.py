@@ -24,7 +24,14 @@ from eavcast.operators.extract import (
 from eavcast.operators.history import extract_history
 from eavcast.operators.sizing import bounded_collect
 from eavcast.sources.cohort import read_cohort
-from eavcast.sources.export import write_extract, write_statements
+from eavcast.sources.export import (
+    data_lines,
+    extract_file_name,
+    header_line,
+    write_extract,
+    write_lines,
+    write_statements,
+)
 from eavcast.session import checkpoint_root
 from eavcast.sources.store import Store
 
@@ -129,17 +136,36 @@ def extract_all_form_types(store: Store, out_dir: str | None = None,
     cells = answer_cells(store, cbs, keys=("form_type_id",))
     long = rows.join(cells, ["form_id", "form_type_id"], "left").select("form_type_id", *LONG_COLUMNS)
     if out_dir is not None:
-        # Computed once for all types and frozen in the shared checkpoint folder;
-        # each type's file is then cut from it.
-        checkpoint_root(store.spark)
-        long = long.checkpoint(eager=True)
-        for t in types:
-            cb = cbs.where(F.col("form_type_id") == F.lit(t)).drop("form_type_id")
-            write_extract(long.where(F.col("form_type_id") == F.lit(t)).select(*LONG_COLUMNS), cb,
-                          f"{out_dir}/type_{t}", form_code(store, t), run_time)
+        write_all_types(store, long, cbs, types, out_dir, run_time)
     return long
 
 
+def write_all_types(store: Store, long: DataFrame, cbs: DataFrame, types: list[int], out_dir: str,
+                    run_time: dt.datetime | None = None) -> dict[int, str]:
+    """Write one extract file per form type from one pass over all types' lines.
+
+    The lines of every type are numbered, rendered and checkpointed together
+    (range-partitioned by type and line); each type's file is then cut from
+    the checkpoint in line order, after its own header.
+    """
+    when = run_time or dt.datetime.now(dt.timezone.utc)
+    widths = {int(r["form_type_id"]): int(r["n"]) for r in bounded_collect(
+        cbs.groupBy("form_type_id").agg(F.max("col_pos").alias("n")), 10_000)}
+    width = F.element_at(F.create_map(*[x for t in types for x in (F.lit(t), F.lit(max(widths.get(t, 1), 1)))]),
+                         F.col("form_type_id"))
+    checkpoint_root(store.spark)
+    lines = data_lines(long, width, group="form_type_id").checkpoint(eager=True)
+    paths = {}
+    for t in types:
+        cb = cbs.where(F.col("form_type_id") == F.lit(t)).drop("form_type_id")
+        header = header_line(cb).select(F.lit(1).cast("long").alias("line_no"), "line")
+        path = f"{out_dir}/type_{t}/{extract_file_name(form_code(store, t), when)}"
+        body = lines.where(F.col("form_type_id") == F.lit(t)).select("line_no", "line")
+        write_lines(header.coalesce(1).unionByName(body), path)
+        paths[t] = path
+    return paths
+
+
 __all__ = ["ROW_COLUMNS", "extract_all_form_types", "extract_form_cohort", "run_extraction", "write_form_extract"]
 
 

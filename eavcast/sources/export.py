@@ -49,40 +49,51 @@ def header_line(codebook: DataFrame) -> DataFrame:
     )
 
 
-def numbered_rows(long: DataFrame) -> DataFrame:
+def numbered_rows(long: DataFrame, group: str | None = None) -> DataFrame:
     """Extract rows with their line number (header is line 1), in file order.
 
     Only the row keys are range-partitioned and checkpointed, so the line
     numbers are fixed even if work is recomputed; this is one small row per
-    extract row, not the cells.
+    extract row, not the cells.  With ``group`` (a column such as
+    ``form_type_id``) each group is numbered as its own file.
     """
-    rows = long.select(*ROW_COLUMNS).distinct()
-    blocked = ordered_blocks(rows, _ORDER)
-    return global_row_number(blocked, _ORDER, "_row_no").select(
-        *ROW_COLUMNS, (F.col("_row_no") + 1).alias("line_no"))
-
-
-def data_lines(long: DataFrame, n_columns: int, n_blocks: int | None = None) -> DataFrame:
+    keys = ([group] if group else []) + list(ROW_COLUMNS)
+    order = ([group] if group else []) + _ORDER
+    rows = long.select(*keys).distinct()
+    numbered = global_row_number(ordered_blocks(rows, order), order, "_row_no")
+    if group is None:
+        return numbered.select(*keys, (F.col("_row_no") + 1).alias("line_no"))
+    starts = bounded_broadcast(numbered.groupBy(group).agg(F.min("_row_no").alias("_start")))
+    return numbered.join(starts, group).select(
+        *keys, (F.col("_row_no") - F.col("_start") + 2).alias("line_no"))
+
+
+def data_lines(long: DataFrame, n_columns, n_blocks: int | None = None, group: str | None = None) -> DataFrame:
     """``(line_no, line)`` of every extract row, range-partitioned and sorted by ``line_no``.
 
     Cells are cleaned for export and only present cells are carried: each
     one is prefixed with as many separators as the gap since the previous
     present cell of its line, and the line is the concatenation of its
-    pieces in column order, padded to ``n_columns`` fields.  Everything is a
-    native expression; the per-line aggregate reuses the range partitioning.
+    pieces in column order, padded to ``n_columns`` fields (an int, or a
+    Column when lines of several groups with different widths are made
+    together, keyed by ``group``).  Everything is a native expression; the
+    per-line aggregate reuses the range partitioning.
     """
     spark = long.sparkSession
     n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = numbered_rows(long)
+    g = [group] if group else []
+    keyed = numbered_rows(long, group)
     cells = long.where(F.col("col_pos").isNotNull()).select(
+        *[F.col(c).alias(f"_c_{c}") for c in g],
         F.col("patient_id").alias("_c_patient"), F.col("form_id").alias("_c_form"), "col_pos",
         export_cell("value").alias("value"))
     # A subject's blank row has a NULL form_id; the null-safe key keeps it apart.
-    j = keyed.join(
-        cells, (F.col("patient_id") == F.col("_c_patient")) & F.col("form_id").eqNullSafe(F.col("_c_form")), "left"
-    ).drop("_c_patient", "_c_form")
-    j = j.repartitionByRange(n, "line_no")
-    w = Window.partitionBy("line_no").orderBy("col_pos")
+    cond = (F.col("patient_id") == F.col("_c_patient")) & F.col("form_id").eqNullSafe(F.col("_c_form"))
+    for c in g:
+        cond = cond & (F.col(c) == F.col(f"_c_{c}"))
+    j = keyed.join(cells, cond, "left").drop("_c_patient", "_c_form", *[f"_c_{c}" for c in g])
+    j = j.repartitionByRange(n, *g, "line_no")
+    w = Window.partitionBy(*g, "line_no").orderBy("col_pos")
     prev = F.lag("col_pos").over(w)
     gap = F.when(prev.isNull(), F.col("col_pos") - 1).otherwise(F.col("col_pos") - prev)
     piece = F.when(F.col("col_pos").isNotNull(), F.concat(F.repeat(F.lit(SEPARATOR), gap), F.col("value")))
@@ -92,15 +103,16 @@ def data_lines(long: DataFrame, n_columns: int, n_blocks: int | None = None) ->
         F.coalesce(F.col("date_formulaire").cast("string"), F.lit("")), F.lit(SEPARATOR),
         F.coalesce(F.col("mois_visite").cast("string"), F.lit("")), F.lit(SEPARATOR),
     )
-    per_line = j.groupBy("line_no").agg(
+    per_line = j.groupBy(*g, "line_no").agg(
         F.first(prefix).alias("_prefix"),
         F.array_join(F.sort_array(F.collect_list(
             F.when(F.col("_piece").isNotNull(), F.struct("col_pos", "_piece"))))["_piece"], "").alias("_body"),
         F.max("col_pos").alias("_last"),
     )
-    tail = F.repeat(F.lit(SEPARATOR), F.lit(n_columns) - F.coalesce(F.col("_last"), F.lit(1)))
+    width = n_columns if isinstance(n_columns, F.Column) else F.lit(n_columns)
+    tail = F.repeat(F.lit(SEPARATOR), width - F.coalesce(F.col("_last"), F.lit(1)))
     line = F.concat("_prefix", "_body", tail, F.lit(SEPARATOR + TERMINATOR))
-    return per_line.select("line_no", line.alias("line")).sortWithinPartitions("line_no")
+    return per_line.select(*g, "line_no", line.alias("line")).sortWithinPartitions(*g, "line_no")
 
 
 def extract_lines(long: DataFrame, codebook: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -107,3 +107,20 @@ def test_segmented_sequence_across_many_blocks(spark):
         for i, r in enumerate(grp):
             want[(k, r[1])] = (i + 1, grp[i - 1][2] if i else None)
     assert got == want
+
+
+def test_all_type_files_equal_single_type_files(store, out_dir):
+    import glob
+    import os
+
+    from eavcast.plans.extraction import write_form_extract
+
+    extract_all_form_types(store, f"{out_dir}/all")
+    for folder in sorted(glob.glob(f"{out_dir.replace('file:', '')}/all/type_*")):
+        t = int(os.path.basename(folder).split("_")[1])
+        path, lines = write_form_extract(store, t, f"{out_dir}/one_{t}")
+        want = [r["line"] for r in lines.orderBy("line_no").collect()]
+        (written,) = glob.glob(folder + "/extr_*.csv")
+        got = b"".join(open(p, "rb").read() for p in sorted(glob.glob(written + "/part-*")))
+        assert got.decode("iso-8859-1").split("\n")[:-1] == [w.encode("iso-8859-1", "replace").decode("iso-8859-1")
+                                                            for w in want]

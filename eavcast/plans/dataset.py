@@ -50,9 +50,11 @@ def wide_dataset(typed: DataFrame, plan: list[dict]) -> DataFrame:
     )
     src = {"code": "_codes", "date": "_dates", "text": "_texts"}
     cols = [F.col(n) for n, _ in LEAD]
+    # Each column is one SQL expression plus its label: two calls per column
+    # keep building the plan of a table with hundreds of columns quick.
     for c in plan:
         meta = {"label": c["label"], "level": c["level"], "col_pos": c["col_pos"]}
-        cols.append(F.try_element_at(src[c["kind"]], F.lit(c["col_pos"])).alias(c["name"], metadata=meta))
+        cols.append(F.expr(f"try_element_at({src[c['kind']]}, {c['col_pos']})").alias(c["name"], metadata=meta))
     return grouped.select(*cols)
 
 
@@ -65,36 +67,67 @@ def dictionary_of(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame(rows, "pos int, column string, spark_type string, label string, level string")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unpivot_saved(saved: DataFrame, plan: list[dict]) -> DataFrame:
-    """Long typed cells ``(idsubj, form_id, col_pos, code, date_value, text)`` of a saved wide table."""
-    entries = []
-    for c in plan:
-        v = F.col(f"`{c['name']}`")
-        entries.append(F.struct(
-            F.lit(c["col_pos"]).alias("col_pos"),
-            (v if c["kind"] == "code" else F.lit(None)).cast("int").alias("code"),
-            (v if c["kind"] == "date" else F.lit(None)).cast("date").alias("date_value"),
-            (v if c["kind"] == "text" else F.lit(None)).cast("string").alias("text"),
-        ))
-    if not entries:
-        return saved.select("idsubj", "form_id", F.lit(None).cast("int").alias("col_pos"),
-                            F.lit(None).cast("int").alias("code"), F.lit(None).cast("date").alias("date_value"),
-                            F.lit(None).cast("string").alias("text")).where(F.lit(False))
-    return saved.select("idsubj", "form_id", F.explode(F.array(*entries)).alias("_e")).select(
-        "idsubj", "form_id", "_e.*"
-    ).where(F.col("code").isNotNull() | F.col("date_value").isNotNull() | F.col("text").isNotNull())
+    """Long typed cells ``(idsubj, form_id, col_pos, code, date_value, text)`` of a saved wide table.
+
+    The columns of each kind are gathered into one array, exploded with their
+    position and mapped to ``col_pos`` through a literal array.  The plan is
+    written as SQL expression text, a few expressions however wide the table.
+    """
+    out = {"code": ("code", "int"), "date": ("date_value", "date"), "text": ("text", "string")}
+    parts = []
+    for kind, (target, typ) in out.items():
+        cs = [c for c in plan if c["kind"] == kind]
+        if not cs:
+            continue
+        values = "array(" + ", ".join(f"CAST({_quoted(c['name'])} AS {typ})" for c in cs) + ")"
+        positions = "array(" + ", ".join(str(int(c["col_pos"])) for c in cs) + ")"
+        exploded = saved.selectExpr("idsubj", "form_id", f"posexplode({values}) AS (_i, _v)").where("_v IS NOT NULL")
+        parts.append(exploded.selectExpr(
+            "idsubj", "form_id", f"CAST(element_at({positions}, _i + 1) AS INT) AS col_pos",
+            *[f"CAST({'_v' if t == target else 'NULL'} AS {ty}) AS {t}" for t, ty in out.values()]))
+    if not parts:
+        return saved.selectExpr("idsubj", "form_id", "CAST(NULL AS INT) AS col_pos", "CAST(NULL AS INT) AS code",
+                                "CAST(NULL AS DATE) AS date_value", "CAST(NULL AS STRING) AS text").where("false")
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 class DatasetMismatch(AssertionError):
     """The saved table does not give back the cells it was written from."""
 
 
+def cell_fingerprint(cells: DataFrame) -> tuple:
+    """Order-independent fingerprint of a multiset of cells: row count and two hash sums.
+
+    Two independent 64-bit hashes of every row are summed exactly (as
+    decimals); equal multisets give equal fingerprints, and unequal ones
+    collide only with negligible probability.  One pass with map-side partial
+    aggregation and no shuffle of the cells, unlike a set difference.
+    """
+    cols = [F.col(c) for c in cells.columns]
+    row = F.struct(*cols)
+    r = cells.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(row).cast("decimal(38,0)")).alias("h1"),
+        F.sum(F.xxhash64(F.lit("cells"), row).cast("decimal(38,0)")).alias("h2"),
+    ).first()
+    return int(r["n"]), r["h1"], r["h2"]
+
+
 def save_dataset(store: Store, out_dir: str, form_type: int = 1, verify: bool = True) -> tuple[str, DataFrame]:
     """Write the wide analysis dataset and its recode table; return the path and the dictionary.
 
     The typed long cells are written first (``cells``) and the wide table is
-    pivoted from them, so both come from one computation.  With ``verify`` the saved table is read back, unpivoted and compared with
-    the typed cells it was written from (a distributed ``exceptAll`` both ways).
+    pivoted from them, so both come from one computation.  With ``verify``
+    the saved table is read back, unpivoted and compared with the typed cells
+    it was written from by their fingerprints (``cell_fingerprint``).
     """
     spark = store.spark
     cb = build_codebook(store, form_type)
@@ -114,7 +147,7 @@ def save_dataset(store: Store, out_dir: str, form_type: int = 1, verify: bool =
         expected = typed.where(F.col("col_pos").isNotNull()).select(
             "idsubj", "form_id", "col_pos", "code", "date_value", "text")
         got = unpivot_saved(saved, plan)
-        if not (got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()):
+        if cell_fingerprint(got) != cell_fingerprint(expected.select(*got.columns)):
             raise DatasetMismatch(f"saved dataset at {path} differs from its cells")
     return path, dictionary_of(spark, saved.schema)
 

@@ -124,3 +124,39 @@ def test_all_type_files_equal_single_type_files(store, out_dir):
         got = b"".join(open(p, "rb").read() for p in sorted(glob.glob(written + "/part-*")))
         assert got.decode("iso-8859-1").split("\n")[:-1] == [w.encode("iso-8859-1", "replace").decode("iso-8859-1")
                                                             for w in want]
+
+
+def test_cell_fingerprint_is_a_multiset_check(spark):
+    from eavcast.plans.dataset import cell_fingerprint
+
+    schema = "idsubj string, form_id bigint, col_pos int, code int, date_value date, text string"
+    rows = [("000001", 1, 1, 2, None, None), ("000001", 1, 2, None, None, "a;b"),
+            ("000002", None, 1, None, None, None), ("000002", 7, 3, 1, None, "")]
+    base = cell_fingerprint(spark.createDataFrame(rows, schema))
+    assert cell_fingerprint(spark.createDataFrame(rows[::-1], schema).repartition(3)) == base
+    assert cell_fingerprint(spark.createDataFrame(rows + rows[:1], schema)) != base
+    assert cell_fingerprint(spark.createDataFrame(rows[1:], schema)) != base
+    changed = [rows[0][:3] + (3, None, None)] + rows[1:]
+    assert cell_fingerprint(spark.createDataFrame(changed, schema)) != base
+    swapped = [("000001", 1, 1, None, None, "2")] + rows[1:]
+    assert cell_fingerprint(spark.createDataFrame(swapped, schema)) != base
+
+
+def test_saved_dataset_gives_back_its_cells(store, out_dir):
+    from eavcast.plans import dataset
+
+    path, _ = dataset.save_dataset(store, out_dir, 1, verify=True)
+    spark = store.spark
+    typed = spark.read.parquet(f"{out_dir}/cells")
+    plan = dataset.dataset_columns(dataset.build_codebook(store, 1))
+    saved = spark.read.parquet(path)
+    expected = typed.where(F.col("col_pos").isNotNull()).select(
+        "idsubj", "form_id", "col_pos", "code", "date_value", "text")
+    got = dataset.unpivot_saved(saved, plan)
+    assert same_rows(got, expected)
+    # Blanking one present cell of the saved table must change its fingerprint.
+    c = next(p for p in plan if p["kind"] == "text")
+    blanked = saved.withColumn(c["name"], F.lit(None).cast("string"))
+    if not saved.where(F.col(f"`{c['name']}`").isNotNull()).isEmpty():
+        assert dataset.cell_fingerprint(dataset.unpivot_saved(blanked, plan)) != dataset.cell_fingerprint(expected)
+    assert dataset.cell_fingerprint(got) == dataset.cell_fingerprint(expected.select(*got.columns))

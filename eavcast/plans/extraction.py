@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ from eavcast.operators.extract import (
 )
 from eavcast.operators.history import extract_history
 from eavcast.operators.sizing import bounded_collect
+from eavcast.sources import fs
 from eavcast.sources.cohort import read_cohort
 from eavcast.sources.export import (
     data_lines,
@@ -32,7 +34,6 @@ from eavcast.sources.export import (
     write_lines,
     write_statements,
 )
-from eavcast.session import checkpoint_root
 from eavcast.sources.store import Store
 
 log = logging.getLogger("eavcast.extraction")
@@ -142,27 +143,31 @@ def extract_all_form_types(store: Store, out_dir: str | None = None,
 
 def write_all_types(store: Store, long: DataFrame, cbs: DataFrame, types: list[int], out_dir: str,
                     run_time: dt.datetime | None = None) -> dict[int, str]:
-    """Write one extract file per form type from one pass over all types' lines.
+    """Write one extract file per form type, all in one job.
 
-    The lines of every type are numbered, rendered and checkpointed together
-    (range-partitioned by type and line); each type's file is then cut from
-    the checkpoint in line order, after its own header.
+    The lines of every type are numbered and rendered together, range
+    partitioned by (type, line); the headers of all types form one leading
+    partition.  One partitioned write puts each type's lines into its own
+    folder, in line order, and each folder is then renamed to its file name.
     """
+    spark = store.spark
     when = run_time or dt.datetime.now(dt.timezone.utc)
     widths = {int(r["form_type_id"]): int(r["n"]) for r in bounded_collect(
         cbs.groupBy("form_type_id").agg(F.max("col_pos").alias("n")), 10_000)}
     width = F.element_at(F.create_map(*[x for t in types for x in (F.lit(t), F.lit(max(widths.get(t, 1), 1)))]),
                          F.col("form_type_id"))
-    checkpoint_root(store.spark)
-    lines = data_lines(long, width, group="form_type_id").checkpoint(eager=True)
+    headers = header_line(cbs, group="form_type_id").select(
+        "form_type_id", F.lit(1).cast("long").alias("line_no"), "line")
+    body = data_lines(long, width, group="form_type_id")
+    lines = headers.coalesce(1).unionByName(body).sortWithinPartitions("form_type_id", "line_no")
+    staging = f"{out_dir}/_staging-{uuid.uuid4().hex}"
+    write_lines(lines, staging, group="form_type_id")
     paths = {}
     for t in types:
-        cb = cbs.where(F.col("form_type_id") == F.lit(t)).drop("form_type_id")
-        header = header_line(cb).select(F.lit(1).cast("long").alias("line_no"), "line")
         path = f"{out_dir}/type_{t}/{extract_file_name(form_code(store, t), when)}"
-        body = lines.where(F.col("form_type_id") == F.lit(t)).select("line_no", "line")
-        write_lines(header.coalesce(1).unionByName(body), path)
+        fs.rename_new(spark, f"{staging}/form_type_id={t}", path)
         paths[t] = path
+    fs.remove_own(spark, staging)
     return paths
 
 

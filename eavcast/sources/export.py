@@ -37,10 +37,10 @@ def extract_file_name(code: str, run_time: dt.datetime) -> str:
     return FILE_NAME.format(code=code, date=run_time.strftime("%Y-%m-%d"), time=run_time.strftime("%H~%M~%S"))
 
 
-def header_line(codebook: DataFrame) -> DataFrame:
-    """The header as one row (catalog-sized aggregation over the codebook)."""
+def header_line(codebook: DataFrame, group: str | None = None) -> DataFrame:
+    """The header as one row, or one row per ``group`` value (catalog-sized aggregation over the codebook)."""
     cols = F.transform(F.array_sort(F.collect_list(F.struct("col_pos", "column"))), lambda s: s["column"])
-    return codebook.agg(
+    return codebook.groupBy(*([group] if group else [])).agg(
         F.array_join(
             F.concat(F.array(*[F.lit(c) for c in LEADING_FIELDS]), F.coalesce(cols, F.array()),
                      F.array(F.lit(TERMINATOR))),
@@ -122,11 +122,19 @@ def extract_lines(long: DataFrame, codebook: DataFrame) -> tuple[DataFrame, Data
     return header, data_lines(long, max(n, 1))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write ordered lines as unquoted Latin-1 text; partitions become part files in order."""
+def write_lines(lines: DataFrame, path: str, group: str | None = None) -> None:
+    """Write ordered lines as unquoted Latin-1 text; partitions become part files in order.
+
+    With ``group`` the lines of each group value go to their own folder
+    ``<group>=<value>`` under ``path``, all in one job; ``lines`` must then be
+    sorted within partitions by the group first, so the writer keeps the order.
+    """
     # One column per line and a tab separator (never present in a cleaned
     # line), so the writer has nothing to quote.
-    (lines.select("line").write.mode("errorifexists")
+    writer = lines.select(*([group] if group else []), "line").write.mode("errorifexists")
+    if group:
+        writer = writer.partitionBy(group)
+    (writer
      .option("sep", "\t").option("quote", "").option("escape", "").option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("encoding", ENCODING).option("lineSep", LINE_SEP)

@@ -60,6 +60,23 @@ def write_text_new(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not commit {path}: it already exists")
 
 
+def rename_new(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename ``src`` to ``dst``, creating ``dst``'s parent; fails if ``dst`` already exists."""
+    fs, s = _fs(spark, src)
+    d = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)
+    if fs.exists(d):
+        raise OSError(f"could not commit {dst}: it already exists")
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not commit {dst} from {src}")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run made itself (a staging folder), with what is left in it."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

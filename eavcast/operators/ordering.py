@@ -68,6 +68,27 @@ def global_row_number(blocked: DataFrame, order_cols: list, out_col: str = "line
     ).drop("_offset", "_local_no")
 
 
+def global_running_sum(blocked: DataFrame, order_cols: list, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows up to and including this one in the order.
+
+    Rows come from ``ordered_blocks`` and are unique in ``order_cols``; each
+    block sums its own rows and a table of one total per block supplies the
+    sum carried in from earlier blocks.
+    """
+    totals = blocked.groupBy(BLOCK).agg(F.sum(value_col).alias("_total"))
+    offsets = totals.select(
+        BLOCK,
+        F.coalesce(
+            F.sum("_total").over(Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_carry_in"),
+    )
+    within = Window.partitionBy(BLOCK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    local = blocked.withColumn("_local_sum", F.sum(value_col).over(within))
+    return local.join(bounded_broadcast(offsets), BLOCK).withColumn(
+        out_col, (F.col("_carry_in") + F.col("_local_sum")).cast("long")
+    ).drop("_carry_in", "_local_sum")
+
+
 def segmented_sequence(blocked: DataFrame, key_cols: list, order_cols: list, value_col: str,
                        number_col: str = "_seq", previous_col: str = "_previous") -> DataFrame:
     """Number rows 1, 2, ... within each key and attach the previous row's value within the key.

@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavcast.functions.names import CHOICE_TYPES
-from eavcast.operators.ordering import exclusive_running_max, ordered_blocks, segmented_sequence
+from eavcast.operators.ordering import (
+    exclusive_running_max,
+    global_running_sum,
+    ordered_blocks,
+    segmented_sequence,
+)
 from eavcast.operators.responses import RESPONSE_COLUMNS, distinct_responses
 from eavcast.operators.sizing import bounded_broadcast
 from eavcast.sources.store import Store
@@ -195,6 +200,53 @@ def late_rows_report(store: Store, lateness_hours: float = DEFAULT_LATENESS_HOUR
              F.floor(lateness_us / F.lit(1_000_000)).cast("long").alias("lateness_seconds"))
 
 
+DEFAULT_SESSION_GAP_MINUTES = 30
+
+
+def answer_entry_sessions(store: Store, gap_minutes: float = DEFAULT_SESSION_GAP_MINUTES,
+                          n_blocks: int | None = None) -> DataFrame:
+    """Data-entry sessions of every form: runs of answers entered at most ``gap_minutes`` apart.
+
+    A form's answers, ordered by entry time then id, start a new session when
+    more than ``gap_minutes`` passed since the previous answer.  One row per
+    session: its number within the form, first and last entry time, answer
+    count, length, and the pause since the form's previous session.  Bulk
+    entry shows as long sessions with many answers; a form filled over days
+    shows as many sessions.  Copies count once; answers without an entry
+    time cannot be placed and are left out.
+
+    Everything is a segmented scan over range-partitioned blocks: the
+    previous answer's time within the form (``segmented_sequence``), a global
+    running count of session starts (``global_running_sum``), a map-side
+    partial aggregate per session, and the same scan again to number the
+    sessions of each form.  A form saved a great many times is spread over
+    many tasks, never held by one.
+    """
+    d = distinct_responses(store.form_responses.select("id", "form_id", "entered_at")).where(
+        F.col("entered_at").isNotNull())
+    order = ["form_id", "entered_at", "id"]
+    blocked = ordered_blocks(d, order, n_blocks)
+    scanned = segmented_sequence(blocked, ["form_id"], ["entered_at", "id"], "entered_at", "_k", "_prev_at")
+    pause_us = F.unix_micros("entered_at") - F.unix_micros("_prev_at")
+    flagged = scanned.withColumn("_start", F.when(
+        F.col("_prev_at").isNull() | (pause_us > F.lit(int(gap_minutes * 60 * 1_000_000))), 1).otherwise(0))
+    numbered = global_running_sum(flagged, order, "_start", "_session")
+    sessions = numbered.groupBy("form_id", "_session").agg(
+        F.min("entered_at").alias("started_at"), F.max("entered_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("n_answers"))
+    s_blocked = ordered_blocks(sessions, ["form_id", "_session"], n_blocks)
+    s = segmented_sequence(s_blocked, ["form_id"], ["_session"], "ended_at", "session_no", "_prev_end")
+
+    def seconds(a, b):
+        return F.floor((F.unix_micros(a) - F.unix_micros(b)) / F.lit(1_000_000)).cast("long")
+
+    return s.select(
+        "form_id", "session_no", "started_at", "ended_at", "n_answers",
+        seconds("ended_at", "started_at").alias("duration_seconds"),
+        seconds("started_at", "_prev_end").alias("gap_seconds_before"),
+    )
+
+
 def duplicate_subjects(store: Store) -> DataFrame:
     """Subject numbers registered more than once, with their ids and the forms on them."""
     p = store.patients
@@ -307,6 +359,28 @@ SELECT id, form_id, entered_at, max_earlier,
 FROM m WHERE entered_at IS NOT NULL AND epoch_us(max_earlier) - epoch_us(entered_at) > CAST(24 AS BIGINT) * 3600 * 1000000
 """
 
+# Reference SQL (DuckDB dialect) for the entry sessions with a 30-minute gap.
+ANSWER_ENTRY_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT id, form_id, entered_at FROM form_responses WHERE entered_at IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(entered_at) OVER w IS NULL
+                   OR epoch_us(entered_at) - epoch_us(lag(entered_at) OVER w) > CAST(30 AS BIGINT) * 60 * 1000000
+                 THEN 1 ELSE 0 END AS is_start
+  FROM d WINDOW w AS (PARTITION BY form_id ORDER BY entered_at, id)
+),
+s AS (SELECT *, sum(is_start) OVER (PARTITION BY form_id ORDER BY entered_at, id ROWS UNBOUNDED PRECEDING) AS k FROM f),
+g AS (
+  SELECT form_id, CAST(k AS INTEGER) AS session_no, min(entered_at) AS started_at, max(entered_at) AS ended_at,
+         count(*) AS n_answers
+  FROM s GROUP BY 1, 2
+)
+SELECT form_id, session_no, started_at, ended_at, n_answers,
+  CAST(floor((epoch_us(ended_at) - epoch_us(started_at)) / 1000000) AS BIGINT) AS duration_seconds,
+  CAST(floor((epoch_us(started_at) - epoch_us(lag(ended_at) OVER (PARTITION BY form_id ORDER BY session_no)))
+             / 1000000) AS BIGINT) AS gap_seconds_before
+FROM g
+"""
+
 DUPLICATE_SUBJECTS_SQL = """
 WITH m AS (SELECT idsubj, list(id ORDER BY id) AS patient_ids FROM patients GROUP BY idsubj HAVING count(*) > 1)
 SELECT m.idsubj, m.patient_ids,

@@ -243,6 +243,10 @@ def late_rows_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_rows_report(_store(spark, root))
 
 
+def answer_entry_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.answer_entry_sessions(_store(spark, root))
+
+
 def duplicate_subjects(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_subjects(_store(spark, root))
 

@@ -160,3 +160,48 @@ def test_saved_dataset_gives_back_its_cells(store, out_dir):
     if not saved.where(F.col(f"`{c['name']}`").isNotNull()).isEmpty():
         assert dataset.cell_fingerprint(dataset.unpivot_saved(blanked, plan)) != dataset.cell_fingerprint(expected)
     assert dataset.cell_fingerprint(got) == dataset.cell_fingerprint(expected.select(*got.columns))
+
+
+def test_entry_sessions_equal_brute_force(spark, tmp_path):
+    import datetime as dt
+
+    from eavcast.operators import quality
+    from eavcast.sources.store import SCHEMAS
+
+    # Made-up answers: one hot form entered in bursts, copies, equal entry
+    # times, missing times, a form with one answer, gaps exactly at the limit.
+    t0 = dt.datetime(2024, 3, 1, 8, 0, 0)
+    rows, rid = [], 0
+    for i in range(400):
+        rid += 1
+        burst, k = divmod(i, 50)
+        rows.append((rid, 1, t0 + dt.timedelta(hours=burst, seconds=20 * k)))
+    for minutes in (0, 30, 60, 91, 91, 200):
+        rid += 1
+        rows.append((rid, 2, t0 + dt.timedelta(minutes=minutes)))
+    rows += [(rows[3][0], 1, rows[3][2]), (rows[402][0], 2, rows[402][2])]
+    rows += [(rid + 1, 3, None), (rid + 2, 3, t0), (rid + 3, 4, None)]
+    full = [(i, f, 1, f"x{i}", f"v{i}", None, t) for i, f, t in rows]
+    fr = spark.createDataFrame(full, SCHEMAS["form_responses"]).select(*SCHEMAS["form_responses"].fieldNames())
+
+    class OneTable:
+        form_responses = fr
+
+    got = {(r["form_id"], r["session_no"]): (r["started_at"], r["ended_at"], r["n_answers"], r["duration_seconds"],
+                                             r["gap_seconds_before"])
+           for r in quality.answer_entry_sessions(OneTable, 30, n_blocks=13).collect()}
+    want = {}
+    unique = {i: (f, t) for i, f, t in rows if t is not None}
+    for form in sorted({f for f, _ in unique.values()}):
+        answers = sorted((t, i) for i, (f, t) in unique.items() if f == form)
+        sessions = []
+        for t, _ in answers:
+            if sessions and (t - sessions[-1][-1]).total_seconds() <= 30 * 60:
+                sessions[-1].append(t)
+            else:
+                sessions.append([t])
+        for n, s in enumerate(sessions, 1):
+            gap = None if n == 1 else int((s[0] - sessions[n - 2][-1]).total_seconds())
+            want[(form, n)] = (s[0], s[-1], len(s), int((s[-1] - s[0]).total_seconds()), gap)
+    assert got == want
+    assert len([k for k in want if k[0] == 1]) == 8

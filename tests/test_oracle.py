@@ -58,6 +58,7 @@ PAIRS = {
     "duplicate_responses_report": (q.duplicate_responses_report, quality.DUPLICATE_RESPONSES_SQL),
     "answer_change_log": (q.answer_change_log, quality.ANSWER_CHANGE_LOG_SQL),
     "late_rows_report": (q.late_rows_report, quality.LATE_ROWS_SQL),
+    "answer_entry_sessions": (q.answer_entry_sessions, quality.ANSWER_ENTRY_SESSIONS_SQL),
     "duplicate_subjects": (q.duplicate_subjects, quality.DUPLICATE_SUBJECTS_SQL),
     "answer_rates": (q.answer_rates, stats.ANSWER_RATES_SQL),
     "form_completeness": (q.form_completeness, stats.FORM_COMPLETENESS_SQL),

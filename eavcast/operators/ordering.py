@@ -20,6 +20,26 @@ from eavcast.session import checkpoint_root
 BLOCK = "_block"
 
 
+# Number of blocks of each checkpoint made by ``ordered_blocks``, by RDD id.
+_BLOCK_COUNTS: dict[int, int] = {}
+
+
+def block_count(df: DataFrame) -> int | None:
+    """Upper bound on the distinct ``_block`` values of a frame derived from ``ordered_blocks``.
+
+    Read from the plan's leaves without running a job: the largest block
+    count among the block checkpoints it reads; ``None`` when it reads none.
+    """
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    counts = []
+    for i in range(leaves.size()):
+        leaf = leaves.apply(i)
+        if leaf.getClass().getSimpleName() == "LogicalRDD":
+            counts.append(_BLOCK_COUNTS.get(int(leaf.rdd().id())))
+    known = [c for c in counts if c is not None]
+    return max(known) if known else None
+
+
 def ordered_blocks(df: DataFrame, order_cols: list, n_blocks: int | None = None) -> DataFrame:
     """Rows range-partitioned on ``order_cols`` into contiguous blocks, tagged ``_block``.
 
@@ -30,7 +50,11 @@ def ordered_blocks(df: DataFrame, order_cols: list, n_blocks: int | None = None)
     checkpoint_root(spark)
     n = n_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocked = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    return blocked.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
+    saved = blocked.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
+    leaves = saved._jdf.queryExecution().analyzed().collectLeaves()
+    if leaves.size() == 1 and leaves.apply(0).getClass().getSimpleName() == "LogicalRDD":
+        _BLOCK_COUNTS[int(leaves.apply(0).rdd().id())] = n
+    return saved
 
 
 def exclusive_running_max(blocked: DataFrame, order_cols: list, value_col: str, out_col: str) -> DataFrame:
@@ -47,7 +71,7 @@ def exclusive_running_max(blocked: DataFrame, order_cols: list, value_col: str,
     )
     within = Window.partitionBy(BLOCK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
     local = blocked.withColumn("_local_before", F.max(value_col).over(within))
-    return local.join(bounded_broadcast(carry), BLOCK).withColumn(
+    return local.join(bounded_broadcast(carry, rows_at_most=block_count(blocked)), BLOCK).withColumn(
         out_col, F.greatest("_carry_in", "_local_before")
     ).drop("_carry_in", "_local_before")
 
@@ -63,7 +87,7 @@ def global_row_number(blocked: DataFrame, order_cols: list, out_col: str = "line
     )
     within = Window.partitionBy(BLOCK).orderBy(*order_cols)
     local = blocked.withColumn("_local_no", F.row_number().over(within))
-    return local.join(bounded_broadcast(offsets), BLOCK).withColumn(
+    return local.join(bounded_broadcast(offsets, rows_at_most=block_count(blocked)), BLOCK).withColumn(
         out_col, (F.col("_offset") + F.col("_local_no")).cast("long")
     ).drop("_offset", "_local_no")
 
@@ -84,7 +108,7 @@ def global_running_sum(blocked: DataFrame, order_cols: list, value_col: str, out
     )
     within = Window.partitionBy(BLOCK).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     local = blocked.withColumn("_local_sum", F.sum(value_col).over(within))
-    return local.join(bounded_broadcast(offsets), BLOCK).withColumn(
+    return local.join(bounded_broadcast(offsets, rows_at_most=block_count(blocked)), BLOCK).withColumn(
         out_col, (F.col("_carry_in") + F.col("_local_sum")).cast("long")
     ).drop("_carry_in", "_local_sum")
 
@@ -113,7 +137,9 @@ def segmented_sequence(blocked: DataFrame, key_cols: list, order_cols: list, val
     counts = local.groupBy(BLOCK).agg(F.max("_block_n").alias("_n"))
     offsets = counts.select(BLOCK, F.coalesce(F.sum("_n").over(
         Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
-    offsets = bounded_broadcast(offsets)
+    n_blocks = block_count(blocked)
+    offsets = bounded_broadcast(offsets, rows_at_most=n_blocks)
+    edge_keys = None if n_blocks is None else 2 * n_blocks
     local = local.join(offsets, BLOCK)
     edges = local.where((F.col("_local_no") == 1) | (F.col("_local_no") == F.col("_block_n")))
     starts = edges.groupBy("_key").agg(F.min(F.col("_offset") + F.col("_local_first")).alias("_key_start"))
@@ -124,7 +150,9 @@ def segmented_sequence(blocked: DataFrame, key_cols: list, order_cols: list, val
         F.lag("_last_key").over(Window.orderBy(BLOCK)).alias("_carry_key"),
         F.lag("_last_val").over(Window.orderBy(BLOCK)).alias("_carry_val"),
     )
-    out = local.join(bounded_broadcast(starts), "_key", "left").join(bounded_broadcast(carry), BLOCK, "left")
+    # Keys are counted at block edges only: at most two per block.
+    out = local.join(bounded_broadcast(starts, rows_at_most=edge_keys), "_key", "left").join(
+        bounded_broadcast(carry, rows_at_most=n_blocks), BLOCK, "left")
     start = F.coalesce("_key_start", F.col("_offset") + F.col("_local_first"))
     first_in_block = F.col("_local_no") == 1
     prev = F.when(

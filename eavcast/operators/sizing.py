@@ -51,13 +51,15 @@ def known_row_bound(df: DataFrame) -> int | None:
     return total
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT, rows_at_most: int | None = None) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The bound is read from the plan when it can be; otherwise the rows are
-    counted (up to ``max_rows + 1``).
+    ``rows_at_most`` is a bound the caller knows by construction (such as one
+    row per block of a frame with that many partitions).  Otherwise the bound
+    is read from the plan when it can be, or the rows are counted (up to
+    ``max_rows + 1``).
     """
-    bound = known_row_bound(df)
+    bound = rows_at_most if rows_at_most is not None else known_row_bound(df)
     if bound is None:
         bound = df.limit(max_rows + 1).count()
     return F.broadcast(df) if bound <= max_rows else df

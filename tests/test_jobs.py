@@ -205,3 +205,15 @@ def test_entry_sessions_equal_brute_force(spark, tmp_path):
             want[(form, n)] = (s[0], s[-1], len(s), int((s[-1] - s[0]).total_seconds()), gap)
     assert got == want
     assert len([k for k in want if k[0] == 1]) == 8
+
+
+def test_block_count_is_read_from_the_plan(spark):
+    from eavcast.operators.ordering import BLOCK, block_count, ordered_blocks
+
+    df = spark.range(0, 500).select((F.col("id") % 7).alias("k"), "id")
+    blocked = ordered_blocks(df, ["k", "id"], n_blocks=11)
+    derived = blocked.groupBy(BLOCK).agg(F.count(F.lit(1)).alias("n"))
+    assert block_count(blocked) == 11
+    assert block_count(derived) == 11
+    assert derived.count() <= 11
+    assert block_count(df) is None

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavcast.llm import byte_bpe, license_scan, packing, quality_rules, token_counts, toxicity, url_filter
+from eavcast.llm import byte_bpe, license_scan, packing, quality_rules, shingle_join, token_counts, toxicity, url_filter, vector_links
 
 # Hosts and paths that are decided before anything is learnt.
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -76,3 +76,14 @@ def document_toxicity(spark: SparkSession, store: str) -> DataFrame:
     weights = toxicity.train(docs, _read(spark, store, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.scorer(docs, weights).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def embedding_duplicates(spark: SparkSession, store: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors, and which vector of each group is kept."""
+    linked = vector_links.vector_links(_read(spark, store, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def near_duplicate_documents(spark: SparkSession, store: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word shingles."""
+    return shingle_join.shingle_join(_read(spark, store, "documents"))

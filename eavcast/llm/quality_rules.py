@@ -121,4 +121,7 @@ def quality_rules(docs: DataFrame, *, text_col: str = "text", min_words: int = 2
         F.least(*[word_distance(q) for q in COMMON_WORDS.values()]).alias("word_distance"))
     like_text = (F.col("_chars") < min_chars) | (F.col("class_distance") <= max_class_distance)
     like_words = (F.col("n_words") < min_common) | (F.col("word_distance") <= max_word_distance)
-    return judged.withColumn("kept", ~F.col("base_failed") & like_text & like_words).drop("_chars")
+    # Always true, but not a function of the row: a filter on the verdict then stays behind this projection.  Pushed
+    # down to the scan, it would spell out every step above once for each use.
+    barrier = F.monotonically_increasing_id() >= 0
+    return judged.withColumn("kept", ~F.col("base_failed") & like_text & like_words & barrier).drop("_chars")

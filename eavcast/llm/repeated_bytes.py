@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavcast.session import checkpoint_root
+from eavcast.llm.tables import packed, saved, unpacked
 
 # Bytes that an anchor's hash covers.
 GRAM = 32
@@ -157,7 +157,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["first", "last", "at", "anchor", "whole"]).assign(
                 row=np.array(owners, np.int64))
 
-    segments = docs.mapInPandas(segment, "first long, last long, at long, anchor long, whole long, row long").checkpoint()
+    segments = docs.mapInPandas(segment, "first long, last long, at long, anchor long, whole long, row long")
+    segments = saved(segments, "segments")
     same = segments.groupBy("anchor", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "at", "first", "last")).alias("one"))
     equal = (segments.join(same.where("times > 1").select("anchor", "whole"), ["anchor", "whole"])
@@ -165,21 +166,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     kinds = same.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     borders = same.join(kinds, "anchor").select(
         "anchor", "one.*", (F.col("times") == 1).alias("open"),
-        F.expr(f"pmod(whole, CAST(ceil(kinds / {BLOCK_ROWS}) AS BIGINT))").alias("block"), (F.col("kinds") > BLOCK_ROWS).alias("cut")).checkpoint()
+        F.expr(f"pmod(whole, CAST(ceil(kinds / {BLOCK_ROWS}) AS BIGINT))").alias("block"), (F.col("kinds") > BLOCK_ROWS).alias("cut"))
+    borders = saved(borders, "borders")
     tasks = borders.count() // BLOCK_ROWS + 1
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, rows = [], batch["places"].map(len)
             for text, places in zip(batch["text"], batch["places"]):
-                own = bytes([OUTSIDE]) * before + text.encode() + bytes([OUTSIDE]) * length
+                own = bytes([OUTSIDE]) * before + unpacked(text) + bytes([OUTSIDE]) * length
                 texts += [own[p["at"]:p["at"] + before + length] for p in places]
             flat = pd.DataFrame([p for places in batch["places"] for p in places],
                                 columns=["at", "first", "last", "anchor", "block", "open", "cut"])
             yield flat.assign(row=np.repeat(batch["row"].to_numpy(), rows), around=texts)
 
     by_row = borders.groupBy("row").agg(F.collect_list(F.struct("at", "first", "last", "anchor", "block", "open", "cut")).alias("places"))
-    around = docs.join(by_row, "row").select("row", "text", "places").mapInPandas(
+    around = docs.select("row", packed("text").alias("text")).join(by_row, "row").select("row", "text", "places").mapInPandas(
         take, "at long, first long, last long, anchor long, block long, open boolean, cut boolean, row long, around binary")
 
     def resolve(own: pd.DataFrame) -> pd.DataFrame:
@@ -205,8 +207,8 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
             found[c] = found[c].astype("Int64") if c in found else pd.array([None] * len(found), "Int64")
         return found[["row", "first", "end", "anchor", "window"]]
 
-    resolved = (around.groupBy(F.expr(f"pmod(xxhash64(anchor, block), {tasks})").alias("task"))
-                .applyInPandas(resolve, "row long, first long, end long, anchor long, window long").checkpoint())
+    resolved = saved((around.groupBy(F.expr(f"pmod(xxhash64(anchor, block), {tasks})").alias("task"))
+                .applyInPandas(resolve, "row long, first long, end long, anchor long, window long")), "resolved")
     single = resolved.where("window IS NOT NULL")
     twice = single.groupBy("anchor", "window").agg(F.count("*").alias("times")).where("times > 1").select("anchor", "window")
     across = single.join(twice, ["anchor", "window"]).select("row", "first", "end")
@@ -219,7 +221,6 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, id_col: str = "doc_id"
 
     A byte is removed if a string of ``length`` bytes that covers it also starts anywhere else in the corpus.
     """
-    checkpoint_root(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(id_col, *carry).alias("carried")).withColumn("row", F.xxhash64("id", "text"))
     spans = repeated_spans(rows.select("row", "text"), length)
     by_row = spans.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
@@ -228,7 +229,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, id_col: str = "doc_id"
         for batch in batches:
             out = []
             for text, own in zip(batch["text"], batch["spans"]):
-                whole, kept, done, runs, removed = (text or "").encode(), [], 0, 0, 0
+                whole, kept, done, runs, removed = unpacked(text), [], 0, 0, 0
                 reached = -1
                 for first, end in sorted((s["first"], s["end"]) for s in (own if own is not None else ())):
                     runs += first > reached
@@ -240,6 +241,6 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, id_col: str = "doc_id"
             yield pd.concat([batch[["carried"]].reset_index(drop=True), made], axis=1)
 
     kind = rows.schema["carried"].dataType.simpleString()
-    return rows.join(by_row, "row", "left").select("carried", "text", "spans").mapInPandas(
+    return rows.withColumn("text", packed("text")).join(by_row, "row", "left").select("carried", "text", "spans").mapInPandas(
         remove, f"carried {kind}, kept binary, n_bytes long, n_removed long, n_spans long").select(
             "carried.*", "kept", "n_bytes", "n_removed", "n_spans")

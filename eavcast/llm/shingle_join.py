@@ -15,9 +15,9 @@ components are then compared with each other, so copies never make all pairs.
 
 Results on odd input: a null or empty text has no shingles and links with
 nothing; shorter texts than a shingle are one shingle; texts of any length are
-read whole.  There is one row per id: where an id is repeated, ``n_shingles``
-is that of its largest text and the links of all its texts count.  An empty
-table gives an empty result.  The input's other columns are never read.
+read whole.  There is one row per id, and none for rows without one: where an id
+is repeated, ``n_shingles`` is that of its largest text and the links of all its
+texts count.  An empty table gives an empty result.  The input's other columns are never read.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eavcast.llm.components import components
-from eavcast.session import checkpoint_root
+from eavcast.llm.tables import packed, saved, unpacked
 
 # Words whose hashes a worker keeps; a full cache is emptied.
 CACHE_ENTRIES = 500_000
@@ -52,9 +52,9 @@ class WordHashes(dict):
         return value
 
 
-def shingle_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: str | bytes | None, size: int, hashes: WordHashes) -> np.ndarray:
     """Sorted 64-bit hashes of the text's distinct runs of ``size`` words; of all its words if there are fewer."""
-    words = (text or "").encode().translate(_LOWER).split()
+    words = (text if isinstance(text, bytes) else (text or "").encode()).translate(_LOWER).split()
     own = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
     size = min(size, len(own))
     if not size:
@@ -135,8 +135,8 @@ def signatures(own: np.ndarray, bands: SizeBands) -> tuple[np.ndarray, np.ndarra
     return np.concatenate(keys), np.concatenate(looks)
 
 
-def rare_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """(``id``, ``n``, ``alone``): set sizes, and how many shingles in half of the universe no other document has."""
+def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """(``id``, ``n``, ``same``, ``alone``): each set's size and hash, and how many shingles in half of the universe no other document has."""
     ranges = 4 * docs.rdd.getNumPartitions()
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -146,6 +146,7 @@ def rare_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 batch = whole.iloc[at:at + SHARED - 1]
                 sets = [shingle_set(t, size, hashes) for t in batch["text"]]
                 n = np.array([len(s) for s in sets])
+                same = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
                 every = np.concatenate(sets)
                 owner = np.repeat(np.arange(len(sets)), n)
                 half = every >> np.uint64(63) == 0
@@ -161,7 +162,8 @@ def rare_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 yield pd.DataFrame({
                     "range": np.arange(ranges), "hashes": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
                     "owners": [owner[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                    "ids": [ids] * ranges, "sizes": [n if k == at % ranges else None for k in range(ranges)]})
+                    "ids": [ids] * ranges, "sizes": [n if k == 0 else None for k in range(ranges)],
+                    "sames": [same if k == 0 else None for k in range(ranges)]})
 
     def count(own: pd.DataFrame) -> pd.DataFrame:
         low = np.concatenate([np.frombuffer(h, "<u4") for h in own["hashes"]])
@@ -171,21 +173,100 @@ def rare_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
         _, first, times = np.unique(low, return_index=True, return_counts=True)
         alone = owner[first[times == 1]]
         alone = np.bincount(alone[alone >= 0], minlength=starts[-1])
-        n = np.concatenate([np.zeros(len(i), np.int64) if s is None else s for i, s in zip(own["ids"], own["sizes"])])
-        home = np.concatenate([np.full(len(i), s is not None) for i, s in zip(own["ids"], own["sizes"])])
-        told = home | (alone > 0)
-        return pd.DataFrame({"id": np.concatenate(own["ids"].to_numpy())[told], "n": n[told], "alone": alone[told]})
+        out = pd.DataFrame({"id": np.concatenate(own["ids"].to_numpy()), "alone": alone})
+        if own["range"].iat[0] == 0:  # the first range tells the rest about every document
+            return out.assign(n=np.concatenate(own["sizes"].to_numpy()), same=np.concatenate(own["sames"].to_numpy()))
+        return out[alone > 0].assign(n=0, same=np.iinfo(np.int64).min)
 
-    dealt = docs.mapInPandas(deal, "range int, hashes binary, owners binary, ids array<long>, sizes array<long>")
-    return dealt.groupBy("range").applyInPandas(count, "id long, n long, alone long").groupBy("id").agg(
-        F.max("n").alias("n"), F.sum("alone").alias("alone"))
+    dealt = docs.mapInPandas(deal, "range int, hashes binary, owners binary, ids array<long>, sizes array<long>, sames array<long>")
+    return dealt.groupBy("range").applyInPandas(count, "id long, alone long, n long, same long").groupBy("id").agg(
+        F.max("n").alias("n"), F.max("same").alias("same"), F.sum("alone").alias("alone"))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are similar."""
-    own, other = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
-    both = pairs.join(own, "a").join(other, "b").select("a", "b", "sa", "sb", F.size(F.array_intersect("sa", "sb")).alias("common"))
-    return both.where(100 * F.col("common") >= percent * (F.size("sa") + F.size("sb") - F.col("common"))).select("a", "b")
+def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFrame:
+    """Pairs (``a``, ``b``) of entries that a listing of their segments brings together.
+
+    ``entries`` has ``id``, ``text`` (packed) and ``component``.  Where all members of a place are in components of
+    their own, each is paired with the first one only; else every pair of different components is made.
+    """
+    hubs = "component" not in entries.columns
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, bands = WordHashes(), SizeBands(percent)
+        for whole in batches:
+            for at in range(0, len(whole), SHARED >> 1):
+                batch = whole.iloc[at:at + (SHARED >> 1)]
+                sets = [shingle_set(unpacked(t), size, hashes) for t in batch["text"]]
+                found = [signatures(s, bands) for s in sets]
+                keys, looks = np.concatenate([k for k, _ in found]), np.concatenate([w for _, w in found])
+                owner = (np.repeat(np.arange(len(found)), [len(k) for k, _ in found]) << 1 | looks).astype("<u2")
+                order = np.argsort(keys)
+                keys, owner = keys[order], owner[order]
+                dealt = ((keys >> np.uint64(33)) * np.uint64(ranges) >> np.uint64(31)).astype(np.int64)
+                cuts = np.searchsorted(dealt, np.arange(ranges + 1))
+                low = ((keys * _MIX) >> np.uint64(32)).astype("<u4")
+                about = np.stack([batch["id"], batch["id"] if hubs else batch["component"], [len(s) for s in sets]])
+                yield pd.DataFrame({"range": np.arange(ranges), "keys": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
+                                    "owners": [owner[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
+                                    "about": [about.astype("<i8").tobytes()] * ranges})
+
+    def meet(own: pd.DataFrame) -> pd.DataFrame:
+        about = [np.frombuffer(a, "<i8").reshape(3, -1) for a in own["about"]]
+        starts = np.cumsum([0, *(a.shape[1] for a in about)])
+        ids, component, n = np.concatenate(about, axis=1)
+        raw = [np.frombuffer(o, "<u2").astype(np.int64) for o in own["owners"]]
+        key = np.concatenate([np.frombuffer(k, "<u4") for k in own["keys"]])
+        owner = np.concatenate([(o >> 1) + s for o, s in zip(raw, starts)])
+        looks = np.concatenate([o & 1 for o in raw]).astype(bool)
+        order = np.lexsort((ids[owner], key))
+        key, owner, looks = key[order], owner[order], looks[order]
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.empty(0, np.int64)
+        size_of = np.diff(np.append(first, len(key)))
+        wanted = np.logical_or.reduceat(looks, first) & (size_of > 1) if len(first) else np.empty(0, bool)
+        if hubs:
+            a, b = owner, np.repeat(owner[first], size_of)
+            pairs = [np.stack([a, b])[:, np.repeat(wanted, size_of)]]
+        else:
+            pairs = [np.empty((2, 0), np.int64)]
+            low, high = (f.reduceat(component[owner], first) if len(first) else first for f in (np.minimum, np.maximum))
+            for at, length in zip(first[wanted & (low < high)], size_of[wanted & (low < high)]):
+                members, asking = np.unique(owner[at:at + length]), np.unique(owner[at:at + length][looks[at:at + length]])
+                for x in asking:
+                    pairs.append(np.stack([np.full(len(members), x), members])[:, component[members] != component[x]])
+                if sum(p.shape[1] for p in pairs[-len(asking):]) > 100_000:
+                    pairs = [np.unique(np.concatenate(pairs, axis=1), axis=1)]
+        a, b = np.concatenate(pairs, axis=1)
+        similar = (ids[a] != ids[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+        a, b = ids[a[similar]], ids[b[similar]]
+        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
+
+    dealt = entries.mapInPandas(deal, "range int, keys binary, owners binary, about binary")
+    return dealt.groupBy("range").applyInPandas(meet, "a long, b long").distinct()
+
+
+def verified(pairs: DataFrame, entries: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose texts have similar sets."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, known = WordHashes(), {}
+
+        def of(number: int, text: bytes) -> np.ndarray:
+            if len(known) > 1000:
+                known.clear()
+            if (number, text) not in known:
+                known[number, text] = shingle_set(unpacked(text), size, hashes)
+            return known[number, text]
+
+        for batch in batches:
+            keep = []
+            for a, b, ta, tb in zip(batch["a"], batch["b"], batch["ta"], batch["tb"]):
+                x, y = of(a, ta), of(b, tb)
+                common = len(np.intersect1d(x, y, assume_unique=True))
+                keep.append(100 * common >= percent * (len(x) + len(y) - common))
+            yield batch.loc[keep, ["a", "b"]]
+
+    own, other = (entries.select(F.col("id").alias(c), F.col("text").alias(f"t{c}")) for c in "ab")
+    return pairs.join(own, "a").join(other, "b").select("a", "b", "ta", "tb").mapInPandas(compare, "a long, b long")
 
 
 def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
@@ -194,49 +275,20 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
 
     Two documents link when their shingle sets' intersection is at least ``percent`` per cent of the union.
     """
-    checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    sizes = rare_documents(texts, shingle_words, percent).checkpoint()
-    likely = sizes.where((F.col("n") > 0) & (100 * F.col("alone") <= (100 - percent) * F.col("n"))).select("id")
-
-    def make_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(t, shingle_words, hashes) for t in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "shingles": [s.view(np.int64) for s in sets],
-                                "same": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]})
-
-    made = texts.join(likely, "id").mapInPandas(make_sets, "id long, shingles array<long>, same binary").checkpoint()
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
+    sizes = saved(rare_shingles(texts, shingle_words), "shingle-sizes")
+    likely = sizes.where((F.col("n") > 0) & (100 * F.col("alone") <= (100 - percent) * F.col("n")))
     # Documents with equal sets are one entry, known by its smallest id.
-    entries = made.groupBy("same").agg(F.min("id").alias("low"))
-    copies = made.select("id", "same").join(entries, "same").select(F.col("id").alias("a"), F.col("low").alias("b"))
-    sets = made.join(entries.withColumnRenamed("low", "id"), ["same", "id"]).select("id", "shingles").dropDuplicates(["id"])
-
-    def list_places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bands = SizeBands(percent)
-        for batch in batches:
-            found = [signatures(s.view(np.uint64), bands) for s in batch["shingles"]]
-            yield pd.DataFrame({"place": np.concatenate([k for k, _ in found]).view(np.int64),
-                                "looks": np.concatenate([w for _, w in found]),
-                                "id": np.repeat(batch["id"].to_numpy(), [len(k) for k, _ in found])})
-
-    listed = sets.mapInPandas(list_places, "place long, looks boolean, id long")
-    meeting = listed.groupBy("place").agg(F.min("id").alias("hub"), F.max("id").alias("last"), F.max("looks").alias("looked")).where(
-        "looked AND hub < last").select("place", "hub")
-    places = listed.join(meeting, "place").groupBy("id", "hub", "place").agg(F.max("looks").alias("looks")).checkpoint()
-    first = verified(places.where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent).checkpoint()
-    known = components(first)
-    # What meets in one place and is not yet in one component is compared pair by pair.
-    placed = places.join(known.withColumnRenamed("node", "id"), "id", "left").select(
-        "place", "looks", "id", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("place").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("place")
-    left = placed.join(mixed, "place")
-    rest = (left.where("looks").select("place", F.col("id").alias("a"), F.col("component").alias("ca"))
-            .join(left.select("place", F.col("id").alias("b"), F.col("component").alias("cb")), "place")
-            .where("ca <> cb").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    # The first comparison has settled the pairs with a hub already.
-    hubs = places.select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct()
-    links = first.union(verified(rest.join(hubs, ["a", "b"], "left_anti"), sets, percent)).union(copies)
-    groups = components(links)
+    entries = likely.groupBy("same", "n").agg(F.min("id").alias("low"))
+    copies = likely.join(entries, ["same", "n"]).select(F.col("id").alias("a"), F.col("low").alias("b"))
+    own = texts.select("id", packed("text").alias("text")).join(entries.select(F.col("low").alias("id")), "id")
+    own = saved(own, "shingle-entries")
+    ranges = 4 * docs.rdd.getNumPartitions()
+    first = saved(verified(meetings(own, shingle_words, percent, ranges), own, shingle_words, percent), "shingle-links")
+    # What still meets in different components is compared pair by pair.
+    known = components(first).withColumnRenamed("node", "id")
+    grouped = own.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rest = verified(meetings(grouped, shingle_words, percent, ranges), own, shingle_words, percent)
+    groups = components(first.union(rest).union(copies))
     return sizes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

@@ -42,6 +42,9 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # In the owners of the first pass: a shingle that several documents of one batch hold.
 SHARED = 0xFFFF
 
+# Documents whose shingles are dealt out together.
+BATCH_ROWS = 4096
+
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
@@ -142,8 +145,8 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for whole in batches:
-            for at in range(0, len(whole), SHARED - 1):
-                batch = whole.iloc[at:at + SHARED - 1]
+            for at in range(0, len(whole), BATCH_ROWS):
+                batch = whole.iloc[at:at + BATCH_ROWS]
                 sets = [shingle_set(t, size, hashes) for t in batch["text"]]
                 n = np.array([len(s) for s in sets])
                 same = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
@@ -194,8 +197,8 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, bands = WordHashes(), SizeBands(percent)
         for whole in batches:
-            for at in range(0, len(whole), SHARED >> 1):
-                batch = whole.iloc[at:at + (SHARED >> 1)]
+            for at in range(0, len(whole), BATCH_ROWS):
+                batch = whole.iloc[at:at + BATCH_ROWS]
                 sets = [shingle_set(unpacked(t), size, hashes) for t in batch["text"]]
                 found = [signatures(s, bands) for s in sets]
                 keys, looks = np.concatenate([k for k, _ in found]), np.concatenate([w for _, w in found])
@@ -244,6 +247,36 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
     return dealt.groupBy("range").applyInPandas(meet, "a long, b long").distinct()
 
 
+def sketch(own: np.ndarray) -> bytes:
+    """For each remainder of the hashes, whether an odd number of shingles has it: about two bits a shingle.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles.
+    """
+    bits = max(8, 1 << (2 * len(own)).bit_length())
+    return np.packbits(np.bincount((own >> np.uint64(7)).astype(np.int64) & (bits - 1), minlength=bits) & 1, bitorder="little").tobytes()
+
+
+def differing_bits(x: bytes, y: bytes) -> int:
+    """Bits in which two sketches differ, the longer one folded to the length of the other."""
+    a, b = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    size = min(len(a), len(b))
+    a, b = (np.bitwise_xor.reduce(v.reshape(-1, size), axis=0) if len(v) > size else v for v in (a, b))
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def sieved(pairs: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches don't rule out that their sets are similar."""
+
+    def sieve(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            most = (batch["na"] + batch["nb"]) * (100 - percent) // (100 + percent)
+            keep = [differing_bits(x, y) <= m for x, y, m in zip(batch["sa"], batch["sb"], most)]
+            yield batch.loc[keep, ["a", "b"]]
+
+    own, other = (entries.select(F.col("id").alias(c), F.col("sketch").alias(f"s{c}"), F.col("n").alias(f"n{c}")) for c in "ab")
+    return pairs.join(own, "a").join(other, "b").select("a", "b", "sa", "sb", "na", "nb").mapInPandas(sieve, "a long, b long").distinct()
+
+
 def verified(pairs: DataFrame, entries: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose texts have similar sets."""
 
@@ -266,7 +299,8 @@ def verified(pairs: DataFrame, entries: DataFrame, size: int, percent: int) -> D
             yield batch.loc[keep, ["a", "b"]]
 
     own, other = (entries.select(F.col("id").alias(c), F.col("text").alias(f"t{c}")) for c in "ab")
-    return pairs.join(own, "a").join(other, "b").select("a", "b", "ta", "tb").mapInPandas(compare, "a long, b long")
+    likely = sieved(pairs, entries, percent)
+    return likely.join(own, "a").join(other, "b").select("a", "b", "ta", "tb").mapInPandas(compare, "a long, b long")
 
 
 def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
@@ -282,7 +316,14 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
     entries = likely.groupBy("same", "n").agg(F.min("id").alias("low"))
     copies = likely.join(entries, ["same", "n"]).select(F.col("id").alias("a"), F.col("low").alias("b"))
     own = texts.select("id", packed("text").alias("text")).join(entries.select(F.col("low").alias("id")), "id")
-    own = saved(own, "shingle-entries")
+
+    def add_sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes = WordHashes()
+        for batch in batches:
+            sets = [shingle_set(unpacked(t), shingle_words, hashes) for t in batch["text"]]
+            yield batch.assign(n=[len(s) for s in sets], sketch=[sketch(s) for s in sets])
+
+    own = saved(own.mapInPandas(add_sketch, "id long, text binary, n long, sketch binary"), "shingle-entries")
     ranges = 4 * docs.rdd.getNumPartitions()
     first = saved(verified(meetings(own, shingle_words, percent, ranges), own, shingle_words, percent), "shingle-links")
     # What still meets in different components is compared pair by pair.

@@ -20,8 +20,8 @@ from eavcast.session import checkpoint_root
 BLOCK = "_block"
 
 
-# Number of blocks of each checkpoint made by ``ordered_blocks``, by RDD id.
-_BLOCK_COUNTS: dict[int, int] = {}
+# Number of blocks of each checkpoint made by ``ordered_blocks``, by application and RDD id.
+_BLOCK_COUNTS: dict[tuple[str, int], int] = {}
 
 
 def block_count(df: DataFrame) -> int | None:
@@ -35,7 +35,7 @@ def block_count(df: DataFrame) -> int | None:
     for i in range(leaves.size()):
         leaf = leaves.apply(i)
         if leaf.getClass().getSimpleName() == "LogicalRDD":
-            counts.append(_BLOCK_COUNTS.get(int(leaf.rdd().id())))
+            counts.append(_BLOCK_COUNTS.get((df.sparkSession.sparkContext.applicationId, int(leaf.rdd().id()))))
     known = [c for c in counts if c is not None]
     return max(known) if known else None
 
@@ -53,7 +53,7 @@ def ordered_blocks(df: DataFrame, order_cols: list, n_blocks: int | None = None)
     saved = blocked.withColumn(BLOCK, F.spark_partition_id()).checkpoint(eager=True)
     leaves = saved._jdf.queryExecution().analyzed().collectLeaves()
     if leaves.size() == 1 and leaves.apply(0).getClass().getSimpleName() == "LogicalRDD":
-        _BLOCK_COUNTS[int(leaves.apply(0).rdd().id())] = n
+        _BLOCK_COUNTS[df.sparkSession.sparkContext.applicationId, int(leaves.apply(0).rdd().id())] = n
     return saved
 
 

@@ -19,8 +19,8 @@ class TooLargeError(RuntimeError):
     """A frame expected to be catalog-sized is not."""
 
 
-# Row counts of the local relations made by ``local_if_small``, by RDD id.
-_LOCAL_ROWS: dict[int, int] = {}
+# Row counts of the local relations made by ``local_if_small``.  RDD ids start again with each application.
+_LOCAL_ROWS: dict[tuple[str, int], int] = {}
 
 # Plan nodes that can multiply rows; a bound read from the leaves does not hold through them.
 _MULTIPLYING = {"Join", "Generate", "Expand"}
@@ -32,6 +32,7 @@ def known_row_bound(df: DataFrame) -> int | None:
     Holds when every leaf is a local relation of known size and no node can
     multiply rows; otherwise ``None``.
     """
+    application = df.sparkSession.sparkContext.applicationId
     plan = df._jdf.queryExecution().optimizedPlan()
     for line in plan.treeString().splitlines():
         token = line.lstrip(" :+-|").split(" ", 1)[0]
@@ -42,8 +43,8 @@ def known_row_bound(df: DataFrame) -> int | None:
     for i in range(leaves.size()):
         leaf = leaves.apply(i)
         kind = leaf.getClass().getSimpleName()
-        if kind == "LogicalRDD" and int(leaf.rdd().id()) in _LOCAL_ROWS:
-            total += _LOCAL_ROWS[int(leaf.rdd().id())]
+        if kind == "LogicalRDD" and (application, int(leaf.rdd().id())) in _LOCAL_ROWS:
+            total += _LOCAL_ROWS[application, int(leaf.rdd().id())]
         elif kind == "LocalRelation":
             total += int(leaf.data().size())
         else:
@@ -87,5 +88,5 @@ def local_if_small(df: DataFrame, max_rows: int = CATALOG_ROW_LIMIT) -> DataFram
     local = df.sparkSession.createDataFrame(rows, df.schema)
     leaves = local._jdf.queryExecution().analyzed().collectLeaves()
     if leaves.size() == 1 and leaves.apply(0).getClass().getSimpleName() == "LogicalRDD":
-        _LOCAL_ROWS[int(leaves.apply(0).rdd().id())] = len(rows)
+        _LOCAL_ROWS[df.sparkSession.sparkContext.applicationId, int(leaves.apply(0).rdd().id())] = len(rows)
     return local

@@ -171,29 +171,23 @@ def entry_delay_quantiles(store: Store) -> DataFrame:
              F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"))
 
 
-DISTINCT_RSD = 0.01  # HyperLogLog++ relative standard deviation; 5% is five deviations
-# Below this sketch estimate the count is made exact: small cardinalities are
-# where the sketch's linear counting suffers register collisions, and exact
-# counting of them only shuffles a bounded number of distinct pairs.
-EXACT_BELOW = 20_000
+# Base-2 logarithm of the sketch's size: a standard error near 0.4%, far below the 5% promised.
+DISTINCT_SKETCH_BITS = 16
 
 
 def variable_distinct_approx(store: Store) -> DataFrame:
-    """Per answered input: exact answer count and distinct values within 5% of the exact count."""
+    """Per answered input: exact answer count and distinct values within 5% of the exact count.
+
+    The exact and the approximate count are planned apart: in one aggregate,
+    Spark would carry a sketch for every answer.
+    """
     r = store.form_responses.where(F.col("form_part_elem_input_id").isNotNull()).select(
         "id", F.col("form_part_elem_input_id").alias("input_id"), "val")
-    sketch = r.groupBy("input_id").agg(
-        F.countDistinct("id").alias("responses"),
-        F.approx_count_distinct("val", DISTINCT_RSD).alias("_approx"),
-    )
-    small = sketch.where(F.col("_approx") < F.lit(EXACT_BELOW)).select("input_id")
-    exact = r.where(F.col("val").isNotNull()).join(bounded_broadcast(small), "input_id", "left_semi").select(
-        "input_id", "val").distinct().groupBy("input_id").agg(F.count(F.lit(1)).alias("_exact"))
-    return sketch.join(exact, "input_id", "left").select(
-        "input_id", "responses",
-        F.when(F.col("_approx") < F.lit(EXACT_BELOW), F.coalesce("_exact", F.lit(0)))
-        .otherwise(F.col("_approx")).alias("distinct_vals"),
-    )
+    answers = r.groupBy("input_id").agg(F.countDistinct("id").alias("responses"))
+    values = r.where(F.col("val").isNotNull()).groupBy("input_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("val"), DISTINCT_SKETCH_BITS)).alias("distinct_vals"))
+    return answers.join(values, "input_id", "left").select(
+        "input_id", "responses", F.coalesce("distinct_vals", F.lit(0)).alias("distinct_vals"))
 
 
 TOP_TEXT_VALUES = 10

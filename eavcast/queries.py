@@ -168,7 +168,7 @@ def recode_table(spark: SparkSession, root: str) -> DataFrame:
 def analysis_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Save the dataset with its recode table and typed cells; return the cells as saved."""
     st, out = _store(spark, root), work_dir(spark, "analysis_dataset")
-    dataset.save_dataset(st, out, 1, verify=False)
+    dataset.save_dataset(st, out, 1)
     return spark.read.parquet(f"{out}/cells")
 
 

@@ -100,10 +100,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Files whose schema was already checked in this process: (path, modification time, length).
-_CHECKED: set = set()
-
-
 def file_version(spark: SparkSession, path: str) -> tuple | None:
     """(modification time, length) of a file or folder, or ``None`` when it does not exist."""
     jvm = spark.sparkContext._jvm
@@ -126,17 +122,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """
     schema = SCHEMAS[name]
     path = table_path(root, name)
-    version = file_version(spark, path)
-    if version is None:
+    if file_version(spark, path) is None:
         raise StoreSchemaError(f"table {name!r} not found at {path}")
-    if (path, version) in _CHECKED:
-        return spark.read.schema(schema).parquet(path)
     raw = spark.read.parquet(path)
     present = {f.name for f in raw.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise StoreSchemaError(f"table {name!r} lacks declared columns {missing}")
-    _CHECKED.add((path, version))
     return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

@@ -22,7 +22,7 @@ texts count.  An empty table gives an empty result.  The input's other columns a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -45,6 +45,12 @@ SHARED = 0xFFFF
 # Documents whose shingles are dealt out together.
 BATCH_ROWS = 4096
 
+# Sets under one key from which on its cost is taken into account.
+CROWD = 8
+
+# Pairs that are made before repeated ones are removed.
+PAIR_BLOCK = 2_000_000
+
 
 class WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
@@ -66,7 +72,15 @@ def shingle_set(text: str | bytes | None, size: int, hashes: WordHashes) -> np.n
     for k in range(size):
         made = (made ^ own[k:len(own) - size + 1 + k]) * _MIX
         made ^= made >> np.uint64(29)
-    return np.unique(made)
+    made.sort()
+    return made[_changes(made)]
+
+
+def _changes(ordered: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    out = np.ones(len(ordered), bool)
+    np.not_equal(ordered[1:], ordered[:-1], out=out[1:])
+    return out
 
 
 class SizeBands:
@@ -108,33 +122,59 @@ def _segments(own: np.ndarray, band: int, count: int) -> tuple[np.ndarray, np.nd
     return place, np.bincount(place, minlength=count), total
 
 
-def signatures(own: np.ndarray, bands: SizeBands) -> tuple[np.ndarray, np.ndarray]:
-    """The places where a set is listed, and whether it looks for others there."""
+def places(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Where keys are listed: the upper half says in which range, the lower half is compared there."""
+    dealt = (keys >> np.uint64(33)) * np.uint64(ranges) >> np.uint64(31)
+    return (dealt << np.uint64(32) | (keys * _MIX) >> np.uint64(32)).astype(np.int64)
+
+
+def allowances(needed: int, loose: np.ndarray, whole_cost: np.ndarray, fewer_cost: np.ndarray) -> np.ndarray:
+    """How many differences less one each segment allows, 0 to 2 and ``needed`` in all, at a low cost.
+
+    Only ``loose`` segments can allow 2.  Each that does so at a low cost lets a costly one be left out.
+    """
+    allowance = np.ones(len(loose), np.int64)
+    spare = needed - len(loose)
+    double = np.flatnonzero(loose)
+    double = double[np.argsort((whole_cost + fewer_cost)[double], kind="stable")]
+    allowance[double[:spare]] = 2
+    double = double[spare:]
+    skip = np.argsort(-whole_cost, kind="stable")[:len(double)]
+    skip = skip[allowance[skip] == 1]
+    double = double[~np.isin(double, skip)][:len(skip)]
+    skip = skip[:len(double)]
+    pays = whole_cost[skip] > fewer_cost[double]
+    allowance[skip[pays]], allowance[double[pays]] = 0, 2
+    return allowance
+
+
+def signatures(own: np.ndarray, bands: SizeBands, crowd: Callable[[np.ndarray], np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which a set is listed, and whether it looks for others there.
+
+    ``crowd`` tells how many others are known to be listed under each of some keys.
+    """
     keys, looks = [], []
     home = bands.of(len(own))
     for band in {home, max(0, home - 1)}:
         count, needed, every = bands.scheme(band)
         place, sizes, total = _segments(own, band, count)
         names = (np.arange(count, dtype=np.uint64) + np.uint64(band << 32)) * _MIX
-        # A segment and the same one with a shingle left out have different names, but may meet each other.
+        # A segment and the same one with a shingle left out may meet each other.
         whole = (total ^ names) * _MIX
         loose = np.arange(count) % every == 0
         left_out = loose[place]
-        fewer = ((total[place] - (own ^ np.uint64(band + 1)) * _MIX)[left_out] ^ names[place[left_out]]) * _MIX
-        allowance = np.ones(count, np.int64)
+        at = place[left_out]
+        fewer = ((total[at] - (own[left_out] ^ np.uint64(band + 1)) * _MIX) ^ names[at]) * _MIX
         if band == home:
-            # Allow a difference where segments are largest, and spend what that gains on the emptiest ones.
-            doubled = np.flatnonzero(loose)[np.argsort(-sizes[loose], kind="stable")]
-            spare = needed - count
-            doubled = doubled[:max(spare, min(len(doubled), spare + int((sizes <= 1).sum())))]
-            allowance[doubled] = 2
-            skipped = np.argsort(sizes + (allowance == 2) * len(own), kind="stable")[:len(doubled) - spare]
-            allowance[skipped] = np.where(allowance[skipped] == 2, allowance[skipped], 0)
+            # The fewer shingles a segment has, the more sets share it.
+            whole_cost, each = 4.0 ** -sizes, 4.0 ** (1 - sizes[at])
+            if crowd:
+                whole_cost, each = whole_cost + crowd(whole), each + crowd(fewer)
+            allowance = allowances(needed, loose, whole_cost, np.bincount(at, each, minlength=count))
         else:
-            allowance[:] = 0
+            allowance = np.zeros(count, np.int64)
         keys += [whole, fewer]
-        looks += [allowance > 0, allowance[place[left_out]] == 2]
-        # Sets with one shingle more list themselves without it, where this one looks for its whole segment.
+        looks += [allowance > 0, allowance[at] == 2]
     return np.concatenate(keys), np.concatenate(looks)
 
 
@@ -151,16 +191,17 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
                 n = np.array([len(s) for s in sets])
                 same = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
                 every = np.concatenate(sets)
-                owner = np.repeat(np.arange(len(sets)), n)
                 half = every >> np.uint64(63) == 0
-                every, owner = every[half], owner[half]
-                order = np.argsort(every, kind="stable")
-                every, first, times = np.unique(every[order], return_index=True, return_counts=True)
-                owner = np.where(times > 1, SHARED, owner[order][first]).astype("<u2")
+                # Hashes and owners are sorted as one number, for which the hash's lowest bits give way.
+                every = every[half] >> np.uint64(16) << np.uint64(16) | np.repeat(np.arange(len(sets), dtype=np.uint64), n)[half]
+                every.sort()
+                new = _changes(every >> np.uint64(16))
+                owner = np.where(np.append(new[1:], True)[:len(new)], every & np.uint64(0xFFFF), SHARED)[new].astype("<u2")
+                every = every[new]
                 # The hash's upper part says where a shingle goes, the lower part is compared there.
                 dealt = ((every >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(31)).astype(np.int64)
                 cuts = np.searchsorted(dealt, np.arange(ranges + 1))
-                low = ((every * _MIX) >> np.uint64(32)).astype("<u4")
+                low = (every >> np.uint64(16)).astype("<u4")
                 ids = batch["id"].to_numpy()
                 yield pd.DataFrame({
                     "range": np.arange(ranges), "hashes": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
@@ -169,13 +210,17 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
                     "sames": [same if k == 0 else None for k in range(ranges)]})
 
     def count(own: pd.DataFrame) -> pd.DataFrame:
-        low = np.concatenate([np.frombuffer(h, "<u4") for h in own["hashes"]])
-        owners = [np.frombuffer(o, "<u2").astype(np.int64) for o in own["owners"]]
         starts = np.cumsum([0, *map(len, own["ids"])])
-        owner = np.concatenate([np.where(o == SHARED, -1, o + s) for o, s in zip(owners, starts)])
-        _, first, times = np.unique(low, return_index=True, return_counts=True)
-        alone = owner[first[times == 1]]
-        alone = np.bincount(alone[alone >= 0], minlength=starts[-1])
+        every = []
+        for hashes, owners, start in zip(own["hashes"], own["owners"], starts):
+            owner = np.frombuffer(owners, "<u2").astype(np.uint64)
+            owner = np.where(owner == SHARED, 0, owner + np.uint64(start + 1))
+            every.append(np.frombuffer(hashes, "<u4").astype(np.uint64) << np.uint64(32) | owner)
+        every = np.concatenate(every)
+        every.sort()
+        new = _changes(every >> np.uint64(32))
+        alone = every[new & np.append(new[1:], True)[:len(new)]] & np.uint64(0xFFFFFFFF)
+        alone = np.bincount(alone.astype(np.int64), minlength=starts[-1] + 1)[1:]
         out = pd.DataFrame({"id": np.concatenate(own["ids"].to_numpy()), "alone": alone})
         if own["range"].iat[0] == 0:  # the first range tells the rest about every document
             return out.assign(n=np.concatenate(own["sizes"].to_numpy()), same=np.concatenate(own["sames"].to_numpy()))
@@ -189,25 +234,39 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
 def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFrame:
     """Pairs (``a``, ``b``) of entries that a listing of their segments brings together.
 
-    ``entries`` has ``id``, ``text`` (packed) and ``component``.  Where all members of a place are in components of
-    their own, each is paired with the first one only; else every pair of different components is made.
+    ``entries`` has ``id`` and ``text`` (packed).  Each member of a place is paired with its first one, and rows
+    with a ``place`` and no ``b`` tell who is listed in crowded ones.  If ``entries`` also has ``component`` and
+    ``crowds`` (places and how many are there), every pair of different components is made instead.
     """
     hubs = "component" not in entries.columns
 
+    def crowd_sizes(known: list | None) -> Callable[[np.ndarray], np.ndarray] | None:
+        if known is None:
+            return None
+        at, members = np.array(sorted((c["place"], c["members"]) for c in known)).T
+
+        def of(keys: np.ndarray) -> np.ndarray:
+            own = places(keys, ranges)
+            near = np.minimum(np.searchsorted(at, own), len(at) - 1)
+            return np.where(at[near] == own, members[near], 0)
+
+        return of
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, bands = WordHashes(), SizeBands(percent)
         for whole in batches:
             for at in range(0, len(whole), BATCH_ROWS):
                 batch = whole.iloc[at:at + BATCH_ROWS]
                 sets = [shingle_set(unpacked(t), size, hashes) for t in batch["text"]]
-                found = [signatures(s, bands) for s in sets]
+                crowds = [None] * len(sets) if hubs else map(crowd_sizes, batch["crowds"])
+                found = [signatures(s, bands, c) for s, c in zip(sets, crowds)]
                 keys, looks = np.concatenate([k for k, _ in found]), np.concatenate([w for _, w in found])
                 owner = (np.repeat(np.arange(len(found)), [len(k) for k, _ in found]) << 1 | looks).astype("<u2")
                 order = np.argsort(keys)
                 keys, owner = keys[order], owner[order]
-                dealt = ((keys >> np.uint64(33)) * np.uint64(ranges) >> np.uint64(31)).astype(np.int64)
-                cuts = np.searchsorted(dealt, np.arange(ranges + 1))
-                low = ((keys * _MIX) >> np.uint64(32)).astype("<u4")
+                listed = places(keys, ranges)
+                cuts = np.searchsorted(listed >> 32, np.arange(ranges + 1))
+                low = listed.astype("<u4")
                 about = np.stack([batch["id"], batch["id"] if hubs else batch["component"], [len(s) for s in sets]])
                 yield pd.DataFrame({"range": np.arange(ranges), "keys": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
                                     "owners": [owner[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
@@ -230,21 +289,32 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
             a, b = owner, np.repeat(owner[first], size_of)
             pairs = [np.stack([a, b])[:, np.repeat(wanted, size_of)]]
         else:
-            pairs = [np.empty((2, 0), np.int64)]
+            pairs, made = [np.empty((2, 0), np.int64)], 0
             low, high = (f.reduceat(component[owner], first) if len(first) else first for f in (np.minimum, np.maximum))
-            for at, length in zip(first[wanted & (low < high)], size_of[wanted & (low < high)]):
+            mixed = wanted & (low < high)
+            for at, length in zip(first[mixed], size_of[mixed]):
                 members, asking = np.unique(owner[at:at + length]), np.unique(owner[at:at + length][looks[at:at + length]])
-                for x in asking:
-                    pairs.append(np.stack([np.full(len(members), x), members])[:, component[members] != component[x]])
-                if sum(p.shape[1] for p in pairs[-len(asking):]) > 100_000:
-                    pairs = [np.unique(np.concatenate(pairs, axis=1), axis=1)]
+                rows = max(1, PAIR_BLOCK // len(members))
+                for k in range(0, len(asking), rows):
+                    x = asking[k:k + rows, None]
+                    i, j = np.nonzero((component[x] != component[members]) & (100 * np.minimum(n[x], n[members]) >= percent * np.maximum(n[x], n[members])))
+                    pairs.append(np.sort([x[i, 0], members[j]], axis=0))
+                    made += len(i)
+                    if made > PAIR_BLOCK:
+                        every = np.unique(np.concatenate([p[0] << 32 | p[1] for p in pairs]))
+                        pairs, made = [np.stack([every >> 32, every & 0xFFFFFFFF])], 0
         a, b = np.concatenate(pairs, axis=1)
         similar = (ids[a] != ids[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
         a, b = ids[a[similar]], ids[b[similar]]
-        return pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b)}).drop_duplicates()
+        met = pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "place": None}).drop_duplicates()
+        if hubs:
+            crowded = np.repeat(size_of > CROWD, size_of)
+            place = (np.int64(own["range"].iat[0]) << 32) + key[crowded]
+            met = pd.concat([met, pd.DataFrame({"a": ids[owner[crowded]], "b": None, "place": place})])
+        return met.astype({"b": "Int64", "place": "Int64"})
 
     dealt = entries.mapInPandas(deal, "range int, keys binary, owners binary, about binary")
-    return dealt.groupBy("range").applyInPandas(meet, "a long, b long").distinct()
+    return dealt.groupBy("range").applyInPandas(meet, "a long, b long, place long").distinct()
 
 
 def sketch(own: np.ndarray) -> bytes:
@@ -325,11 +395,16 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
 
     own = saved(own.mapInPandas(add_sketch, "id long, text binary, n long, sketch binary"), "shingle-entries")
     ranges = 4 * docs.rdd.getNumPartitions()
-    first = saved(verified(meetings(own, shingle_words, percent, ranges), own, shingle_words, percent), "shingle-links")
-    # What still meets in different components is compared pair by pair.
+    met = saved(meetings(own, shingle_words, percent, ranges), "shingle-meetings")
+    first = saved(verified(met.where("place IS NULL").select("a", "b"), own, shingle_words, percent), "shingle-links")
+    # What still meets in different components is compared pair by pair, away from the crowds of different components.
     known = components(first).withColumnRenamed("node", "id")
-    grouped = own.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    rest = verified(meetings(grouped, shingle_words, percent, ranges), own, shingle_words, percent)
+    listed = met.where("place IS NOT NULL").select(F.col("a").alias("id"), "place")
+    mixed = listed.join(known, "id", "left").groupBy("place").agg(
+        F.count("*").alias("members"), F.min(F.coalesce("component", "id")).alias("low"), F.max(F.coalesce("component", "id")).alias("high"))
+    crowds = listed.join(mixed.where("low < high"), "place").groupBy("id").agg(F.collect_list(F.struct("place", "members")).alias("crowds"))
+    grouped = own.select("id", "text").join(known, "id", "left").join(crowds, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rest = verified(meetings(grouped, shingle_words, percent, ranges).select("a", "b"), own, shingle_words, percent)
     groups = components(first.union(rest).union(copies))
     return sizes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))

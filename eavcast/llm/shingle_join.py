@@ -202,12 +202,15 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
                 dealt = ((every >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(31)).astype(np.int64)
                 cuts = np.searchsorted(dealt, np.arange(ranges + 1))
                 low = (every >> np.uint64(16)).astype("<u4")
-                ids = batch["id"].to_numpy()
-                yield pd.DataFrame({
-                    "range": np.arange(ranges), "hashes": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                    "owners": [owner[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                    "ids": [ids] * ranges, "sizes": [n if k == 0 else None for k in range(ranges)],
-                    "sames": [same if k == 0 else None for k in range(ranges)]})
+                ids, rows = batch["id"].to_numpy(), []
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    if k == 0:  # the first range hears of every document
+                        rows.append((k, low[a:b].tobytes(), owner[a:b].tobytes(), ids, n, same))
+                    elif a < b:
+                        here, single = owner[a:b].copy(), owner[a:b] != SHARED
+                        present, here[single] = np.unique(here[single], return_inverse=True)
+                        rows.append((k, low[a:b].tobytes(), here.tobytes(), ids[present], None, None))
+                yield pd.DataFrame(rows, columns=["range", "hashes", "owners", "ids", "sizes", "sames"])
 
     def count(own: pd.DataFrame) -> pd.DataFrame:
         starts = np.cumsum([0, *map(len, own["ids"])])
@@ -268,9 +271,13 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
                 cuts = np.searchsorted(listed >> 32, np.arange(ranges + 1))
                 low = listed.astype("<u4")
                 about = np.stack([batch["id"], batch["id"] if hubs else batch["component"], [len(s) for s in sets]])
-                yield pd.DataFrame({"range": np.arange(ranges), "keys": [low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                                    "owners": [owner[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
-                                    "about": [about.astype("<i8").tobytes()] * ranges})
+                rows = []
+                for k in np.flatnonzero(np.diff(cuts)):
+                    a, b = cuts[k], cuts[k + 1]
+                    present, here = np.unique(owner[a:b] >> 1, return_inverse=True)
+                    here = (here << 1 | owner[a:b] & 1).astype("<u2")
+                    rows.append((k, low[a:b].tobytes(), here.tobytes(), about[:, present].astype("<i8").tobytes()))
+                yield pd.DataFrame(rows, columns=["range", "keys", "owners", "about"])
 
     def meet(own: pd.DataFrame) -> pd.DataFrame:
         about = [np.frombuffer(a, "<i8").reshape(3, -1) for a in own["about"]]

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from eavcast.llm import packing, quality_rules, queries, repeated_bytes, shingle_join
 from eavcast.session import work_dir
 
+# The shortest that 51 words can be: one byte each and one between them.  Any longer passage reaches it too.
+PASSAGE_BYTES = 51 + 50
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
     """Documents that a model trained on the store's labels doesn't take for toxic."""
@@ -31,8 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, store: str) -> Da
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
-    """The documents without strings of 400 bytes that occur more than once; characters cut in two are replaced."""
-    left = repeated_bytes.remove_repeats(docs, carry=[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
+    """The documents without passages of over 50 words that occur more than once; characters cut in two are replaced.
+
+    Passages are told by their bytes, so fewer but longer words go as well from ``PASSAGE_BYTES`` on.
+    """
+    carried = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    left = repeated_bytes.remove_repeats(docs, length=PASSAGE_BYTES, carry=carried)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     return left.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
 

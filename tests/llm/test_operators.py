@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eavcast.llm import (byte_bpe, license_scan, packing, quality_rules, repeated_bytes, shingle_join, token_counts, toxicity,
                          url_filter, vector_links)
 
@@ -122,6 +123,14 @@ def test_repeated_strings_match_brute_force(spark):
         assert (r.n_removed, r.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_pipeline_removes_shared_passages_of_51_words(spark):
+    for shared in (words(60, 51), " ".join(random.Random(61).choices("abcdefgh", k=51))):
+        texts = [f"{words(62, 30)} 1\n{shared}\n1 {words(63, 30)}", f"{words(64, 30)} 2\n{shared}\n2 {words(65, 30)}", words(66, 60)]
+        docs = frame(spark, texts).withColumn("n_chars", F.length("text").cast("long"))
+        left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_strings(spark, docs, "").collect()}
+        assert left == {i: t.replace(f"\n{shared}\n", "") for i, t in enumerate(texts)}
+
+
 def test_license_phrases_and_altered_statements(spark):
     texts = [*ODD, "x CC-BY cc by; All rights\nreserved", "Licensed -- under the Apache License, really, Version 2.0"]
     rows = {r.doc_id: r for r in license_scan.license_scan(frame(spark, texts)).collect()}

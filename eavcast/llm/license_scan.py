@@ -121,27 +121,36 @@ class LicenseAutomaton:
             yield len(words), length, state
 
     def spans(self, words: list[bytes], at_least: int, max_gap: int, min_cover: float) -> list[dict]:
-        """Chains of runs that cover ``min_cover`` of a template, as label, first word, end and share covered."""
+        """Chains of runs that cover ``min_cover`` of a template, as label, first word, end and share covered.
+
+        A run continues the chain that covers most with it, or starts its own if that covers as much: a heading
+        with a statement's last words doesn't take the statement's place.
+        """
         found, chains = [], {}
 
         def close(template: int) -> None:
-            first, end, _, covered = chains.pop(template)
-            if covered >= min_cover * self.sizes[template]:
-                found.append({"label": self.labels[template], "first": first, "end": end,
-                              "coverage": covered / self.sizes[template]})
+            size, taken = self.sizes[template], set()
+            whole = [c for c in chains.pop(template) if c[3] >= min_cover * size]
+            # Of chains that share words, the one that covers most counts.
+            for first, end, _, covered in sorted(whole, key=lambda c: (-c[3], c[1] - c[0], c[0])):
+                if taken.isdisjoint(range(first, end)):
+                    taken.update(range(first, end))
+                    found.append({"label": self.labels[template], "first": first, "end": end, "coverage": covered / size})
 
         for end, length, state in self.runs(words, at_least):
+            begin = end - length
             for template, place in self.ends[state]:
-                begin, fresh = end - length, length
-                if template in chains:
-                    first, before, reached, covered = chains[template]
+                if template in chains and begin - chains[template][-1][1] > max_gap:
+                    close(template)
+                covers, start = length, begin
+                for first, before, reached, covered in reversed(chains.setdefault(template, [])):
+                    if begin - before > max_gap:
+                        break
                     # Words that the chain already has, in the text or in the template, count once.
                     fresh = min(length, place - reached, end - before)
-                    if fresh > 0 and begin - before <= max_gap:
-                        chains[template] = (first, end, place, covered + fresh)
-                        continue
-                    close(template)
-                chains[template] = (begin, end, place, length)
+                    if fresh > 0:
+                        covers, start = max((covers, start), (covered + fresh, first))
+                chains[template].append((start, end, place, covers))
         for template in list(chains):
             close(template)
         return sorted(found, key=lambda s: (s["first"], s["end"], s["label"]))

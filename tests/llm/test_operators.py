@@ -139,6 +139,17 @@ def test_license_phrases_and_altered_statements(spark):
     assert not any(rows[i].places or rows[i].spans for i in range(6))
 
 
+def test_license_statement_behind_its_heading(spark):
+    statements = {
+        "Creative Commons Attribution 4.0 International": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+        "GNU General Public License": "This work is licensed under the GNU General Public License, version 3",
+        "Mozilla Public License Version 2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."}
+    rows = license_scan.license_scan(frame(spark, [f"{h}\n\n{s}\n{s}" for h, s in statements.items()])).orderBy("doc_id").collect()
+    for row, label, (heading, statement) in zip(rows, ["cc-by-4.0", "gpl-3.0", "mpl-2.0"], statements.items()):
+        first, size = (len(license_scan.words_of(t)) for t in (heading, statement))
+        assert [tuple(s) for s in row.spans] == [(label, first + k * size, first + (k + 1) * size, 1.0) for k in (0, 1)]
+
+
 def test_url_rules_and_templates(spark):
     urls = [None, "no url", "http://A.Example.com/en/1?q", "https://www.example.com/en/2#x", "http://net/fr/3", "http://b.org"]
     rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/fr/")]

@@ -2,10 +2,12 @@
 
 Each host's paths form a tree.  Where a node has many different children, the
 segment is variable and becomes a wildcard, so a host's urls fall into a few
-templates.  Sibling templates whose share of blocked urls doesn't differ
-significantly are judged together.  A template is rejected when its share of
-blocked urls among those that rules decide is high, smoothed towards one half:
-a few labelled urls don't decide, and a host without any is left alone.
+templates.  At every level of the tree, branches whose share of blocked urls
+doesn't differ significantly from their siblings' are judged together with them,
+so a branch without labelled urls is judged by the nearest ones around it, up to
+the whole host.  A template is rejected when its share of blocked urls among
+those that rules decide is high, smoothed towards one half: a few labelled urls
+don't decide, and a host without any is left alone.
 
 Results on odd input: a null url, or one without ``://``, has an empty host and
 path and no rule; urls of any length are read whole; repeated rows each get
@@ -46,7 +48,7 @@ def apply_rules(urls: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
 
 
 def path_templates(paths: DataFrame, min_children: int, max_repeats: float) -> DataFrame:
-    """``template`` and its ``parent`` for each distinct (host, path) with its number of urls ``n``.
+    """The ``template`` of each distinct (host, path) with its number of urls ``n``.
 
     A node's segment is variable when the node has ``min_children`` different
     children or more and each occurs ``max_repeats`` times or less on average.
@@ -60,8 +62,27 @@ def path_templates(paths: DataFrame, min_children: int, max_repeats: float) -> D
                 .select("host", "depth", "above", F.lit("*").alias("wildcard")))
     general = segments.join(variable, ["host", "depth", "above"], "left").withColumn("part", F.coalesce("wildcard", "segment"))
     return general.groupBy("host", "path").agg(F.sort_array(F.collect_list(F.struct("depth", "part"))).alias("parts")).select(
-        "host", "path", F.array_join("parts.part", "/").alias("template"),
-        F.expr("array_join(slice(parts.part, 1, size(parts) - 1), '/')").alias("parent"))
+        "host", "path", F.array_join("parts.part", "/").alias("template"))
+
+
+def shares_by_template(counts: DataFrame, smoothing: float) -> DataFrame:
+    """``blocked_share`` of each (host, template) from its numbers of ``labelled`` and ``blocked`` urls and those of like branches."""
+    sums = [F.sum(c).alias(c) for c in ("labelled", "blocked")]
+    # Depth 1 is the whole host; the last one is the template without those that continue it.
+    branches = counts.withColumn("depth", F.explode(F.expr("sequence(1, size(split(template, '/')) + 1)"))).withColumn(
+        "branch", F.expr("substring_index(template, '/', depth)"))
+    nodes = branches.groupBy("host", "depth", "branch").agg(*sums).withColumn("parent", F.expr("substring_index(branch, '/', depth - 1)"))
+    families = nodes.select("host", (F.col("depth") + 1).alias("depth"), F.col("branch").alias("parent"),
+                            F.col("labelled").alias("all_labelled"), F.col("blocked").alias("all_blocked"))
+    # Siblings are merged unless a test of two proportions tells them apart.
+    pooled = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
+    spread = F.sqrt(pooled * (1 - pooled) / F.greatest("labelled", F.lit(1)))
+    alike = F.abs(F.col("blocked") - pooled * F.col("labelled")) <= 1.96 * spread * F.col("labelled")
+    apart = nodes.join(families, ["host", "depth", "parent"], "left").where((F.col("depth") == 1) | ~alike).select(
+        "host", "depth", "branch", F.struct("depth", "labelled", "blocked").alias("own"))
+    nearest = branches.select("host", "template", "depth", "branch").join(apart, ["host", "depth", "branch"]).groupBy(
+        "host", "template").agg(F.max("own").alias("own"))
+    return nearest.select("host", "template", ((F.col("own.blocked") + smoothing / 2) / (F.col("own.labelled") + smoothing)).alias("blocked_share"))
 
 
 def url_filter(urls: DataFrame, rules: list[tuple[str, str]], *, url_col: str = "url", min_children: int = 8,
@@ -76,16 +97,8 @@ def url_filter(urls: DataFrame, rules: list[tuple[str, str]], *, url_col: str =
     paths = known.groupBy("host", "path").agg(
         F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if(F.col("label") == "block").alias("blocked"))
     templates = path_templates(paths, min_children, max_repeats)
-    counts = ["labelled", "blocked"]
-    by_host = paths.join(templates, ["host", "path"]).groupBy("host", "parent", "template").agg(*[F.sum(c).alias(c) for c in counts])
-    families = by_host.groupBy("host", "parent").agg(*[F.sum(c).alias(f"all_{c}") for c in counts])
-    # Siblings are merged unless a test of two proportions tells them apart.
-    pooled = F.col("all_blocked") / F.greatest("all_labelled", F.lit(1))
-    spread = F.sqrt(pooled * (1 - pooled) / F.greatest("labelled", F.lit(1)))
-    alike = F.abs(F.col("blocked") - pooled * F.col("labelled")) <= 1.96 * spread * F.col("labelled")
-    blocked, labelled = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("blocked", "labelled"))
-    judged = by_host.join(families, ["host", "parent"]).select(
-        "host", "template", ((blocked + smoothing / 2) / (labelled + smoothing)).alias("blocked_share"))
-    of_path = templates.join(judged, ["host", "template"]).select("host", "path", "template", "blocked_share")
+    by_host = paths.join(templates, ["host", "path"]).groupBy("host", "template").agg(
+        *[F.sum(c).alias(c) for c in ("labelled", "blocked")])
+    of_path = templates.join(shares_by_template(by_host, smoothing), ["host", "template"]).select("host", "path", "template", "blocked_share")
     verdict = F.coalesce("label", F.when(F.col("blocked_share") > max_blocked, "block").otherwise("allow"))
     return known.join(of_path, ["host", "path"], "left").withColumn("verdict", verdict).drop("label")

@@ -160,6 +160,15 @@ def test_url_rules_and_templates(spark):
                     5: ("b.org", "", None, "allow")}
 
 
+def test_url_branches_are_judged_with_like_ones(spark):
+    parts = {"a.net/fr": 40, "a.net/en": 9, "b.net/fr": 40, "b.net/ok": 40, "b.net/en": 9, "c.net/fr": 3, "c.net/en": 9, "d.org/en": 9}
+    df = spark.createDataFrame([(f"http://{part}/{i}", part) for part, n in parts.items() for i in range(n)], "url string, part string")
+    judged = url_filter.url_filter(df, [("block", "net/fr/"), ("allow", "b.net/ok/")])
+    got = {r.part: r.verdicts for r in judged.groupBy("part").agg(F.collect_set("verdict").alias("verdicts")).collect()}
+    # Only the first host's labelled urls are many and all blocked.
+    assert got == {part: ["block"] if part == "a.net/en" or part.endswith("/fr") else ["allow"] for part in parts}
+
+
 def test_toxicity_on_held_out_texts(spark):
     texts = [words(i, 30) + (" dreadful" if i % 3 == 0 else "") for i in range(600)]
     docs = frame(spark, texts)

@@ -44,9 +44,11 @@ def merged_visit_extract(store: Store, history_type: int = 11) -> DataFrame:
 
     Whole-form cells of every non-history type and the slot cells of the
     history type are combined; a column is named ``<form code>.<column>`` so
-    that columns of different types never collide.  Forms without a visit
-    month are left out.  Long shape keyed by (patient_id, mois_visite,
-    form_id, column); ``wide_visits`` pivots it.
+    that columns of different types never collide.  A form without a visit
+    month can't be placed at a visit: it keeps its cells under a null month,
+    marked by ``visit_known`` being false, as a group of its own.  Long shape
+    keyed by (patient_id, mois_visite, form_id, column); ``wide_visits``
+    pivots it.
     """
     from eavcast.operators.history import extract_history
     from eavcast.plans.extraction import extract_all_form_types
@@ -54,10 +56,11 @@ def merged_visit_extract(store: Store, history_type: int = 11) -> DataFrame:
     whole = extract_all_form_types(store).where(F.col("form_type_id") != F.lit(history_type))
     hist = extract_history(store, history_type).drop("overflow").withColumn(
         "form_type_id", F.lit(history_type).cast("long"))
-    cells = whole.unionByName(hist).where(F.col("form_id").isNotNull() & F.col("mois_visite").isNotNull())
+    cells = whole.unionByName(hist).where(F.col("form_id").isNotNull())
     codes = bounded_broadcast(store.form_types.select(F.col("id").alias("form_type_id"), "code"))
     return cells.join(codes, "form_type_id", "left").select(
-        "patient_id", "idsubj", "mois_visite", "form_type_id", "form_id", "date_formulaire", "col_pos",
+        "patient_id", "idsubj", "mois_visite", F.col("mois_visite").isNotNull().alias("visit_known"),
+        "form_type_id", "form_id", "date_formulaire", "col_pos",
         F.when(F.col("column").isNotNull(), F.concat_ws(".", F.coalesce("code", F.col("form_type_id").cast("string")),
                                                         "column")).alias("column"),
         "value",
@@ -68,14 +71,17 @@ def wide_visits(merged: DataFrame) -> DataFrame:
     """One row per (subject, visit month) with all its cells as a ``column -> value`` map.
 
     When two forms of one type share a visit, the lower form id's cell wins.
+    Forms without a visit month have a row each.
     """
-    cells = merged.where(F.col("column").isNotNull()).groupBy("patient_id", "mois_visite", "column").agg(
+    keyed = merged.withColumn("_visit", F.when(F.col("visit_known"), F.concat(F.lit("month "), "mois_visite"))
+                              .otherwise(F.concat(F.lit("form "), "form_id")))
+    cells = keyed.where(F.col("column").isNotNull()).groupBy("patient_id", "_visit", "column").agg(
         F.min(F.struct("form_id", "value")).alias("_c"))
-    visits = merged.groupBy("patient_id", "idsubj", "mois_visite").agg(
+    visits = keyed.groupBy("patient_id", "idsubj", "mois_visite", "visit_known", "_visit").agg(
         F.array_sort(F.collect_set("form_id")).alias("form_ids"))
-    packed = cells.groupBy("patient_id", "mois_visite").agg(
+    packed = cells.groupBy("patient_id", "_visit").agg(
         F.map_from_entries(F.collect_list(F.struct("column", F.col("_c.value")))).alias("cells"))
-    return visits.join(packed, ["patient_id", "mois_visite"], "left")
+    return visits.join(packed, ["patient_id", "_visit"], "left").drop("_visit")
 
 
 def _sql():

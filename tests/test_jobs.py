@@ -81,15 +81,20 @@ def test_distinct_values_within_five_percent(store):
 def test_merged_visits_hold_every_visit_cell(store):
     merged = cells.merged_visit_extract(store)
     whole = extract_all_form_types(store).where((F.col("form_type_id") != 11) & F.col("form_id").isNotNull()
-                                                & F.col("mois_visite").isNotNull() & F.col("col_pos").isNotNull())
+                                                & F.col("col_pos").isNotNull())
     got = merged.where((F.col("form_type_id") != 11) & F.col("col_pos").isNotNull()).select(
         "form_id", "col_pos", "value")
     assert same_rows(got, whole.select("form_id", "col_pos", "value"))
     wide = cells.wide_visits(merged)
-    keys = merged.select("patient_id", "mois_visite").distinct().count()
-    assert wide.count() == keys
+    keys = merged.where("visit_known").select("patient_id", "mois_visite").distinct().count()
+    assert wide.where("visit_known").count() == keys
     w = Window.partitionBy("patient_id", "mois_visite")
-    assert wide.select(F.count(F.lit(1)).over(w).alias("n")).where("n > 1").isEmpty()
+    assert wide.where("visit_known").select(F.count(F.lit(1)).over(w).alias("n")).where("n > 1").isEmpty()
+    unplaced = merged.where("mois_visite IS NULL")
+    assert not unplaced.isEmpty() and unplaced.where("visit_known").isEmpty()
+    alone = unplaced.groupBy("patient_id", "form_id").agg(F.count("column").alias("n"))
+    assert same_rows(wide.where("NOT visit_known").select("patient_id", F.col("form_ids")[0].alias("form_id"),
+                                                          F.coalesce(F.size("cells"), F.lit(0)).cast("long").alias("n")), alone)
 
 
 def test_segmented_sequence_across_many_blocks(spark):

@@ -178,9 +178,11 @@ def signatures(own: np.ndarray, bands: SizeBands, crowd: Callable[[np.ndarray],
     return np.concatenate(keys), np.concatenate(looks)
 
 
-def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """(``id``, ``n``, ``same``, ``alone``): each set's size and hash, and how many shingles in half of the universe no other document has."""
-    ranges = 4 * docs.rdd.getNumPartitions()
+def dealt_shingles(docs: DataFrame, size: int, ranges: int) -> DataFrame:
+    """The shingles in half of the universe, dealt out to ranges, with the documents that hold them.
+
+    Each batch tells one range, chosen by its ids, the sizes and hashes of all its sets.
+    """
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -203,8 +205,9 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
                 cuts = np.searchsorted(dealt, np.arange(ranges + 1))
                 low = (every >> np.uint64(16)).astype("<u4")
                 ids, rows = batch["id"].to_numpy(), []
+                told = xxhash.xxh3_64_intdigest(ids.tobytes()) % ranges
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                    if k == 0:  # the first range hears of every document
+                    if k == told:
                         rows.append((k, low[a:b].tobytes(), owner[a:b].tobytes(), ids, n, same))
                     elif a < b:
                         here, single = owner[a:b].copy(), owner[a:b] != SHARED
@@ -212,6 +215,12 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
                         rows.append((k, low[a:b].tobytes(), here.tobytes(), ids[present], None, None))
                 yield pd.DataFrame(rows, columns=["range", "hashes", "owners", "ids", "sizes", "sames"])
 
+    return docs.mapInPandas(deal, "range int, hashes binary, owners binary, ids array<long>, sizes array<long>, sames array<long>")
+
+
+def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
+    """(``id``, ``n``, ``same``, ``alone``): each set's size and hash, and how many shingles in half of the universe no other document has."""
+
     def count(own: pd.DataFrame) -> pd.DataFrame:
         starts = np.cumsum([0, *map(len, own["ids"])])
         every = []
@@ -224,12 +233,13 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
         new = _changes(every >> np.uint64(32))
         alone = every[new & np.append(new[1:], True)[:len(new)]] & np.uint64(0xFFFFFFFF)
         alone = np.bincount(alone.astype(np.int64), minlength=starts[-1] + 1)[1:]
-        out = pd.DataFrame({"id": np.concatenate(own["ids"].to_numpy()), "alone": alone})
-        if own["range"].iat[0] == 0:  # the first range tells the rest about every document
-            return out.assign(n=np.concatenate(own["sizes"].to_numpy()), same=np.concatenate(own["sames"].to_numpy()))
-        return out[alone > 0].assign(n=0, same=np.iinfo(np.int64).min)
+        told = np.repeat(own["sizes"].notna().to_numpy(), np.diff(starts))
+        n, same = np.zeros(len(told), np.int64), np.full(len(told), np.iinfo(np.int64).min)
+        if told.any():
+            n[told], same[told] = (np.concatenate(own[c].dropna().to_numpy()) for c in ("sizes", "sames"))
+        return pd.DataFrame({"id": np.concatenate(own["ids"].to_numpy()), "alone": alone, "n": n, "same": same})[told | (alone > 0)]
 
-    dealt = docs.mapInPandas(deal, "range int, hashes binary, owners binary, ids array<long>, sizes array<long>, sames array<long>")
+    dealt = dealt_shingles(docs, size, 4 * docs.rdd.getNumPartitions())
     return dealt.groupBy("range").applyInPandas(count, "id long, alone long, n long, same long").groupBy("id").agg(
         F.max("n").alias("n"), F.max("same").alias("same"), F.sum("alone").alias("alone"))
 

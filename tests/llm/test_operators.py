@@ -109,6 +109,12 @@ def test_shingle_groups_match_all_pairs(spark):
     assert [got[i] for i in range(len(texts))] == similar_groups(texts)
 
 
+def test_no_range_hears_of_all_documents(spark):
+    docs = frame(spark, [words(i, 5) for i in range(400)]).select(F.col("doc_id").alias("id"), "text").repartition(20)
+    heard = shingle_join.dealt_shingles(docs, 5, 80).groupBy("range").agg(F.sum(F.size("ids")).alias("n"), F.sum(F.greatest(F.size("sizes"), F.lit(0))).alias("told"))
+    assert heard.agg(F.max("n") < 200, F.sum("told")).first()[:] == (True, 400)
+
+
 def test_repeated_strings_match_brute_force(spark):
     shared = words(50, 120)
     texts = [*ODD, words(51, 40) + shared, shared[7:] + words(52, 40), "é" * 300, words(53, 90), words(53, 90), shared[:399]]

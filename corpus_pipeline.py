@@ -28,9 +28,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, store: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; rows without an id stay."""
-    kept = shingle_join.shingle_join(docs.where("doc_id IS NOT NULL")).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id IS NULL"))
+    """The document with the smallest id of each group of near duplicates; rows without an id stay.
+
+    Different texts under one id are documents of their own.
+    """
+    keyed = docs.where("doc_id IS NOT NULL").withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = shingle_join.shingle_join(keyed, id_col="_row").join(keyed.select("_row", "doc_id").distinct(), "_row")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return keyed.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_repeated_strings(spark: SparkSession, docs: DataFrame, store: str) -> DataFrame:

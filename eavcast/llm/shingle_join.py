@@ -219,7 +219,10 @@ def dealt_shingles(docs: DataFrame, size: int, ranges: int) -> DataFrame:
 
 
 def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """(``id``, ``n``, ``same``, ``alone``): each set's size and hash, and how many shingles in half of the universe no other document has."""
+    """(``id``, ``n``, ``same``, ``alone``, ``several``): each set's size and hash, and how many shingles in half of the universe no other document has.
+
+    ``several`` tells that the id has different sets; ``alone`` is then of all of them.
+    """
 
     def count(own: pd.DataFrame) -> pd.DataFrame:
         starts = np.cumsum([0, *map(len, own["ids"])])
@@ -241,7 +244,8 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
 
     dealt = dealt_shingles(docs, size, 4 * docs.rdd.getNumPartitions())
     return dealt.groupBy("range").applyInPandas(count, "id long, alone long, n long, same long").groupBy("id").agg(
-        F.max("n").alias("n"), F.max("same").alias("same"), F.sum("alone").alias("alone"))
+        F.max("n").alias("n"), F.max("same").alias("same"), F.sum("alone").alias("alone"),
+        F.coalesce(F.min(F.when(F.col("n") > 0, F.col("same"))) < F.max("same"), F.lit(False)).alias("several"))
 
 
 def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFrame:
@@ -398,7 +402,7 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     sizes = saved(rare_shingles(texts, shingle_words), "shingle-sizes")
-    likely = sizes.where((F.col("n") > 0) & (100 * F.col("alone") <= (100 - percent) * F.col("n")))
+    likely = sizes.where((F.col("n") > 0) & (F.col("several") | (100 * F.col("alone") <= (100 - percent) * F.col("n"))))
     # Documents with equal sets are one entry, known by its smallest id.
     entries = likely.groupBy("same", "n").agg(F.min("id").alias("low"))
     copies = likely.join(entries, ["same", "n"]).select(F.col("id").alias("a"), F.col("low").alias("b"))

@@ -115,6 +115,14 @@ def test_no_range_hears_of_all_documents(spark):
     assert heard.agg(F.max("n") < 200, F.sum("told")).first()[:] == (True, 400)
 
 
+def test_different_texts_under_one_id(spark):
+    base, other = words(80, 60), words(81, 300)
+    docs = spark.createDataFrame([(5, base), (6, base + " end"), (6, other), (6, other)], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.shingle_join(docs.distinct()).collect()} == {5: 5, 6: 5}
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, left)) == [(5, base), (6, other)]
+
+
 def test_repeated_strings_match_brute_force(spark):
     shared = words(50, 120)
     texts = [*ODD, words(51, 40) + shared, shared[7:] + words(52, 40), "é" * 300, words(53, 90), words(53, 90), shared[:399]]

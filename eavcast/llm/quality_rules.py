@@ -68,7 +68,7 @@ def text_statistics(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         "THEN sort_array(transform(_windows, (x, i) -> struct(x AS h, i AS p))) END"))
     windows = windows.withColumn("_places", F.expr(
         "sort_array(transform(filter(_sorted, (x, i) -> x.h <=> get(_sorted, i - 1).h OR x.h <=> get(_sorted, i + 1).h), x -> x.p))"))
-    lines = windows.withColumn("_lines", F.expr(r"filter(split(_text, '\n'), x -> trim(BOTH ' \t\n\u000b\f\r' FROM x) <> '')"))
+    lines = windows.withColumn("_lines", F.expr(r"filter(split(_text, '\n'), x -> trim(BOTH ' \t\n\u000b\u000c\r' FROM x) <> '')"))
     return lines.select(
         *[F.col(f"`{c}`") for c in docs.columns if c not in RESULTS], "_text", "_words",
         F.size("_words").cast("long").alias("n_words"),

@@ -70,7 +70,7 @@ def test_packing_is_gapless_and_complete(spark):
 
 
 def test_quality_counts_match_brute_force(spark):
-    texts = [*ODD, words(1, 30) + "\nline\n" + words(1, 30) + "\nline", "a # b $ <c> | d"]
+    texts = [*ODD, words(1, 30) + "\nline\n" + words(1, 30) + "\nline", "a # b $ <c> | d", "a\n\f\n\f\nb", "a\nf\nf\nb"]
     for r in quality_rules.quality_rules(frame(spark, texts)).collect():
         own = re.findall("[^\x20\x09-\x0D]+", texts[r.doc_id] or "")
         windows = Counter(tuple(own[i:i + 8]) for i in range(len(own) - 7))

@@ -3,7 +3,8 @@
 A document's character classes and its common words are compared with those of
 each reference language by Jensen-Shannon distance.  Text that no reference
 language resembles (symbols between words, capitals throughout, tables, word
-lists) is rejected.  Short texts have unstable histograms, so each comparison
+lists) is rejected.  A text whose stated language has no reference is judged by
+its character classes alone.  Short texts have unstable histograms, so each comparison
 needs a minimum length.  Everything is DataFrame functions: one pass over the
 texts, no shuffle, and work in proportion to a text's length.
 
@@ -80,7 +81,7 @@ def text_statistics(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
                "0L, (total, x) -> total + x), 0L)").alias("n_repeat_words"))
 
 
-def quality_rules(docs: DataFrame, *, text_col: str = "text", min_words: int = 20, max_repeated: int = 30,
+def quality_rules(docs: DataFrame, *, text_col: str = "text", lang_col: str = "lang", min_words: int = 20, max_repeated: int = 30,
                   min_chars: int = 400, max_class_distance: float = 0.2,
                   min_common: int = 100, max_word_distance: float = 0.25) -> DataFrame:
     """``docs`` with the rules' counts, distances and verdicts.
@@ -89,6 +90,8 @@ def quality_rules(docs: DataFrame, *, text_col: str = "text", min_words: int = 2
     ``max_repeated`` per cent of them in 8-word windows found twice.  ``kept``:
     the base rules hold, and the nearest language's distances are within their
     limits where the text has ``min_chars`` characters or ``min_common`` words.
+    Common words don't count against a text if ``lang_col``, where there is
+    such a column, holds the code of a language without a reference.
     """
     counted = text_statistics(docs, text_col=text_col)
     kept_columns = [F.col(f"`{c}`") for c in counted.columns if c not in ("_text", "_words")]
@@ -121,6 +124,9 @@ def quality_rules(docs: DataFrame, *, text_col: str = "text", min_words: int = 2
         F.least(*[word_distance(q) for q in COMMON_WORDS.values()]).alias("word_distance"))
     like_text = (F.col("_chars") < min_chars) | (F.col("class_distance") <= max_class_distance)
     like_words = (F.col("n_words") < min_common) | (F.col("word_distance") <= max_word_distance)
+    if lang_col in docs.columns:
+        code = F.lower(F.substring_index(lang_col, "-", 1))
+        like_words |= F.coalesce(code.rlike("^[a-z]{2,3}$") & ~code.isin("und", *COMMON_WORDS), F.lit(False))
     # Always true, but not a function of the row: a filter on the verdict then stays behind this projection.  Pushed
     # down to the scan, it would spell out every step above once for each use.
     barrier = F.monotonically_increasing_id() >= 0

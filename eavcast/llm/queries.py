@@ -52,8 +52,8 @@ def packed_documents(spark: SparkSession, store: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, store: str) -> DataFrame:
     """Length, symbol and repetition counts per document, and whether its text is kept."""
-    judged = quality_rules.quality_rules(_read(spark, store, "documents").select("doc_id", "text"))
-    return judged.drop("text")
+    judged = quality_rules.quality_rules(_read(spark, store, "documents").select("doc_id", "text", "lang"))
+    return judged.drop("text", "lang")
 
 
 def document_licenses(spark: SparkSession, store: str) -> DataFrame:

@@ -85,6 +85,12 @@ def test_quality_verdict_can_be_filtered(spark):
     assert quality_rules.quality_rules(frame(spark, ODD)).where("kept").count() == 0
 
 
+def test_quality_of_languages_without_reference(spark):
+    languages = ["it", "pt-BR", "en", "und", None]
+    docs = spark.createDataFrame([(i, words(70, 120), x) for i, x in enumerate(languages)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in quality_rules.quality_rules(docs).where("kept").collect()} == {0, 1}
+
+
 def similar_groups(texts):
     """Smallest index reachable by links, from all pairs."""
     sets = [shingle_join.shingle_set(t, 5, shingle_join.WordHashes()) for t in texts]

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavcast.llm import byte_bpe, license_scan, packing, quality_rules, repeated_bytes, shingle_join, token_counts, toxicity, url_filter, vector_links
+from eavcast.llm import (byte_bpe, language_id, license_scan, packing, quality_rules, repeated_bytes, shingle_join, token_counts,
+                         toxicity, url_filter, vector_links, whitening)
 
 # Documents with this toxicity score or more count as toxic.
 TOXIC_FROM = 0.3
@@ -105,3 +106,17 @@ def documents_without_repeats(spark: SparkSession, store: str) -> DataFrame:
     """Bytes removed per document because a string of 400 bytes over them occurs elsewhere, and a digest of the rest."""
     left = repeated_bytes.remove_repeats(_read(spark, store, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, store: str) -> DataFrame:
+    """The language of each document by its text; a quarter of the ids is held out from training."""
+    docs = _read(spark, store, "documents")
+    found = language_id.identify(docs, language_id.train(docs.where(~held_out())))
+    return (docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score"))
+
+
+def whitened_embeddings(spark: SparkSession, store: str) -> DataFrame:
+    """The first eight whitened components of every vector; ``deviation`` is null where it exceeds a long."""
+    whitened = whitening.whiten(_read(spark, store, "embeddings"), components=8, scale=1024, offset=100_000)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -153,6 +153,7 @@ def join_stretches(parts: pd.DataFrame) -> pd.DataFrame:
 def places_of_edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """One row per turn of the repaired conversations: the row it comes from, its place, and its role if that is new."""
     for batch in batches:
+        names, found = [], []
         for name, starts, sizes, edits in zip(batch["conversation"], batch["starts"], batch["sizes"], batch["edits"]):
             letters = np.frombuffer(edits.encode(), "S1")
             rows = np.concatenate([np.arange(a, a + n) for a, n in zip(starts, sizes)])
@@ -163,8 +164,11 @@ def places_of_edits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             # Only a system turn makes the number of turns odd, and users speak first behind it.
             role = np.where((place - len(place) % 2) % 2 == 0, "user", "assistant").astype(object)
             role[letters[left] == b"K"] = None
-            yield pd.DataFrame({"conversation": name, "at": rows[np.minimum(read[left], len(rows) - 1)], "place": place,
-                                "edit": letters[left].astype(str), "new_role": role})
+            names.append(np.full(len(place), name, object))
+            found.append((rows[np.minimum(read[left], len(rows) - 1)], place, letters[left].astype(str).astype(object), role))
+        if found:
+            at, place, edit, role = map(np.concatenate, zip(*found))
+            yield pd.DataFrame({"conversation": np.concatenate(names), "at": at, "place": place, "edit": edit, "new_role": role})
 
 
 def repair(turns: DataFrame, *, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role",

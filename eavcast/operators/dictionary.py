@@ -20,6 +20,7 @@ from eavcast.operators.catalog import (
     form_inputs,
     history_layout,
 )
+from eavcast.operators.extract import _selected_codebook_sql
 from eavcast.operators.sizing import bounded_broadcast
 from eavcast.sources.store import Store
 
@@ -73,9 +74,14 @@ def statements_for(columns: DataFrame, nominal_col: str = "nominal") -> DataFram
     )
 
 
+def codebook_recode_statements(codebook: DataFrame) -> DataFrame:
+    """Recode and date-typing statements for the value columns of a codebook."""
+    return statements_for(recodable_variables(codebook))
+
+
 def recode_statements(store: Store, form_type: int = 1) -> DataFrame:
     """Recode and date-typing statements for a form type, from its codebook alone."""
-    return statements_for(recodable_variables(build_codebook(store, form_type)))
+    return codebook_recode_statements(build_codebook(store, form_type))
 
 
 def history_recode_statements(store: Store, form_type: int = 11) -> DataFrame:
@@ -83,17 +89,41 @@ def history_recode_statements(store: Store, form_type: int = 11) -> DataFrame:
     return statements_for(history_layout(store, form_type))
 
 
-def label_statements(store: Store, form_type: int = 1, only_shortened: bool = False) -> DataFrame:
-    """``VARIABLE LABELS <column> '<qualname>'.`` for each value column, in order."""
-    cb = build_codebook(store, form_type)
-    cb = shortened_variables(cb) if only_shortened else cb.where(F.col("role") == F.lit(VALUE_ROLE))
-    stmt = F.concat(F.lit("VARIABLE LABELS "), F.col("column"), F.lit(" '"), F.col("qualname"), F.lit("'."))
-    return cb.select(
+def _labelled(columns: DataFrame, label_col: str) -> DataFrame:
+    stmt = F.concat(F.lit("VARIABLE LABELS "), F.col("column"), F.lit(" '"), F.col(label_col), F.lit("'."))
+    return columns.select(
         F.row_number().over(Window.orderBy("col_pos")).cast("int").alias("line_no"),
         "column", stmt.alias("statement"),
     )
 
 
+def codebook_label_statements(codebook: DataFrame, only_shortened: bool = False) -> DataFrame:
+    """``VARIABLE LABELS <column> '<qualname>'.`` for each value column of a codebook, in order."""
+    cb = shortened_variables(codebook) if only_shortened else codebook.where(F.col("role") == F.lit(VALUE_ROLE))
+    return _labelled(cb, "qualname")
+
+
+def label_statements(store: Store, form_type: int = 1, only_shortened: bool = False) -> DataFrame:
+    """Label statements of a form type's whole codebook."""
+    return codebook_label_statements(build_codebook(store, form_type), only_shortened)
+
+
+def history_label_statements(store: Store, form_type: int = 11) -> DataFrame:
+    """Label statements of the history's slot columns, whose full name is the column name itself."""
+    return _labelled(history_layout(store, form_type), "column")
+
+
+def selected_statements(codebook: DataFrame) -> DataFrame:
+    """The recode and the label statements of an extract's own codebook, told apart by ``file``.
+
+    Statements of a column that the extract doesn't hold would stop the
+    statistics package, so they come from the columns kept, not from the form.
+    """
+    files = {"recode": codebook_recode_statements(codebook), "labels": codebook_label_statements(codebook)}
+    recode, labels = (df.select(F.lit(name).alias("file"), *STATEMENT_COLUMNS) for name, df in files.items())
+    return recode.unionByName(labels)
+
+
 def update_variable_names(store: Store, form_type: int = 1) -> DataFrame:
     """The inputs table with ``spss_var_name`` set to the computed column of type T's inputs."""
     computed = build_codebook(store, form_type).where(F.col("role") == F.lit(VALUE_ROLE)).select(
@@ -224,10 +254,22 @@ RECODE_STATEMENTS_SQL = _statements_sql(
     f"SELECT * FROM ({_sql_of_codebook(1)}) WHERE role = 'value' AND (nominal OR date_var)", "nominal")
 HISTORY_RECODE_STATEMENTS_SQL = _statements_sql(_sql_of_layout(11), "nominal")
 
-LABEL_STATEMENTS_SQL = f"""
+
+def _labels_sql(columns_sql: str, label: str) -> str:
+    return f"""
 SELECT CAST(row_number() OVER (ORDER BY col_pos) AS INTEGER) AS line_no, "column",
-       'VARIABLE LABELS ' || "column" || ' ''' || qualname || '''.' AS statement
-FROM ({_sql_of_codebook(1)}) WHERE role = 'value'
+       'VARIABLE LABELS ' || "column" || ' ''' || {label} || '''.' AS statement
+FROM ({columns_sql})
+"""
+
+
+LABEL_STATEMENTS_SQL = _labels_sql(f"SELECT * FROM ({_sql_of_codebook(1)}) WHERE role = 'value'", "qualname")
+HISTORY_LABEL_STATEMENTS_SQL = _labels_sql(_sql_of_layout(11), '"column"')
+SELECTED_STATEMENTS_SQL = f"""
+SELECT 'recode' AS file, * FROM ({_statements_sql(
+    f"SELECT * FROM ({_selected_codebook_sql(3)}) WHERE role = 'value' AND (nominal OR date_var)", "nominal")})
+UNION ALL
+SELECT 'labels', * FROM ({_labels_sql(f"SELECT * FROM ({_selected_codebook_sql(3)}) WHERE role = 'value'", "qualname")})
 """
 
 UPDATE_VARIABLE_NAMES_SQL = f"""

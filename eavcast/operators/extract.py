@@ -4,8 +4,8 @@ The extract is built sparse: only answers that exist are aggregated, then
 left-joined onto the extract rows (one per subject and form of the type, or
 one blank row for a subject without such a form).  Nothing ever crosses
 subjects with inputs.  The result is returned long, one row per non-NULL
-cell, keyed by ``(patient_id, form_id, col_pos)``; ``wide_cells`` and the
-export writer turn it into one row or line per extract row.
+cell, keyed by ``(patient_id, form_id, col_pos)``; the export writer turns it into one line
+per extract row, the saved dataset into one row.
 """
 
 from __future__ import annotations
@@ -109,20 +109,6 @@ def cohort_subjects(store: Store, cohort_numbers: DataFrame) -> DataFrame:
     return subjects(store).join(wanted, "idsubj", "left_semi").select("patient_id", "idsubj")
 
 
-def wide_cells(long: DataFrame) -> DataFrame:
-    """One row per extract row with its cells as a map ``col_pos -> value``.
-
-    The map aggregate replaces ``pivot()``: one hash aggregate whatever the
-    number of columns.  A group holds one extract row, so it is bounded by
-    the codebook size.
-    """
-    return long.groupBy(*ROW_COLUMNS).agg(
-        F.map_from_entries(
-            F.collect_list(F.when(F.col("col_pos").isNotNull(), F.struct("col_pos", "value")))
-        ).alias("cells"),
-    )
-
-
 def _extract_rows_sql(form_type: int) -> str:
     return f"""
   SELECT s.id AS patient_id, s.idsubj, f.id AS form_id, f.form_date AS date_formulaire,
@@ -176,7 +162,8 @@ WHERE EXISTS (SELECT 1 FROM std_vars v WHERE starts_with(lower(cb0.name), lower(
 """
 
 
-_COHORT_NUMBERS_SQL = r"""
+# The subject numbers that a cohort list selects.
+COHORT_NUMBERS_SQL = r"""
 SELECT DISTINCT idsubj FROM (
   SELECT regexp_replace(line, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS idsubj FROM cohort_lines
 ) WHERE regexp_full_match(idsubj, '[0-9]{6}') AND idsubj <> '000000'
@@ -184,4 +171,4 @@ SELECT DISTINCT idsubj FROM (
 
 # Reference SQL (DuckDB dialect) for the selected-variable (type 3) and cohort-limited extracts.
 SELECTED_EXTRACT_SQL = _whole_form_extract_sql(3, codebook_sql=_selected_codebook_sql(3))
-COHORT_EXTRACT_SQL = f"SELECT * FROM ({WHOLE_FORM_EXTRACT_SQL}) WHERE idsubj IN ({_COHORT_NUMBERS_SQL})"
+COHORT_EXTRACT_SQL = f"SELECT * FROM ({WHOLE_FORM_EXTRACT_SQL}) WHERE idsubj IN ({COHORT_NUMBERS_SQL})"

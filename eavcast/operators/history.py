@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eavcast.operators.catalog import history_layout
-from eavcast.operators.extract import LONG_COLUMNS, extract_rows
+from eavcast.operators.extract import COHORT_NUMBERS_SQL, LONG_COLUMNS, extract_rows
 from eavcast.operators.ordering import ordered_blocks, segmented_sequence
 from eavcast.operators.sizing import bounded_broadcast, bounded_collect
 from eavcast.sources.store import Store
@@ -83,11 +83,15 @@ def history_cells(store: Store, layout: DataFrame) -> tuple[DataFrame, DataFrame
     return cells, overflow
 
 
-def extract_history(store: Store, form_type: int = 11, layout: DataFrame | None = None) -> DataFrame:
-    """History extract of one form type, long shape, with the per-row ``overflow`` count."""
+def extract_history(store: Store, form_type: int = 11, layout: DataFrame | None = None,
+                    subject_rows: DataFrame | None = None) -> DataFrame:
+    """History extract of one form type, long shape, with the per-row ``overflow`` count.
+
+    ``subject_rows`` limits it to those subjects.
+    """
     lay = history_layout(store, form_type) if layout is None else layout
     cells, overflow = history_cells(store, lay)
-    rows = extract_rows(store, form_type)
+    rows = extract_rows(store, form_type, subject_rows)
     return (
         rows.join(cells, "form_id", "left")
         .join(overflow, "form_id", "left")
@@ -212,6 +216,9 @@ FROM rws r LEFT JOIN cells c ON c.form_id = r.form_id LEFT JOIN ov ON ov.form_id
 HISTORY_LAYOUT_SQL = _history_layout_sql(11)
 HISTORY_EXTRACT_SQL = _history_extract_sql(11)
 
+# Reference SQL for the history extract of the subjects on a cohort list.
+HISTORY_COHORT_SQL = f"SELECT * FROM ({HISTORY_EXTRACT_SQL}) WHERE idsubj IN ({COHORT_NUMBERS_SQL})"
+
 # Reference SQL for the overflow report and the per-form summary of type 11.
 HISTORY_OVERFLOW_SQL = f"""
 WITH {_history_values_sql(11)}

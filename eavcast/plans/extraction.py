@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eavcast.operators.catalog import all_codebooks, build_codebook, history_layout
-from eavcast.operators.dictionary import history_recode_statements, label_statements, recode_statements
+from eavcast.operators.dictionary import codebook_label_statements, codebook_recode_statements, history_recode_statements
 from eavcast.operators.extract import (
     LONG_COLUMNS,
     ROW_COLUMNS,
@@ -71,6 +71,26 @@ def write_form_extract(store: Store, form_type: int, out_dir: str, long: DataFra
     return write_extract(lg, cb, out_dir, form_code(store, form_type), run_time)
 
 
+def save_extract(store: Store, long: DataFrame, columns: DataFrame, out_dir: str, form_type: int,
+                 run_time: dt.datetime | None = None) -> tuple[str, DataFrame]:
+    """Write an extract's cells as a table and then its file; return the file's path and the saved cells.
+
+    ``columns`` is the codebook or layout of the extract.  The file is made
+    from the saved cells, so both always agree and the answers are read once.
+    """
+    cells = f"{out_dir}/cells"
+    long.write.mode("errorifexists").parquet(cells)
+    saved = store.spark.read.schema(long.schema).parquet(cells)
+    path, _ = write_extract(saved.select(*LONG_COLUMNS), columns, out_dir, form_code(store, form_type), run_time)
+    return path, saved
+
+
+def extract_history_cohort(store: Store, cohort_lines: DataFrame | None = None, form_type: int = 11) -> DataFrame:
+    """History extract limited to the valid subject numbers of a cohort list."""
+    numbers = read_cohort(store.cohort_lines if cohort_lines is None else cohort_lines)
+    return extract_history(store, form_type, subject_rows=cohort_subjects(store, numbers))
+
+
 def run_extraction(store: Store, out_dir: str, selected: bool = False, history: bool = False,
                    cohort_lines: DataFrame | None = None, run_time: dt.datetime | None = None) -> tuple[DataFrame, dict]:
     """Run one extraction for all (or the cohort's) subjects and write its files.
@@ -78,8 +98,8 @@ def run_extraction(store: Store, out_dir: str, selected: bool = False, history:
     ``selected`` wins over ``history``: selected variables of type 3, else the
     repeating history of type 11, else the whole type-1 form.  Writes the
     extract file, the recode statements and (except for history) the label
-    statements; returns the extract rows tagged with the form type, and the
-    per-stage timings in seconds.
+    statements, both for the columns extracted; returns the extract rows tagged
+    with the form type, and the per-stage timings in seconds.
     """
     timings: dict[str, float] = {}
     t0 = time.perf_counter()
@@ -99,13 +119,13 @@ def run_extraction(store: Store, out_dir: str, selected: bool = False, history:
         long = long.join(wanted, "idsubj", "left_semi")
     code = form_code(store, form_type)
     with _timed("extract_file", timings):
-        path, _ = write_extract(long.select(*LONG_COLUMNS), cb, out_dir, code, when)
+        path, long = save_extract(store, long, cb, out_dir, form_type, when)
     with _timed("recode_statements", timings):
-        stmts = history_recode_statements(store, form_type) if history and not selected else recode_statements(store, form_type)
+        stmts = history_recode_statements(store, form_type) if form_type == HISTORY_TYPE else codebook_recode_statements(cb)
         write_statements(stmts, f"{out_dir}/recode_{code}.sps")
-    if not (history and not selected):
+    if form_type != HISTORY_TYPE:
         with _timed("label_statements", timings):
-            write_statements(label_statements(store, form_type), f"{out_dir}/labels_{code}.sps")
+            write_statements(codebook_label_statements(cb), f"{out_dir}/labels_{code}.sps")
     timings["total"] = time.perf_counter() - t0
     log.info("extraction of type %s written to %s in %.2f s", form_type, path, timings["total"])
     out = long.select(F.lit(form_type).cast("long").alias("form_type_id"), *LONG_COLUMNS, "overflow")

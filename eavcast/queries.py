@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavcast.operators import catalog, cells, dictionary, extract, history, quality, recode, stats
+from eavcast.operators import catalog, cells, dictionary, extract, history, quality, questions, recode, stats
 from eavcast.plans import dataset, extraction, maintenance, resumable
 from eavcast.session import work_dir
 from eavcast.sources import cohort, export
@@ -70,7 +70,9 @@ def catalog_validation(spark: SparkSession, root: str) -> DataFrame:
 # --- extraction ----------------------------------------------------------------
 
 def extract_form(spark: SparkSession, root: str) -> DataFrame:
-    return extract.extract_form(_store(spark, root), 1)
+    st = _store(spark, root)
+    return extraction.save_extract(st, extract.extract_form(st, 1), catalog.build_codebook(st, 1),
+                                   work_dir(spark, "extract_form"), 1)[1]
 
 
 def raw_value_pivot(spark: SparkSession, root: str) -> DataFrame:
@@ -78,23 +80,28 @@ def raw_value_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_selected(spark: SparkSession, root: str) -> DataFrame:
-    return extract.extract_selected(_store(spark, root), 3)
+    st = _store(spark, root)
+    cb = extract.selected_codebook(st, 3)
+    return extraction.save_extract(st, extract.extract_form(st, 3, codebook=cb), cb, work_dir(spark, "extract_selected"), 3)[1]
 
 
 def extract_form_cohort(spark: SparkSession, root: str) -> DataFrame:
     st = _store(spark, root)
-    long = extraction.extract_form_cohort(st, st.cohort_lines, 1)
-    export.write_extract(long, catalog.build_codebook(st, 1), work_dir(spark, "extract_form_cohort"),
-                         extraction.form_code(st, 1))
-    return long
+    return extraction.save_extract(st, extraction.extract_form_cohort(st, st.cohort_lines, 1), catalog.build_codebook(st, 1),
+                                   work_dir(spark, "extract_form_cohort"), 1)[1]
 
 
 def extract_history(spark: SparkSession, root: str) -> DataFrame:
     st = _store(spark, root)
-    long = history.extract_history(st, 11)
-    export.write_extract(long.drop("overflow"), catalog.history_layout(st, 11), work_dir(spark, "extract_history"),
-                         extraction.form_code(st, 11))
-    return long
+    return extraction.save_extract(st, history.extract_history(st, 11), catalog.history_layout(st, 11),
+                                   work_dir(spark, "extract_history"), 11)[1]
+
+
+def history_extract_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """The history extract and its file for the subjects on the store's cohort list."""
+    st = _store(spark, root)
+    return extraction.save_extract(st, extraction.extract_history_cohort(st, st.cohort_lines, 11), catalog.history_layout(st, 11),
+                                   work_dir(spark, "history_extract_cohort"), 11)[1]
 
 
 def subject_input_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -139,6 +146,16 @@ def incremental_extract_upsert(spark: SparkSession, root: str) -> DataFrame:
     return long
 
 
+def question_answers(spark: SparkSession, root: str) -> DataFrame:
+    """One row per form and choice question, with all its answered options."""
+    return questions.question_answers(_store(spark, root))
+
+
+def visit_answer_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Choice questions that a subject answered differently than at the visit before."""
+    return questions.visit_answer_changes(_store(spark, root))
+
+
 # --- text, recoding, dictionary ------------------------------------------------
 
 def clean_text_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -195,6 +212,22 @@ def label_statements(spark: SparkSession, root: str) -> DataFrame:
     return stmts
 
 
+def selected_syntax_files(spark: SparkSession, root: str) -> DataFrame:
+    """Recode and label statements for the columns that the selected-variable extract holds, each written to a file."""
+    stmts = dictionary.selected_statements(extract.selected_codebook(_store(spark, root), 3))
+    out = work_dir(spark, "selected_syntax_files")
+    for name in ("recode", "labels"):
+        export.write_statements(stmts.where(F.col("file") == name), f"{out}/{name}.sps")
+    return stmts
+
+
+def codebook_history_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label statements for the slot columns of the history extract, written to a file."""
+    stmts = dictionary.history_label_statements(_store(spark, root), 11)
+    export.write_statements(stmts, work_dir(spark, "codebook_history_labels") + "/labels_hist.sps")
+    return stmts
+
+
 def update_variable_names(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.store_variable_names(_store(spark, root), work_dir(spark, "update_variable_names"), 1)
 

@@ -19,7 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eavcast.functions.text import SEPARATOR, TERMINATOR, export_cell
+from eavcast.functions.text import SEPARATOR, TERMINATOR, export_cell, to_latin1
 from eavcast.operators.extract import ROW_COLUMNS
 from eavcast.operators.ordering import BLOCK, global_row_number, ordered_blocks
 from eavcast.operators.sizing import bounded_broadcast, bounded_collect
@@ -39,7 +39,7 @@ def extract_file_name(code: str, run_time: dt.datetime) -> str:
 
 def header_line(codebook: DataFrame, group: str | None = None) -> DataFrame:
     """The header as one row, or one row per ``group`` value (catalog-sized aggregation over the codebook)."""
-    cols = F.transform(F.array_sort(F.collect_list(F.struct("col_pos", "column"))), lambda s: s["column"])
+    cols = F.transform(F.array_sort(F.collect_list(F.struct("col_pos", to_latin1("column").alias("column")))), lambda s: s["column"])
     return codebook.groupBy(*([group] if group else [])).agg(
         F.array_join(
             F.concat(F.array(*[F.lit(c) for c in LEADING_FIELDS]), F.coalesce(cols, F.array()),
@@ -99,7 +99,7 @@ def data_lines(long: DataFrame, n_columns, n_blocks: int | None = None, group: s
     piece = F.when(F.col("col_pos").isNotNull(), F.concat(F.repeat(F.lit(SEPARATOR), gap), F.col("value")))
     j = j.withColumn("_piece", piece)
     prefix = F.concat(
-        F.coalesce("idsubj", F.lit("")), F.lit(SEPARATOR),
+        F.coalesce(to_latin1("idsubj"), F.lit("")), F.lit(SEPARATOR),
         F.coalesce(F.col("date_formulaire").cast("string"), F.lit("")), F.lit(SEPARATOR),
         F.coalesce(F.col("mois_visite").cast("string"), F.lit("")), F.lit(SEPARATOR),
     )
@@ -129,16 +129,12 @@ def write_lines(lines: DataFrame, path: str, group: str | None = None) -> None:
     ``<group>=<value>`` under ``path``, all in one job; ``lines`` must then be
     sorted within partitions by the group first, so the writer keeps the order.
     """
-    # One column per line and a tab separator (never present in a cleaned
-    # line), so the writer has nothing to quote.
-    writer = lines.select(*([group] if group else []), "line").write.mode("errorifexists")
+    # The text writer puts out a string's bytes as they are, so the line is encoded first and nothing is quoted or added.
+    encoded = F.encode("line", ENCODING).cast("string").alias("value")
+    writer = lines.select(*([group] if group else []), encoded).write.mode("errorifexists")
     if group:
         writer = writer.partitionBy(group)
-    (writer
-     .option("sep", "\t").option("quote", "").option("escape", "").option("emptyValue", "")
-     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .option("encoding", ENCODING).option("lineSep", LINE_SEP)
-     .csv(path))
+    writer.option("lineSep", LINE_SEP).text(path)
 
 
 def write_extract(long: DataFrame, codebook: DataFrame, out_dir: str, code: str,
@@ -157,22 +153,19 @@ def write_extract(long: DataFrame, codebook: DataFrame, out_dir: str, code: str,
 
 
 def read_lines(spark: SparkSession, path: str, encoding: str = ENCODING) -> DataFrame:
-    """Read a text file (or a folder of ordered part files) as ``(line_no, line)``.
+    """Read a text file (or a folder of ordered part files) as ``(line_no, line)``, every line as it stands.
 
-    Line numbers follow part-file name order, then position in the file.  A
+    Lines end at a line feed only: blank lines, tabs and carriage returns are
+    kept.  Bytes that aren't valid UTF-8 are replaced.  Line numbers follow part-file name order, then position in the file.  A
     line's position comes from its split (file, start offset) and its order
     within the split, combined with per-split counts; nothing is read by a
     single task.
     """
     checkpoint_root(spark)
-    # Written cells never hold a tab (it is escaped as the two characters \t),
-    # so with a tab separator each line is read whole as one field.
-    raw = (spark.read.option("sep", "\t").option("quote", "").option("escape", "")
-           .option("encoding", encoding).option("lineSep", LINE_SEP)
-           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-           .schema("line string").csv(path))
-    tagged = raw.select(
-        "line", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
+    line = (F.make_valid_utf8("value") if encoding.upper() == "UTF-8"
+            else F.decode(F.col("value").cast("binary"), encoding))
+    tagged = spark.read.option("lineSep", LINE_SEP).text(path).select(
+        line.alias("line"), F.col("_metadata.file_name").alias("_file"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_mid"),
     ).checkpoint(eager=True)
     splits = tagged.groupBy("_file", "_start").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))

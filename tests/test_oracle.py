@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import eavcast.queries as q
-from eavcast.operators import catalog, cells, dictionary, extract, history, quality, recode, responses, stats
+from eavcast.operators import catalog, cells, dictionary, extract, history, quality, questions, recode, responses, stats
 from eavcast.plans import dataset, extraction, maintenance
 from eavcast.sources import cohort, export
 from eavcast.streaming import jobs
@@ -27,6 +27,11 @@ PAIRS = {
     "history_summary": (q.history_summary, history.HISTORY_SUMMARY_SQL),
     "extract_all_form_types": (q.extract_all_form_types, extraction.ALL_FORM_TYPES_SQL),
     "run_extraction": (q.run_extraction, extraction.RUN_EXTRACTION_SQL),
+    "history_extract_cohort": (q.history_extract_cohort, history.HISTORY_COHORT_SQL),
+    "selected_syntax_files": (q.selected_syntax_files, dictionary.SELECTED_STATEMENTS_SQL),
+    "codebook_history_labels": (q.codebook_history_labels, dictionary.HISTORY_LABEL_STATEMENTS_SQL),
+    "question_answers": (q.question_answers, questions.QUESTION_ANSWERS_SQL),
+    "visit_answer_changes": (q.visit_answer_changes, questions.VISIT_ANSWER_CHANGES_SQL),
     "subject_input_grid": (q.subject_input_grid, stats.SUBJECT_INPUT_GRID_SQL),
     "write_extract": (q.write_extract, export.EXTRACT_FILE_LINES_SQL),
     "read_extract_back": (q.read_extract_back, export.EXTRACT_READ_BACK_SQL),

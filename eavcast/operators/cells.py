@@ -68,19 +68,20 @@ def merged_visit_extract(store: Store, history_type: int = 11) -> DataFrame:
 
 
 def wide_visits(merged: DataFrame) -> DataFrame:
-    """One row per (subject, visit month) with all its cells as a ``column -> value`` map.
+    """One row per (subject, visit month) with all its cells as a map from column to values.
 
-    When two forms of one type share a visit, the lower form id's cell wins.
+    A column's values are structs of ``form_id`` and ``value``, one for each form
+    of the visit that has it: several if forms of one type share the visit.
     Forms without a visit month have a row each.
     """
     keyed = merged.withColumn("_visit", F.when(F.col("visit_known"), F.concat(F.lit("month "), "mois_visite"))
                               .otherwise(F.concat(F.lit("form "), "form_id")))
     cells = keyed.where(F.col("column").isNotNull()).groupBy("patient_id", "_visit", "column").agg(
-        F.min(F.struct("form_id", "value")).alias("_c"))
+        F.sort_array(F.collect_list(F.struct("form_id", "value"))).alias("_values"))
     visits = keyed.groupBy("patient_id", "idsubj", "mois_visite", "visit_known", "_visit").agg(
         F.array_sort(F.collect_set("form_id")).alias("form_ids"))
     packed = cells.groupBy("patient_id", "_visit").agg(
-        F.map_from_entries(F.collect_list(F.struct("column", F.col("_c.value")))).alias("cells"))
+        F.map_from_entries(F.collect_list(F.struct("column", "_values"))).alias("cells"))
     return visits.join(packed, ["patient_id", "_visit"], "left").drop("_visit")
 
 

@@ -14,6 +14,7 @@ from eavcast.operators.ordering import (
 )
 from eavcast.operators.responses import RESPONSE_COLUMNS, distinct_responses
 from eavcast.operators.sizing import bounded_broadcast
+from eavcast.operators.spread import spread_join
 from eavcast.sources.store import Store
 
 
@@ -73,9 +74,10 @@ def store_integrity_report(store: Store) -> DataFrame:
     forms, patients, r = store.forms, store.patients, store.form_responses
     d = distinct_responses(r.select("id", "form_id", "form_part_elem_input_id"))
     inputs = bounded_broadcast(input_form_types(store))
-    joined = d.join(
-        forms.select(F.col("id").alias("form_id"), F.col("form_type_id").alias("_ft")), "form_id", "left"
-    ).join(inputs, d["form_part_elem_input_id"] == inputs["input_id"], "left")
+    # One form may hold any share of all answers.
+    joined = spread_join(
+        d, forms.select(F.col("id").alias("form_id"), F.col("form_type_id").alias("_ft")), "form_id", "left"
+    ).join(inputs, F.col("form_part_elem_input_id") == F.col("input_id"), "left")
 
     def count_where(df, cond):
         return df.agg(F.sum(F.when(cond, 1).otherwise(0)).alias("n"))
@@ -121,11 +123,11 @@ def classify_responses(store: Store) -> DataFrame:
     first = d.where(F.col("form_part_elem_input_id").isNotNull()).groupBy("form_id", "form_part_elem_input_id").agg(
         F.min("id").alias("_first_id")
     )
+    # One form, and one input of it, may hold any share of all answers.
     j = (
-        d.join(forms, "form_id", "left")
-        .join(inputs, d["form_part_elem_input_id"] == inputs["input_id"], "left")
-        .join(hist, F.lower(d["var_name"]) == hist["_hname"], "left")
-        .join(first, ["form_id", "form_part_elem_input_id"], "left")
+        spread_join(spread_join(d, forms, "form_id", "left"), first, ["form_id", "form_part_elem_input_id"], "left")
+        .join(inputs, F.col("form_part_elem_input_id") == F.col("input_id"), "left")
+        .join(hist, F.lower("var_name") == F.col("_hname"), "left")
     )
     has_input = F.col("form_part_elem_input_id").isNotNull()
     reason = (

@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from eavcast.functions.text import export_cell, strict_iso_date
 from eavcast.operators.catalog import VALUE_ROLE, build_codebook, classify_inputs, form_inputs
 from eavcast.operators.extract import ROW_COLUMNS, answer_cells, extract_rows
+from eavcast.operators.ordering import ordered_blocks, segmented_sequence
 from eavcast.operators.responses import distinct_responses
 from eavcast.operators.sizing import bounded_broadcast
+from eavcast.operators.spread import spread_join
 from eavcast.sources.store import Store
 
 TYPED_COLUMNS = ROW_COLUMNS + ("col_pos", "column", "code", "date_value", "text")
@@ -87,6 +89,40 @@ def analysis_dataset(store: Store, form_type: int = 1, codes: DataFrame | None =
     return rows.join(typed_cells(cells, cb, table), "form_id", "left").select(*TYPED_COLUMNS)
 
 
+def numbered_values(values: DataFrame, column: str = "col_pos", value: str = "value") -> DataFrame:
+    """``code`` for every distinct ``value`` of each ``column``: 1, 2, ... in binary order, without gaps.
+
+    There may be any number of distinct values: they are ordered over many
+    tasks, and a column's numbering runs on from one task to the next.
+    """
+    distinct = values.select(column, value).distinct()
+    return segmented_sequence(ordered_blocks(distinct, [column, value]), [column], [value], value, "code").select(
+        column, value, "code")
+
+
+def history_cells_typed(long: DataFrame, layout: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cells of a history extract as codes with labels or as dates, and the code table.
+
+    Cells are cleaned as the extract file writes them.  An extract row without
+    any code or date keeps one row with a null ``col_pos``.
+    """
+    kinds = bounded_broadcast(layout.select("col_pos", "nominal"))
+    cells = long.where("col_pos IS NOT NULL").select(
+        *ROW_COLUMNS, "col_pos", "column", export_cell("value").alias("label")).where("label <> ''").join(kinds, "col_pos")
+    codes = numbered_values(cells.where("nominal"), value="label")
+    # One value, such as the name of a common treatment, may fill most cells.
+    coded = spread_join(cells.where("nominal"), codes, ["col_pos", "label"]).withColumn("date_value", F.lit(None).cast("date"))
+    dated = cells.where("NOT nominal").withColumns(
+        {"date_value": strict_iso_date("label"), "label": F.lit(None).cast("string"), "code": F.lit(None).cast("int")}
+    ).where("date_value IS NOT NULL")
+    typed = coded.unionByName(dated).select("patient_id", "form_id", "col_pos", "column", "code", "label", "date_value")
+    rows = long.select(*ROW_COLUMNS).distinct()
+    # Only rows with a form have cells.
+    joined = rows.join(typed.drop("patient_id"), "form_id", "left")
+    names = bounded_broadcast(layout.select("col_pos", "column"))
+    return joined.select(*ROW_COLUMNS, "col_pos", "column", "code", "label", "date_value"), codes.join(names, "col_pos")
+
+
 def date_answers(store: Store) -> DataFrame:
     """Answers to date variables: date (non-nominal) catalog inputs, and history names with 'date'."""
     inputs = classify_inputs(form_inputs(store)).where(F.col("date_var") & ~F.col("nominal")).select(
@@ -183,3 +219,31 @@ rws AS (SELECT DISTINCT patient_id, idsubj, form_id, date_formulaire, mois_visit
 SELECT r.*, nn.col_pos, nn."column", nn.code, nn.date_value, nn.text
 FROM rws r LEFT JOIN nn ON nn.form_id = r.form_id
 """
+
+
+def _history_dataset_sql(form_type: int) -> str:
+    from eavcast.functions.text import duck_export_cell
+    from eavcast.operators.history import _history_extract_sql, _history_layout_sql
+
+    return f"""
+WITH hx AS ({_history_extract_sql(form_type)}),
+hl AS ({_history_layout_sql(form_type)}),
+c AS (
+  SELECT hx.form_id, hx.col_pos, hx."column", hl.nominal, {duck_export_cell('hx.value')} AS cell
+  FROM hx JOIN hl ON hl.col_pos = hx.col_pos
+), t AS (
+  SELECT form_id, col_pos, "column", CASE WHEN nominal THEN
+           CAST(dense_rank() OVER (PARTITION BY col_pos ORDER BY cell) AS INTEGER) END AS code,
+         CASE WHEN nominal THEN cell END AS label,
+         CASE WHEN NOT nominal AND regexp_full_match(cell, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN try_strptime(cell, '%Y-%m-%d')::DATE END AS date_value
+  FROM c WHERE cell <> ''
+)
+SELECT r.*, t.col_pos, t."column", t.code, t.label, t.date_value
+FROM (SELECT DISTINCT patient_id, idsubj, form_id, date_formulaire, mois_visite FROM hx) r
+LEFT JOIN (SELECT * FROM t WHERE code IS NOT NULL OR date_value IS NOT NULL) t ON t.form_id = r.form_id
+"""
+
+
+# Reference SQL for the type-11 history dataset.
+HISTORY_DATASET_SQL = _history_dataset_sql(11)

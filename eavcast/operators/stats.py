@@ -15,6 +15,7 @@ from eavcast.operators.catalog import build_codebook
 from eavcast.operators.extract import HEADER_SUBJECT, answer_cells, extract_rows
 from eavcast.operators.responses import distinct_responses, first_answers
 from eavcast.operators.sizing import bounded_broadcast, bounded_collect
+from eavcast.operators.spread import spread_join
 from eavcast.sources.store import Store
 
 
@@ -138,7 +139,7 @@ def form_type_summary(store: Store) -> DataFrame:
     per_subj = forms.join(pats, "patient_id", "left_semi").groupBy("form_type_id").agg(
         F.countDistinct("patient_id").alias("subjects")
     )
-    per_resp = store.form_responses.select("id", "form_id").join(forms.select("form_id", "form_type_id"), "form_id") \
+    per_resp = spread_join(store.form_responses.select("id", "form_id"), forms.select("form_id", "form_type_id"), "form_id") \
         .groupBy("form_type_id").agg(F.countDistinct("id").alias("responses"))
     types = store.form_types.select(F.col("id").alias("form_type_id"), "code")
     out = types
@@ -165,7 +166,7 @@ def entry_delay_quantiles(store: Store) -> DataFrame:
         3_600_000_000.0
     )
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return d.join(f, "form_id").groupBy("form_type_id").agg(
+    return spread_join(d, f, "form_id").groupBy("form_type_id").agg(
         F.count(F.lit(1)).alias("responses"), q.alias("_q")
     ).select("form_type_id", "responses", F.col("_q")[0].alias("p50_hours"),
              F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eavcast.operators.catalog import VALUE_ROLE, build_codebook
-from eavcast.operators.recode import analysis_dataset, extract_cells, recode_table_from
+from eavcast.operators.catalog import VALUE_ROLE, build_codebook, history_layout
+from eavcast.operators.history import extract_history
+from eavcast.operators.recode import analysis_dataset, extract_cells, history_cells_typed, recode_table_from
 from eavcast.operators.sizing import bounded_collect
 from eavcast.sources.store import Store
 
@@ -152,6 +153,29 @@ def save_dataset(store: Store, out_dir: str, form_type: int = 1, verify: bool =
     return path, dictionary_of(spark, saved.schema)
 
 
+def save_history_dataset(store: Store, out_dir: str, form_type: int = 11) -> DataFrame:
+    """Save the history extract as a typed table, with its code table; return the typed cells.
+
+    Written under ``out_dir``: ``extract`` (the cells as extracted), ``cells``
+    (typed), ``codes`` (column, code, label) and ``dataset``, one row per extract
+    row and one labelled column per slot.  Each is made from the one before.
+    """
+    spark = store.spark
+    layout = history_layout(store, form_type)
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+    long = kept(extract_history(store, form_type, layout).drop("overflow"), "extract")
+    typed, codes = history_cells_typed(long, layout)
+    kept(codes.select("column", "code", "label"), "codes")
+    typed = kept(typed, "cells")
+    columns = layout.withColumns({"role": F.lit(VALUE_ROLE), "qualname": F.col("column")})
+    kept(wide_dataset(typed.withColumn("text", F.lit(None).cast("string")), dataset_columns(columns)), "dataset")
+    return typed
+
+
 def _dictionary_sql() -> str:
     from eavcast.operators.catalog import _codebook_sql
 

@@ -1,13 +1,16 @@
-"""Store maintenance jobs: load the store, clean answers, quarantine, store short names."""
+"""Store maintenance jobs: load the store, clean answers, quarantine, store short names, merge subjects."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eavcast.operators.dictionary import update_variable_names
 from eavcast.operators.quality import classify_responses
 from eavcast.operators.responses import RESPONSE_COLUMNS, dedupe_responses
+from eavcast.operators.spread import spread_join
 from eavcast.sources.fs import commit_manifest, latest_manifest
 from eavcast.sources.store import SCHEMAS, STORE_TABLES, Store, read_table
 
@@ -70,6 +73,43 @@ def store_variable_names(store: Store, table_root: str, form_type: int = 1) -> D
     return spark.read.schema(SCHEMAS["form_part_elem_inputs"]).parquet(path)
 
 
+def merge_duplicate_subjects(store: Store, out_dir: str) -> DataFrame:
+    """Hang all forms of a subject number on its lowest registration and write both tables as one version.
+
+    ``merged_store`` reads them.  Both tables become visible by one rename, so
+    no reader sees merged forms beside unmerged subjects.  Run on its own
+    tables, the job changes nothing.  Returns the forms with
+    ``registered_patient_id``, where each one hung before.
+    """
+    kept = store.patients.groupBy("idsubj").agg(F.min("id").alias("kept_id"))
+    moved = store.patients.join(kept, "idsubj").where("id <> kept_id").select(F.col("id").alias("patient_id"), "kept_id")
+    patients = store.patients.join(moved.withColumnRenamed("patient_id", "id"), "id", "left_anti").distinct()
+    forms = spread_join(store.forms, moved, "patient_id", "left").select(
+        *[F.coalesce("kept_id", "patient_id").alias(c) if c == "patient_id" else c for c in store.forms.columns],
+        F.col("patient_id").alias("registered_patient_id"))
+    folder = f"{out_dir}/merged-{uuid.uuid4().hex[:12]}"
+    paths = {"patients": f"{folder}/patients", "forms": f"{folder}/forms"}
+    patients.write.mode("errorifexists").parquet(paths["patients"])
+    forms.write.mode("errorifexists").parquet(paths["forms"])
+    commit_manifest(store.spark, out_dir, {"tables": paths})
+    return store.spark.read.schema(forms.schema).parquet(paths["forms"])
+
+
+def merged_store(store: Store, out_dir: str) -> Store:
+    """The store with the subjects and forms of the last merge written to ``out_dir``."""
+    for name, path in latest_manifest(store.spark, out_dir)["tables"].items():
+        store = store.with_table(name, store.spark.read.schema(SCHEMAS[name]).parquet(path))
+    return store
+
+
+# Reference SQL (DuckDB dialect) for the forms once subjects registered more than once are merged.
+MERGED_FORMS_SQL = """
+WITH k AS (SELECT id, min(id) OVER (PARTITION BY idsubj) AS kept FROM patients)
+SELECT f.id, coalesce(k.kept, f.patient_id) AS patient_id, f.form_type_id, f.form_date, f.visit_month,
+       f.patient_id AS registered_patient_id
+FROM forms f LEFT JOIN k ON k.id = f.patient_id
+"""
+
 # Reference SQL (DuckDB dialect) for the counts reported by the store load.
 LOAD_STORE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "

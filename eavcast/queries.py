@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eavcast.operators import catalog, cells, dictionary, extract, history, quality, questions, recode, stats
+from eavcast.operators import catalog, cells, dictionary, double_entry, extract, history, quality, questions, recode, stats
 from eavcast.plans import dataset, extraction, maintenance, resumable
 from eavcast.session import work_dir
 from eavcast.sources import cohort, export
@@ -194,6 +194,11 @@ def save_dataset(spark: SparkSession, root: str) -> DataFrame:
     return dictionary_df
 
 
+def history_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Save the repeating history as codes with labels and as dates; return the cells as saved."""
+    return dataset.save_history_dataset(_store(spark, root), work_dir(spark, "history_dataset"), 11)
+
+
 def recode_statements(spark: SparkSession, root: str) -> DataFrame:
     stmts = dictionary.recode_statements(_store(spark, root), 1)
     export.write_statements(stmts, work_dir(spark, "recode_statements") + "/recode.sps")
@@ -248,6 +253,16 @@ def rename_map_audit(spark: SparkSession, root: str) -> DataFrame:
     return dictionary.rename_map_audit(_store(spark, root))
 
 
+def double_entry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Cells on which forms entered more than once for one visit disagree."""
+    return double_entry.double_entry_conflicts(_store(spark, root))
+
+
+def merge_duplicate_subjects(spark: SparkSession, root: str) -> DataFrame:
+    """Write the subjects and forms with one registration per subject number; return the forms."""
+    return maintenance.merge_duplicate_subjects(_store(spark, root), work_dir(spark, "merge_duplicate_subjects"))
+
+
 # --- answers: cleaning and quality ---------------------------------------------
 
 def dedupe_responses(spark: SparkSession, root: str) -> DataFrame:

@@ -104,9 +104,39 @@ def test_cohort_file_and_rename_file(spark, store, tmp_path):
 
     # Made-up subject numbers and rename pairs for the test.
     cohort = tmp_path / "ids.txt"
-    cohort.write_bytes(b"900001\n 900003\r\n000000\n12345\n\n900001\n")
-    got = {r["idsubj"]: (r["first_line"], r["n_lines"]) for r in read_cohort(read_cohort_file(spark, str(cohort))).collect()}
-    assert got == {"900001": (1, 2), "900003": (2, 1), "000000": (3, 1)}
+    cohort.write_bytes(b"\n \n900001\n 900003\r\n000000\n12345\n\n900001\t\n900003\tx\n\"900002\"\n900002\r900001\n\xff900002")
+    lines = read_cohort_file(spark, str(cohort))
+    assert [r["line"] for r in lines.orderBy("line_no").collect()] == [
+        "", " ", "900001", " 900003\r", "000000", "12345", "", "900001\t", "900003\tx", '"900002"', "900002\r900001", "\ufffd900002"]
+    got = {r["idsubj"]: (r["first_line"], r["n_lines"]) for r in read_cohort(lines).collect()}
+    assert got == {"900001": (3, 2), "900003": (4, 1), "000000": (5, 1)}
     tsv = tmp_path / "rename.tsv"
     tsv.write_text("a_long\ta\na_long\ta\nb_long\tb\n")
     assert read_rename_map(spark, str(tsv)).count() == 3
+
+
+def test_extract_file_bytes(spark, store, out_dir):
+    """Quotes, carriage returns and blanks at the edges are written as they are, in one byte each."""
+    # Made-up cells: whatever a text field may hold.
+    long = extract.extract_form(store, 1).where(F.col("column").isNull() | (F.col("column") == "comment")).withColumn(
+        "value", F.when(F.col("form_id") == 1, ' "a"\rb\t\\ é\u2019 ').otherwise(F.lit('"')))
+    codebook = catalog.build_codebook(store, 1).where("column = 'comment'").withColumns(
+        {"col_pos": F.lit(1), "column": F.lit("œuvre")})
+    path, _ = export.write_extract(long.withColumn("col_pos", F.when(F.col("col_pos").isNotNull(), 1)), codebook, out_dir, "x", RUN)
+    parts = sorted(__import__("glob").glob(path.replace("file:", "") + "/part-*"))
+    assert b"".join(open(p, "rb").read() for p in parts) == (
+        b"idsubj;date_formulaire;mois_visite;oeuvre;FIN\n"
+        b'900001;2020-03-07;0; "a"\rb\\t\\\\ \xe9\' ;FIN\n' b'900002;2020-06-01;3;";FIN\n' b"900003;;;;FIN\n")
+    back = {r["idsubj"]: r["value"] for r in export.read_extract_back(spark, path).collect()}
+    assert back == {"900001": ' "a"\rb\\t\\\\ é\' ', "900002": '"', "900003": None}
+
+
+def test_selected_run_names_only_its_columns(store, out_dir):
+    """A statement about a column that the file lacks would stop the statistics package."""
+    _, info = extraction.run_extraction(store, out_dir, selected=True, run_time=RUN)
+    header = store.spark.read.text(info["path"]).first()["value"].split(";")
+    statements = [r["value"] for name in ("recode", "labels") for r in store.spark.read.text(f"{out_dir}/{name}_panel.sps").collect()]
+    named = {s.removeprefix("VARIABLE LABELS ").removeprefix("AUTORECODE ").split()[0]
+             for s in statements if s.startswith(("AUTORECODE", "VARIABLE LABELS"))}
+    assert named == {"lab_a_result__1", "lab_a_result__0", "lab_b_date"} and named <= set(header)
+    assert not any("notes" in s for s in statements)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 import eavcast.queries as q
-from eavcast.operators import catalog, cells, dictionary, extract, history, quality, questions, recode, responses, stats
+from eavcast.operators import catalog, cells, dictionary, double_entry, extract, history, quality, questions, recode, responses, stats
 from eavcast.plans import dataset, extraction, maintenance
 from eavcast.sources import cohort, export
 from eavcast.streaming import jobs
@@ -30,6 +30,9 @@ PAIRS = {
     "history_extract_cohort": (q.history_extract_cohort, history.HISTORY_COHORT_SQL),
     "selected_syntax_files": (q.selected_syntax_files, dictionary.SELECTED_STATEMENTS_SQL),
     "codebook_history_labels": (q.codebook_history_labels, dictionary.HISTORY_LABEL_STATEMENTS_SQL),
+    "history_dataset": (q.history_dataset, recode.HISTORY_DATASET_SQL),
+    "double_entry_conflicts": (q.double_entry_conflicts, double_entry.DOUBLE_ENTRY_CONFLICTS_SQL),
+    "merge_duplicate_subjects": (q.merge_duplicate_subjects, maintenance.MERGED_FORMS_SQL),
     "question_answers": (q.question_answers, questions.QUESTION_ANSWERS_SQL),
     "visit_answer_changes": (q.visit_answer_changes, questions.VISIT_ANSWER_CHANGES_SQL),
     "subject_input_grid": (q.subject_input_grid, stats.SUBJECT_INPUT_GRID_SQL),

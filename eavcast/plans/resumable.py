@@ -1,16 +1,15 @@
 """Resumable and incremental extraction.
 
-``resume_extract`` splits the extract into a fixed number of chunks by a
-hash of the subject; each chunk is written as its own Spark job, whose
-commit marker records it as finished.  A restarted run skips finished
-chunks and rewrites any half-written one, and the output is exposed only
-once a completion marker is written after the last chunk.
-
-``incremental_extract_upsert`` keeps the extract in a bucketed, versioned
-table keyed by form.  New answers touch some forms; only the buckets of
-those forms are rewritten, with the touched forms' rows recomputed from
-all their answers (so the lowest-id answer still wins across batches).
-The high-water mark is stored in the same committed manifest as the data.
+``resume_extract`` computes the extract's cells once, dealt to a fixed number
+of chunks by a hash of the subject; each chunk of the extract is then written
+as its own Spark job.  A marker names what is finished, so a restarted run
+repeats at most one step, and the output is exposed only once a completion
+marker is written after the last chunk.
+
+``incremental_extract_upsert`` keeps the extract in a table of changes.  New
+answers touch some forms, whose rows are recomputed from all their answers (so
+the lowest-id answer still wins across batches) and appended; they replace the
+forms' earlier rows.  The high-water mark is committed with the data.
 """
 
 from __future__ import annotations
@@ -22,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eavcast.operators.catalog import build_codebook
-from eavcast.operators.extract import extract_form, extract_rows, answer_cells, long_extract
+from eavcast.operators.extract import answer_cells, extract_form, extract_rows, long_extract, subjects
 from eavcast.operators.sizing import bounded_collect
+from eavcast.operators.spread import spread_join
 from eavcast.sources.fs import exists, read_text, write_text_new
 from eavcast.sources.store import Store
-from eavcast.sources.versioned import BucketedTable, bucket_of
+from eavcast.sources.versioned import ChangedTable, latest_of
 
 LONG_SCHEMA = T.StructType([
     T.StructField("patient_id", T.LongType()),
@@ -47,8 +47,20 @@ class Interrupted(RuntimeError):
     """Raised by ``resume_extract`` when asked to stop early (for drills and tests)."""
 
 
-def _chunk_of(n_chunks: int):
-    return bucket_of(F.col("patient_id"), n_chunks)
+def _chunk_of(n_chunks: int) -> F.Column:
+    return F.pmod(F.xxhash64("patient_id"), F.lit(n_chunks)).cast("int")
+
+
+def _split_cells(store: Store, out_dir: str, form_type: int, n_chunks: int) -> str:
+    """The folder with the extract's cells, one partition per chunk; written unless a run before has done so."""
+    marker = f"{out_dir}/cells{DONE_SUFFIX}"
+    if not exists(store.spark, marker):
+        attempt = f"{out_dir}/cells/attempt-{uuid.uuid4().hex[:12]}"
+        forms = store.forms.where(F.col("form_type_id") == form_type).select(
+            F.col("id").alias("form_id"), _chunk_of(n_chunks).alias("chunk"))
+        answer_cells(store, build_codebook(store, form_type)).join(forms, "form_id").write.partitionBy("chunk").parquet(attempt)
+        write_text_new(store.spark, marker, attempt)
+    return read_text(store.spark, marker).strip()
 
 
 def resume_extract(store: Store, out_dir: str, form_type: int = 1, n_chunks: int = 8,
@@ -63,8 +75,8 @@ def resume_extract(store: Store, out_dir: str, form_type: int = 1, n_chunks: int
     """
     spark = store.spark
     if not exists(spark, f"{out_dir}/{COMPLETE_MARKER}"):
-        cb = build_codebook(store, form_type)
-        long = extract_form(store, form_type, codebook=cb)
+        cells = spark.read.schema("form_id long, col_pos int, column string, value string, chunk int").parquet(
+            _split_cells(store, out_dir, form_type, n_chunks))
         written = 0
         for k in range(n_chunks):
             marker = f"{out_dir}/chunk={k}{DONE_SUFFIX}"
@@ -73,7 +85,8 @@ def resume_extract(store: Store, out_dir: str, form_type: int = 1, n_chunks: int
             if stop_after is not None and written >= stop_after:
                 raise Interrupted(f"stopped before chunk {k}")
             attempt = f"{out_dir}/chunk={k}/attempt-{uuid.uuid4().hex[:12]}"
-            long.where(_chunk_of(n_chunks) == F.lit(k)).write.mode("errorifexists").parquet(attempt)
+            rows = extract_rows(store, form_type, subjects(store).where(_chunk_of(n_chunks) == k))
+            long_extract(rows, cells.where(F.col("chunk") == k).drop("chunk")).write.mode("errorifexists").parquet(attempt)
             write_text_new(spark, marker, attempt)
             written += 1
         write_text_new(spark, f"{out_dir}/{COMPLETE_MARKER}", f"{n_chunks}\n")
@@ -89,53 +102,39 @@ def read_resumed(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(LONG_SCHEMA).parquet(*paths)
 
 
-def _row_key() -> F.Column:
-    # Rows of a form are keyed by the form; a subject's blank row by its patient.
+def row_key() -> F.Column:
+    """What an extract row belongs to: its form, or the subject if it has none."""
     return F.coalesce(F.col("form_id"), -F.col("patient_id") - F.lit(1))
 
 
-def extract_table(spark: SparkSession, root: str, n_buckets: int = 16) -> BucketedTable:
-    return BucketedTable(spark, root, LONG_SCHEMA, n_buckets)
+def extract_table(spark: SparkSession, root: str) -> ChangedTable:
+    return ChangedTable(spark, root, LONG_SCHEMA, latest_of(row_key))
 
 
-def build_initial(store: Store, table: BucketedTable, form_type: int, high_water: int) -> int:
+def build_initial(store: Store, table: ChangedTable, form_type: int, high_water: int) -> int:
     """Write the extract over answers with id at most ``high_water`` as the first version."""
     older = store.with_table("form_responses", store.form_responses.where(F.col("id") <= F.lit(high_water)))
-    long = extract_form(older, form_type)
-    return table.replace_buckets(long, _row_key(), list(range(table.n_buckets)),
-                                 {"high_water": int(high_water), "form_type": form_type})
+    return table.apply(extract_form(older, form_type), {"high_water": int(high_water), "form_type": form_type})
 
 
-def upsert_new_answers(store: Store, table: BucketedTable, form_type: int, new_answers: DataFrame) -> int:
-    """Merge answers newer than the stored high-water mark into the extract table.
-
-    Touched forms are recomputed from all their answers; other rows of the
-    touched buckets are kept as written; other buckets are not rewritten.
-    """
-    meta = table.meta()
-    hw = int(meta.get("high_water", -1))
+def upsert_new_answers(store: Store, table: ChangedTable, form_type: int, new_answers: DataFrame) -> int:
+    """Merge answers newer than the stored high-water mark into the extract table; stored rows stay where they are."""
+    hw = int(table.meta().get("high_water", -1))
     fresh = new_answers.where(F.col("id") > F.lit(hw))
-    touched = fresh.select("form_id").distinct()
-    summary = bounded_collect(fresh.agg(F.max("id").alias("hw")), 1)[0]
-    if summary["hw"] is None:
+    newest = bounded_collect(fresh.agg(F.max("id").alias("hw")), 1)[0]["hw"]
+    if newest is None:
         return int(table.manifest()["version"])
-    buckets = sorted(int(r["b"]) for r in bounded_collect(
-        touched.select(bucket_of(F.col("form_id"), table.n_buckets).alias("b")).distinct(), table.n_buckets))
-    cb = build_codebook(store, form_type)
+    touched = fresh.select("form_id").distinct()
     rows = extract_rows(store, form_type).join(touched, "form_id", "left_semi")
-    scoped = store.with_table("form_responses", store.form_responses.join(touched, "form_id", "left_semi"))
-    recomputed = long_extract(rows, answer_cells(scoped, cb))
-    # A subject's blank row has a NULL form_id, which matches nothing and is kept.
-    kept = table.read(buckets).join(touched, "form_id", "left_anti")
-    return table.replace_buckets(kept.unionByName(recomputed), _row_key(), buckets,
-                                 {"high_water": max(hw, int(summary["hw"]))})
+    scoped = store.with_table("form_responses", spread_join(store.form_responses, touched, "form_id", "left_semi"))
+    recomputed = long_extract(rows, answer_cells(scoped, build_codebook(store, form_type)))
+    return table.apply(recomputed, {"high_water": max(hw, int(newest))})
 
 
 def incremental_extract_upsert(store: Store, out_dir: str, form_type: int = 1,
-                               high_water: int | None = None, n_buckets: int = 16) -> tuple[DataFrame, dict]:
+                               high_water: int | None = None) -> tuple[DataFrame, dict]:
     """Build the extract up to a high-water id, merge the later answers, return the result and its meta."""
-    spark = store.spark
-    table = extract_table(spark, out_dir, n_buckets)
+    table = extract_table(store.spark, out_dir)
     if high_water is None:
         high_water = int(bounded_collect(store.form_responses.agg(
             F.percentile_approx("id", 0.5, 10_000).alias("m")), 1)[0]["m"] or 0)

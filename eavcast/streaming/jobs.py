@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 from eavcast.operators.catalog import build_codebook
 from eavcast.operators.extract import cells_from_answers, extract_rows, long_extract
 from eavcast.operators.responses import RESPONSE_COLUMNS
-from eavcast.operators.sizing import bounded_broadcast, bounded_collect
-from eavcast.plans.resumable import LONG_SCHEMA
+from eavcast.operators.sizing import bounded_broadcast
+from eavcast.operators.spread import spread_join
+from eavcast.plans.resumable import extract_table
 from eavcast.sources.fs import is_dir
 from eavcast.sources.store import SCHEMAS, Store, table_path
-from eavcast.sources.versioned import BucketedTable, bucket_of
+from eavcast.sources.versioned import ChangedTable
 
 RESPONSES_SCHEMA = SCHEMAS["form_responses"]
 
@@ -28,12 +29,7 @@ def response_stream(spark: SparkSession, root: str, max_files_per_trigger: int =
     return reader.option("pathGlobFilter", name).parquet(parent)
 
 
-def _touched_buckets(df: DataFrame, key: str, n_buckets: int) -> list[int]:
-    rows = bounded_collect(df.select(bucket_of(F.col(key), n_buckets).alias("b")).distinct(), n_buckets)
-    return sorted(int(r["b"]) for r in rows)
-
-
-def _already_done(table: BucketedTable, batch_id: int) -> bool:
+def _already_done(table: ChangedTable, batch_id: int) -> bool:
     return int(table.meta().get("batch_id", -1)) >= batch_id
 
 
@@ -49,33 +45,26 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str):
 DEDUP_SCHEMA = T.StructType([f for f in RESPONSES_SCHEMA.fields])
 
 
-def merge_deduped(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Lowest id per (form, input); answers without input all kept once per id."""
-    both = current.select(*RESPONSE_COLUMNS).unionByName(batch.select(*RESPONSE_COLUMNS))
-    keyed = both.where(F.col("form_part_elem_input_id").isNotNull()).groupBy(
-        "form_id", "form_part_elem_input_id"
-    ).agg(F.min(F.struct(*RESPONSE_COLUMNS)).alias("_r")).select("_r.*")
-    history = both.where(F.col("form_part_elem_input_id").isNull()).dropDuplicates(["id"])
-    return keyed.unionByName(history)
+def one_per_id(rows: DataFrame) -> DataFrame:
+    """Answers delivered again counted once."""
+    return rows.groupBy(F.col("id").alias("_id")).agg(F.min(F.struct(*rows.columns)).alias("_r")).select("_r.*")
 
 
-def dedupe_table(spark: SparkSession, out_root: str, n_buckets: int = 16) -> BucketedTable:
-    return BucketedTable(spark, f"{out_root}/table", DEDUP_SCHEMA, n_buckets)
+def merge_deduped(rows: DataFrame) -> DataFrame:
+    """Lowest id per (form, input); answers without input all kept once per id."""
+    keyed = rows.where(F.col("form_part_elem_input_id").isNotNull()).groupBy(
+        "form_id", "form_part_elem_input_id"
+    ).agg(F.min(F.struct(*rows.columns)).alias("_r")).select("_r.*")
+    return keyed.unionByName(one_per_id(rows.where(F.col("form_part_elem_input_id").isNull())))
 
 
-def stream_dedupe_responses(spark: SparkSession, stream: DataFrame, out_root: str,
-                            n_buckets: int = 16) -> DataFrame:
+def stream_dedupe_responses(spark: SparkSession, stream: DataFrame, out_root: str) -> DataFrame:
     """Deduplicate the answer stream into a table; returns the table once the stream is drained."""
-    table = dedupe_table(spark, out_root, n_buckets)
+    table = ChangedTable(spark, f"{out_root}/table", DEDUP_SCHEMA, merge_deduped)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _already_done(table, batch_id):
-            return
-        buckets = _touched_buckets(batch, "form_id", n_buckets)
-        if not buckets:
-            return
-        merged = merge_deduped(table.read(buckets), batch)
-        table.replace_buckets(merged, F.col("form_id"), buckets, {"batch_id": batch_id})
+        if not _already_done(table, batch_id):
+            table.apply(merge_deduped(batch.select(*RESPONSE_COLUMNS)), {"batch_id": batch_id})
 
     _run(stream, handle, f"{out_root}/checkpoint", "dedupe_responses")
     return table.read()
@@ -102,27 +91,19 @@ def entry_counts(seen: DataFrame) -> DataFrame:
     )
 
 
-def stream_entry_monitor(spark: SparkSession, stream: DataFrame, forms: DataFrame, out_root: str,
-                         n_buckets: int = 16) -> DataFrame:
+def stream_entry_monitor(spark: SparkSession, stream: DataFrame, forms: DataFrame, out_root: str) -> DataFrame:
     """Entry counts per UTC entry day and form type over the answer stream, late answers included.
 
-    The state is the table of answers seen once (bucketed by id); the counts
-    are aggregated from it.
+    The state is the table of answers seen once; the counts are aggregated from it.
     """
-    table = BucketedTable(spark, f"{out_root}/seen", SEEN_SCHEMA, n_buckets)
+    table = ChangedTable(spark, f"{out_root}/seen", SEEN_SCHEMA, one_per_id)
     types = forms.select(F.col("id").alias("form_id"), "form_type_id")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_done(table, batch_id):
             return
-        fresh = batch.dropDuplicates(["id"]).select(
-            "id", "form_id", entry_day(F.col("entered_at")).alias("entry_day")
-        ).join(types, "form_id", "left")
-        buckets = _touched_buckets(fresh, "id", n_buckets)
-        if not buckets:
-            return
-        merged = table.read(buckets).unionByName(fresh.select(*SEEN_SCHEMA.fieldNames())).dropDuplicates(["id"])
-        table.replace_buckets(merged, F.col("id"), buckets, {"batch_id": batch_id})
+        fresh = one_per_id(batch.select("id", "form_id", entry_day(F.col("entered_at")).alias("entry_day")))
+        table.apply(spread_join(fresh, types, "form_id", "left"), {"batch_id": batch_id})
 
     _run(stream, handle, f"{out_root}/checkpoint", "entry_monitor")
     return entry_counts(table.read())
@@ -139,53 +120,44 @@ ANSWER_STATE_SCHEMA = T.StructType([
 ])
 
 
-def _row_key() -> F.Column:
-    return F.coalesce(F.col("form_id"), -F.col("patient_id") - F.lit(1))
+def first_of_each(rows: DataFrame) -> DataFrame:
+    """The answer with the lowest id per form and input."""
+    rest = [c for c in rows.columns if c not in ("form_id", "input_id")]
+    return rows.groupBy("form_id", "input_id").agg(F.min(F.struct("id", *[c for c in rest if c != "id"])).alias("_a")).select(
+        "form_id", "input_id", "_a.*")
 
 
-def stream_form_extract(store: Store, stream: DataFrame, out_root: str, form_type: int = 1,
-                        n_buckets: int = 16) -> DataFrame:
+def stream_form_extract(store: Store, stream: DataFrame, out_root: str, form_type: int = 1) -> DataFrame:
     """Keep the whole-form extract of a type current while answers stream in.
 
-    State: the first answer per (form, input) of the type's inputs, bucketed
-    by form.  Every batch min-merges its answers into the touched buckets
-    and then replaces the extract rows of the touched forms.  The extract
-    starts as the blank rows of all subjects and forms, so rows no answer
-    ever reaches are present too.
+    State: the first answer per (form, input) of the type's inputs.  Every batch
+    adds its own first answers and then the new extract rows of the forms it
+    touches, which replace the earlier ones.  The extract starts as the blank
+    rows of all subjects and forms, so rows no answer ever reaches are present
+    too.
     """
     spark = store.spark
     cb = build_codebook(store, form_type)
     inputs = cb.select("input_id").distinct()
-    answers = BucketedTable(spark, f"{out_root}/answers", ANSWER_STATE_SCHEMA, n_buckets)
-    extract = BucketedTable(spark, f"{out_root}/extract", LONG_SCHEMA, n_buckets)
+    answers = ChangedTable(spark, f"{out_root}/answers", ANSWER_STATE_SCHEMA, first_of_each)
+    extract = extract_table(spark, f"{out_root}/extract")
     rows = extract_rows(store, form_type)
     if extract.manifest() is None:
         empty = spark.createDataFrame([], "form_id bigint, col_pos int, column string, value string")
-        extract.replace_buckets(long_extract(rows, empty), _row_key(), list(range(n_buckets)), {"batch_id": -1})
+        extract.apply(long_extract(rows, empty), {"batch_id": -1})
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_done(extract, batch_id):
             return
-        new = batch.where(F.col("form_part_elem_input_id").isNotNull()).select(
+        new = first_of_each(batch.where(F.col("form_part_elem_input_id").isNotNull()).select(
             "form_id", F.col("form_part_elem_input_id").alias("input_id"), "id", "val", "resp_precision"
-        ).join(bounded_broadcast(inputs), "input_id", "left_semi")
-        buckets = _touched_buckets(new, "form_id", n_buckets)
-        if not buckets:
-            extract.replace_buckets(spark.createDataFrame([], LONG_SCHEMA), _row_key(), [], {"batch_id": batch_id})
-            return
-        if int(answers.meta().get("batch_id", -1)) < batch_id:
-            both = answers.read(buckets).unionByName(new)
-            merged = both.groupBy("form_id", "input_id").agg(
-                F.min(F.struct("id", "val", "resp_precision")).alias("_a")
-            ).select("form_id", "input_id", "_a.*")
-            answers.replace_buckets(merged, F.col("form_id"), buckets, {"batch_id": batch_id})
+        ).join(bounded_broadcast(inputs), "input_id", "left_semi"))
+        if not _already_done(answers, batch_id):
+            answers.apply(new, {"batch_id": batch_id})
         touched = new.select("form_id").distinct()
-        state = answers.read(buckets).join(touched, "form_id", "left_semi")
-        fresh_rows = rows.join(touched, "form_id", "left_semi")
-        recomputed = long_extract(fresh_rows, cells_from_answers(state, cb))
-        row_buckets = _touched_buckets(touched, "form_id", n_buckets)
-        kept = extract.read(row_buckets).join(touched, "form_id", "left_anti")
-        extract.replace_buckets(kept.unionByName(recomputed), _row_key(), row_buckets, {"batch_id": batch_id})
+        state = answers.read().join(touched, "form_id", "left_semi")
+        recomputed = long_extract(rows.join(touched, "form_id", "left_semi"), cells_from_answers(state, cb))
+        extract.apply(recomputed, {"batch_id": batch_id})
 
     _run(stream, handle, f"{out_root}/checkpoint", "form_extract")
     return extract.read()

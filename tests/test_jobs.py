@@ -37,7 +37,7 @@ def test_resume_after_interruptions(store, out_dir, stops):
 def test_incremental_upsert_equals_full_extract(store, out_dir, fraction):
     ids = store.form_responses.agg(F.min("id").alias("a"), F.max("id").alias("b")).first()
     hw = int(ids["a"] - 1 + fraction * (ids["b"] - ids["a"] + 1))
-    got, meta = resumable.incremental_extract_upsert(store, out_dir, 1, high_water=hw, n_buckets=4)
+    got, meta = resumable.incremental_extract_upsert(store, out_dir, 1, high_water=hw)
     assert meta["high_water"] == max(hw, int(ids["b"]))
     assert same_rows(got, extract.extract_form(store, 1))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eavcast.operators.extract import extract_form
 from eavcast.operators.responses import dedupe_responses
 from eavcast.sources.store import SCHEMAS, Store
+from eavcast.sources.versioned import ChangedTable
 from eavcast.streaming import jobs
 from tests.conftest import data_dir
 
@@ -38,10 +39,10 @@ def same_rows(a, b):
 def test_stream_dedupe_with_restart(spark, store, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     split_answers(spark, store, src, range(0, 2))
-    first = jobs.stream_dedupe_responses(spark, stream_of(spark, src), out, n_buckets=4)
+    first = jobs.stream_dedupe_responses(spark, stream_of(spark, src), out)
     assert first.groupBy("id").count().where("count > 1").isEmpty()
     split_answers(spark, store, src, range(2, N_FILES))
-    final = jobs.stream_dedupe_responses(spark, stream_of(spark, src), out, n_buckets=4)
+    final = jobs.stream_dedupe_responses(spark, stream_of(spark, src), out)
     assert final.groupBy("id").count().where("count > 1").isEmpty()
     assert same_rows(final, dedupe_responses(store.form_responses))
 
@@ -49,7 +50,7 @@ def test_stream_dedupe_with_restart(spark, store, tmp_path):
 def test_stream_entry_monitor(spark, store, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     split_answers(spark, store, src, range(N_FILES))
-    got = jobs.stream_entry_monitor(spark, stream_of(spark, src), store.forms, out, n_buckets=4)
+    got = jobs.stream_entry_monitor(spark, stream_of(spark, src), store.forms, out)
     d = store.form_responses.dropDuplicates(["id"]).join(
         store.forms.select(F.col("id").alias("form_id"), "form_type_id"), "form_id", "left")
     want = d.groupBy(jobs.entry_day(F.col("entered_at")).alias("entry_day"), "form_type_id").agg(
@@ -60,7 +61,21 @@ def test_stream_entry_monitor(spark, store, tmp_path):
 def test_stream_form_extract_with_restart(spark, store, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
     split_answers(spark, store, src, range(0, 1))
-    jobs.stream_form_extract(store, stream_of(spark, src), out, 1, n_buckets=4)
+    jobs.stream_form_extract(store, stream_of(spark, src), out, 1)
     split_answers(spark, store, src, range(1, N_FILES))
-    final = jobs.stream_form_extract(store, stream_of(spark, src), out, 1, n_buckets=4)
+    final = jobs.stream_form_extract(store, stream_of(spark, src), out, 1)
     assert same_rows(final, extract_form(store, 1))
+
+
+def test_small_batches_leave_stored_rows_alone(spark, store, tmp_path):
+    """Made-up answers: one large batch, then small ones that correct, repeat and add."""
+    table = ChangedTable(spark, str(tmp_path), SCHEMAS["form_responses"], jobs.merge_deduped)
+    answers = store.form_responses.distinct()
+    table.apply(jobs.merge_deduped(answers.where("id % 20 > 3")), {"batch_id": 0})
+    first = table.manifest()["parts"][0]
+    for k in range(4):
+        table.apply(jobs.merge_deduped(answers.where(f"id % 20 = {k} OR id % 500 = 7")), {"batch_id": k + 1})
+        parts = table.manifest()["parts"]
+        assert parts[0] == first and len(parts) <= 4
+        assert all(a["rows"] > 2 * b["rows"] for a, b in zip(parts, parts[1:]))
+    assert same_rows(table.read(), dedupe_responses(answers))

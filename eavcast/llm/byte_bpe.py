@@ -28,8 +28,12 @@ from pyspark.sql import DataFrame
 
 from eavcast.llm.pair_merging import byte_letters, merge_pairs
 
-# Entries a worker keeps; a full cache is emptied, so its memory stays bounded on any corpus.
-CACHE_ENTRIES = 1_000_000
+# Bytes of pre-tokens and ids that a worker keeps; a full cache is emptied, so its memory stays bounded on any corpus.
+CACHE_BYTES = 64 << 20
+ENTRY_BYTES = 150  # what an entry takes beside its text and ids
+
+# Characters whose results leave a worker at once.
+SLICE_CHARACTERS = 1 << 22
 
 # Code points pre-tokenised at once, and rows they are cut into.
 BATCH_POINTS = 1 << 20
@@ -131,7 +135,7 @@ class ByteEncoder(dict):
     def __init__(self, tokens: dict[bytes, int], classes: np.ndarray) -> None:
         super().__init__()
         self._letters = [tokens[bytes([b])] for b in range(256)]
-        self._tokens, self._classes = tokens, classes
+        self._tokens, self._classes, self._held = tokens, classes, 0
         every = {i: t for t, i in tokens.items()}
         self._spelled = [every.get(i, b"") for i in range(max(every) + 1)]
         # Every token's bytes end to end, for decoding.
@@ -147,8 +151,10 @@ class ByteEncoder(dict):
         symbols = [self._letters[b] for b in piece.encode()]
         merge_pairs(symbols, self._merge_of)
         ids = np.array([s for s in symbols if s >= 0], "<u4").tobytes()
-        if len(self) >= CACHE_ENTRIES:
+        self._held += len(piece) + len(ids) + ENTRY_BYTES
+        if self._held > CACHE_BYTES:
             self.clear()
+            self._held = len(piece) + len(ids) + ENTRY_BYTES
         self[piece] = ids
         return ids
 
@@ -191,12 +197,10 @@ class ByteEncoder(dict):
         return self._bytes[source].tobytes()
 
 
-@functools.lru_cache(maxsize=2)
-def rank_encoder(ranks: bytes) -> ByteEncoder:
-    """An encoder from the content of a rank file; special strings are ordinary text.  One per worker process."""
+def token_encoder(tokens: dict[bytes, int]) -> ByteEncoder:
+    """An encoder from the ids of tokens, which are in the order of their merges."""
     import tiktoken
 
-    tokens = {base64.b64decode(t): int(rank) for t, rank in map(bytes.split, ranks.splitlines())}
     letters = {bytes([b]): b for b in range(256)}
 
     def matches(pattern: str, text: str) -> str:
@@ -206,28 +210,49 @@ def rank_encoder(ranks: bytes) -> ByteEncoder:
     return ByteEncoder(tokens, class_table(matches))
 
 
+@functools.lru_cache(maxsize=2)
+def rank_encoder(ranks: bytes) -> ByteEncoder:
+    """An encoder from the content of a rank file; special strings are ordinary text.  One per worker process."""
+    return token_encoder({base64.b64decode(t): int(rank) for t, rank in map(bytes.split, ranks.splitlines())})
+
+
 def read_vocabulary(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def slices(batch: pd.DataFrame, text_col: str) -> Iterator[pd.DataFrame]:
+    """The rows of a batch in order, a bounded number of characters at a time (or one longer text)."""
+    group = batch[text_col].str.len().fillna(0).cumsum() // SLICE_CHARACTERS
+    for _, part in batch.groupby(group.to_numpy()):
+        yield part
+
+
+def encode_texts(docs: DataFrame, rank_file: str, *, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
     """One row per input row: the id, ``ids`` and ``offsets``, both packed as little-endian unsigned 32-bit integers.
 
     ``offsets`` has where each token starts in the text's UTF-8 bytes, and the
     text's length at the end.  ``rank_file`` is read on the driver and sent to
-    the workers; its size doesn't depend on the data.
+    the workers; its size doesn't depend on the data.  With ``decode``, the
+    bytes that the ids stand for are in ``decoded``, as ``decode_texts`` would
+    give them, but the workers hold the vocabulary once for both.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = rank_encoder(ranks.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, text_col)):
             ids = list(encoder.encode(batch[text_col]))
-            yield pd.DataFrame({id_col: batch[id_col], "ids": ids, "offsets": [encoder.offsets(x).tobytes() for x in ids]})
+            offsets = [encoder.offsets(x) for x in ids]
+            out = pd.DataFrame({id_col: batch[id_col].array, "ids": ids, "offsets": [o.tobytes() for o in offsets]})
+            if decode:
+                out["decoded"] = [encoder.decode(i, o.astype(np.int64)) for i, o in zip(ids, offsets)]
+            yield out
 
     read = docs.select(id_col, text_col)
-    return read.mapInPandas(encode, f"`{id_col}` {read.schema[id_col].dataType.simpleString()}, ids binary, offsets binary")
+    schema = f"`{id_col}` {read.schema[id_col].dataType.simpleString()}, ids binary, offsets binary"
+    return read.mapInPandas(encode, schema + ", decoded binary" * decode)
 
 
 def decode_texts(encoded: DataFrame, rank_file: str) -> DataFrame:

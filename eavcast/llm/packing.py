@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavcast.llm.byte_bpe import read_vocabulary
+from eavcast.llm.byte_bpe import ByteEncoder, read_vocabulary, token_encoder
 from eavcast.llm.pair_merging import byte_letters
 
 # The split pattern of byte-level vocabularies.
@@ -68,11 +69,8 @@ class OpenSequences:
         return sequence, self._capacity - space
 
 
-@functools.lru_cache(maxsize=2)
-def worker_encoding(vocabulary: bytes):
-    """The encoding of a byte-level tokenizer file in JSON form; one per worker process."""
-    import tiktoken
-
+def read_tokens(vocabulary: bytes) -> tuple[dict[bytes, int], dict[str, int]]:
+    """The ids of a byte-level tokenizer file in JSON form, by the tokens' bytes, and those of its special strings."""
     spec = json.loads(vocabulary)
     ids = spec["model"]["vocab"]
     merges = ["".join(m) if isinstance(m, list) else m.replace(" ", "") for m in spec["model"]["merges"]]
@@ -81,8 +79,34 @@ def worker_encoding(vocabulary: bytes):
         raise ValueError("expected a byte-level vocabulary with ids in the order of its merges")
     byte_of = {letter: b for b, letter in byte_letters().items()}
     specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
-    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in ids.items() if t not in specials}
-    return tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=specials)
+    return {bytes(map(byte_of.__getitem__, t)): i for t, i in ids.items() if t not in specials}, specials
+
+
+class TextEncoder:
+    """Ids of whole texts, special strings included."""
+
+    def __init__(self, vocabulary: bytes) -> None:
+        import tiktoken
+
+        self._tokens, self._specials = read_tokens(vocabulary)
+        self._library = tiktoken.Encoding("packing", pat_str=PATTERN, mergeable_ranks=self._tokens, special_tokens=self._specials)
+        self._own: ByteEncoder | None = None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self._library.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the library's matcher gives up on runs of several hundred thousand blanks
+            self._own = self._own or token_encoder(self._tokens)
+            special = re.compile("(" + "|".join(map(re.escape, self._specials)) + ")") if self._specials else re.compile("(?!)")
+            parts = [np.array([self._specials[p]]) if p in self._specials else np.frombuffer(next(self._own.encode([p])), "<u4")
+                     for p in special.split(text)]
+            return np.concatenate(parts)
+
+
+@functools.lru_cache(maxsize=2)
+def worker_encoder(vocabulary: bytes) -> TextEncoder:
+    """One per worker process."""
+    return TextEncoder(vocabulary)
 
 
 def token_pieces(docs: DataFrame, vocabulary_file: str, *, capacity: int, end_id: int,
@@ -97,11 +121,11 @@ def token_pieces(docs: DataFrame, vocabulary_file: str, *, capacity: int, end_id
     names = ["piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = worker_encoding(vocabulary.value)
+        encoder = worker_encoder(vocabulary.value)
         for batch in batches:
             rows, owners = [], []
             for k, text in enumerate(batch[text_col]):
-                ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                ids = np.append(encoder.encode(text or ""), end_id).astype("<u4")
                 first = (len(ids) - 1) % capacity + 1
                 starts = [0, *range(first, len(ids), capacity)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):

@@ -41,7 +41,7 @@ def document_token_counts(spark: SparkSession, store: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, store: str) -> DataFrame:
     """Digests of every document's ids under the multilingual byte-level vocabulary, and of the text decoded from them."""
     ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode_texts(byte_bpe.encode_texts(_read(spark, store, "documents"), ranks), ranks)
+    decoded = byte_bpe.encode_texts(_read(spark, store, "documents"), ranks, decode=True)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

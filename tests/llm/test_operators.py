@@ -5,6 +5,7 @@ All texts, urls and vectors here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 import re
@@ -55,6 +56,28 @@ def test_byte_encoding_matches_library_and_decodes(spark):
         assert bytes(row.decoded) == text.encode()
 
 
+def test_extreme_runs_are_encoded(spark):
+    """Runs that a matcher with backtracking can't take in one go."""
+    import base64
+
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    counts = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    texts = [" " * 2_000_000, "\n" * 2_000_000, "a" * 2_000_000, "x <|endoftext|>" + " " * 1_000_000 + "é"]
+    docs = frame(spark, texts).repartition(4)
+    own = {r.doc_id: r.n for r in packing.token_pieces(docs, vocabulary("byte_bpe_50k.json"), capacity=1 << 30, end_id=2, keep_ids=True)
+           .select("doc_id", F.sha2("ids", 256).alias("n")).collect()}
+    for k, text in enumerate(texts):
+        ids = np.array([*library.encode(text, add_special_tokens=False).ids, 2], "<u4")
+        assert own[k] == hashlib.sha256(ids.tobytes()).hexdigest()
+    assert {r.doc_id: r.n_tokens for r in token_counts.token_counts(docs, vocabulary("word_bpe_49k.json")).collect()} == {
+        k: len(counts.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    tokens = {int(b): base64.b64decode(a) for a, b in map(bytes.split, byte_bpe.read_vocabulary(path).splitlines())}
+    for r in byte_bpe.encode_texts(docs, path, decode=True).collect():
+        assert bytes(r.decoded) == texts[r.doc_id].encode() == b"".join(tokens[i] for i in np.frombuffer(r.ids, "<u4").tolist())
+
+
 def test_packing_is_gapless_and_complete(spark):
     from tokenizers import Tokenizer
     library = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))

@@ -162,10 +162,11 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> list[dict]:
     found = []
     for phrase, label in phrases.items():
         wanted = b" %b " % phrase.encode()
-        at = whole.find(wanted)
+        at, counted, words_before = whole.find(wanted), 0, 0
         while at >= 0:
-            found.append({"label": label, "first": whole.count(b" ", 0, at)})
-            at = whole.find(wanted, at + 1)
+            words_before += whole.count(b" ", counted, at)
+            found.append({"label": label, "first": words_before})
+            at, counted = whole.find(wanted, at + 1), at
     return found
 
 

@@ -110,7 +110,7 @@ class SizeBands:
         small = starts[band + 1] - 1
         large = small * 100 // self._percent
         needed = (small + large) * (100 - self._percent) // (100 + self._percent) + 1
-        return (needed, needed, 8) if needed > 8 else (-(-needed // 2), needed, 1)
+        return (needed, needed, 3) if needed > 8 else (-(-needed // 2), needed, 1)
 
 
 def _segments(own: np.ndarray, band: int, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

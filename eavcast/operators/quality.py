@@ -76,7 +76,7 @@ def store_integrity_report(store: Store) -> DataFrame:
     inputs = bounded_broadcast(input_form_types(store))
     # One form may hold any share of all answers.
     joined = spread_join(
-        d, forms.select(F.col("id").alias("form_id"), F.col("form_type_id").alias("_ft")), "form_id", "left"
+        d, forms.select(F.col("id").alias("form_id"), F.col("form_type_id").alias("_ft")), "form_id", "left", counted=r
     ).join(inputs, F.col("form_part_elem_input_id") == F.col("input_id"), "left")
 
     def count_where(df, cond):
@@ -125,7 +125,8 @@ def classify_responses(store: Store) -> DataFrame:
     )
     # One form, and one input of it, may hold any share of all answers.
     j = (
-        spread_join(spread_join(d, forms, "form_id", "left"), first, ["form_id", "form_part_elem_input_id"], "left")
+        spread_join(spread_join(d, forms, "form_id", "left", counted=store.form_responses), first,
+                    ["form_id", "form_part_elem_input_id"], "left", counted=store.form_responses)
         .join(inputs, F.col("form_part_elem_input_id") == F.col("input_id"), "left")
         .join(hist, F.lower("var_name") == F.col("_hname"), "left")
     )

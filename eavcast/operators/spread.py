@@ -18,16 +18,17 @@ SPLIT_KEYS = 10_000
 
 
 def spread_join(many: DataFrame, few: DataFrame, keys: str | list[str], how: str = "inner", *,
-                rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+                rows_per_task: int = ROWS_PER_TASK, counted: DataFrame | None = None) -> DataFrame:
     """``many.join(few, keys, how)`` without a task for all rows of a frequent key of ``many``.
 
     ``how``: inner, left, left_semi or left_anti.  Keys are counted first, which
-    reads their columns alone and combines them before the shuffle.
+    reads their columns alone and combines them before the shuffle.  If ``many``
+    is costly to compute, ``counted`` may be the stored table its rows come from.
     """
     keys = [keys] if isinstance(keys, str) else keys
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"can't split keys for a {how} join")
-    counts = many.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
+    counts = (many if counted is None else counted).dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows_per_task)
     frequent = counts.orderBy(F.desc("_n"), *keys).limit(SPLIT_KEYS).collect()
     if not frequent:
         return many.join(few, keys, how)

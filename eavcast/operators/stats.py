@@ -166,7 +166,7 @@ def entry_delay_quantiles(store: Store) -> DataFrame:
         3_600_000_000.0
     )
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return spread_join(d, f, "form_id").groupBy("form_type_id").agg(
+    return spread_join(d, f, "form_id", counted=store.form_responses).groupBy("form_type_id").agg(
         F.count(F.lit(1)).alias("responses"), q.alias("_q")
     ).select("form_type_id", "responses", F.col("_q")[0].alias("p50_hours"),
              F.col("_q")[1].alias("p90_hours"), F.col("_q")[2].alias("p99_hours"))

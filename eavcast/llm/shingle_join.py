@@ -3,6 +3,9 @@
 Most documents share too few shingles with any other to be linked.  A first
 pass finds how many shingles of each document occur in no other one, in half of
 the universe; beyond a quarter of the set, no partner can reach the similarity.
+Those that are left are counted once more, among themselves and in the whole
+universe: that ends the many loose variants of one text, which share much with
+each other but not enough.
 
 The rest are compared by the pigeonhole principle.  For each band of set sizes
 the universe is hashed into segments, one more than two similar sets can differ
@@ -178,30 +181,32 @@ def signatures(own: np.ndarray, bands: SizeBands, crowd: Callable[[np.ndarray],
     return np.concatenate(keys), np.concatenate(looks)
 
 
-def dealt_shingles(docs: DataFrame, size: int, ranges: int) -> DataFrame:
-    """The shingles in half of the universe, dealt out to ranges, with the documents that hold them.
+def dealt_shingles(docs: DataFrame, size: int, ranges: int, halves: int) -> DataFrame:
+    """The shingles in one or both halves of the universe, dealt out to ranges, with the documents that hold them.
 
     Each batch tells one range, chosen by its ids, the sizes and hashes of all its sets.
     """
 
+    is_packed = dict(docs.dtypes)["text"] == "binary"
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for whole in batches:
             for at in range(0, len(whole), BATCH_ROWS):
                 batch = whole.iloc[at:at + BATCH_ROWS]
-                sets = [shingle_set(t, size, hashes) for t in batch["text"]]
+                sets = [shingle_set(unpacked(t) if is_packed else t, size, hashes) for t in batch["text"]]
                 n = np.array([len(s) for s in sets])
                 same = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
                 every = np.concatenate(sets)
-                half = every >> np.uint64(63) == 0
+                counted = every >> np.uint64(63) < halves
                 # Hashes and owners are sorted as one number, for which the hash's lowest bits give way.
-                every = every[half] >> np.uint64(16) << np.uint64(16) | np.repeat(np.arange(len(sets), dtype=np.uint64), n)[half]
+                every = every[counted] >> np.uint64(16) << np.uint64(16) | np.repeat(np.arange(len(sets), dtype=np.uint64), n)[counted]
                 every.sort()
                 new = _changes(every >> np.uint64(16))
                 owner = np.where(np.append(new[1:], True)[:len(new)], every & np.uint64(0xFFFF), SHARED)[new].astype("<u2")
                 every = every[new]
                 # The hash's upper part says where a shingle goes, the lower part is compared there.
-                dealt = ((every >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(31)).astype(np.int64)
+                dealt = ((every >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(30 + halves)).astype(np.int64)
                 cuts = np.searchsorted(dealt, np.arange(ranges + 1))
                 low = (every >> np.uint64(16)).astype("<u4")
                 ids, rows = batch["id"].to_numpy(), []
@@ -218,8 +223,8 @@ def dealt_shingles(docs: DataFrame, size: int, ranges: int) -> DataFrame:
     return docs.mapInPandas(deal, "range int, hashes binary, owners binary, ids array<long>, sizes array<long>, sames array<long>")
 
 
-def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
-    """(``id``, ``n``, ``same``, ``alone``, ``several``): each set's size and hash, and how many shingles in half of the universe no other document has.
+def rare_shingles(docs: DataFrame, size: int, halves: int = 1) -> DataFrame:
+    """(``id``, ``n``, ``same``, ``alone``, ``several``): each set's size and hash, and how many shingles in so many halves of the universe no other document has.
 
     ``several`` tells that the id has different sets; ``alone`` is then of all of them.
     """
@@ -242,7 +247,7 @@ def rare_shingles(docs: DataFrame, size: int) -> DataFrame:
             n[told], same[told] = (np.concatenate(own[c].dropna().to_numpy()) for c in ("sizes", "sames"))
         return pd.DataFrame({"id": np.concatenate(own["ids"].to_numpy()), "alone": alone, "n": n, "same": same})[told | (alone > 0)]
 
-    dealt = dealt_shingles(docs, size, 4 * docs.rdd.getNumPartitions())
+    dealt = dealt_shingles(docs, size, 4 * docs.rdd.getNumPartitions(), halves)
     return dealt.groupBy("range").applyInPandas(count, "id long, alone long, n long, same long").groupBy("id").agg(
         F.max("n").alias("n"), F.max("same").alias("same"), F.sum("alone").alias("alone"),
         F.coalesce(F.min(F.when(F.col("n") > 0, F.col("same"))) < F.max("same"), F.lit(False)).alias("several"))
@@ -402,7 +407,8 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     sizes = saved(rare_shingles(texts, shingle_words), "shingle-sizes")
-    likely = sizes.where((F.col("n") > 0) & (F.col("several") | (100 * F.col("alone") <= (100 - percent) * F.col("n"))))
+    may_link = (F.col("n") > 0) & (F.col("several") | (100 * F.col("alone") <= (100 - percent) * F.col("n")))
+    likely = sizes.where(may_link)
     # Documents with equal sets are one entry, known by its smallest id.
     entries = likely.groupBy("same", "n").agg(F.min("id").alias("low"))
     copies = likely.join(entries, ["same", "n"]).select(F.col("id").alias("a"), F.col("low").alias("b"))
@@ -415,6 +421,9 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
             yield batch.assign(n=[len(s) for s in sets], sketch=[sketch(s) for s in sets])
 
     own = saved(own.mapInPandas(add_sketch, "id long, text binary, n long, sketch binary"), "shingle-entries")
+    # A set's partners are among those that are left, so its shingles that none of these has count as lone ones.
+    left = rare_shingles(own.select("id", "text"), shingle_words, halves=2).where(may_link).select("id")
+    own = saved(own.join(left, "id", "left_semi"), "shingle-entries")
     ranges = 4 * docs.rdd.getNumPartitions()
     met = saved(meetings(own, shingle_words, percent, ranges), "shingle-meetings")
     first = saved(verified(met.where("place IS NULL").select("a", "b"), own, shingle_words, percent), "shingle-links")

@@ -4,8 +4,8 @@ Most documents share too few shingles with any other to be linked.  A first
 pass finds how many shingles of each document occur in no other one, in half of
 the universe; beyond a quarter of the set, no partner can reach the similarity.
 Those that are left are counted once more, among themselves and in the whole
-universe: that ends the many loose variants of one text, which share much with
-each other but not enough.
+universe.  No two sets have more in common than either has shingles that others
+hold, which tells apart most of the loose variants of one text before they pair.
 
 The rest are compared by the pigeonhole principle.  For each band of set sizes
 the universe is hashed into segments, one more than two similar sets can differ
@@ -181,7 +181,7 @@ def signatures(own: np.ndarray, bands: SizeBands, crowd: Callable[[np.ndarray],
     return np.concatenate(keys), np.concatenate(looks)
 
 
-def dealt_shingles(docs: DataFrame, size: int, ranges: int, halves: int) -> DataFrame:
+def dealt_shingles(docs: DataFrame, size: int, ranges: int, halves: int = 1) -> DataFrame:
     """The shingles in one or both halves of the universe, dealt out to ranges, with the documents that hold them.
 
     Each batch tells one range, chosen by its ids, the sizes and hashes of all its sets.
@@ -256,7 +256,7 @@ def rare_shingles(docs: DataFrame, size: int, halves: int = 1) -> DataFrame:
 def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFrame:
     """Pairs (``a``, ``b``) of entries that a listing of their segments brings together.
 
-    ``entries`` has ``id`` and ``text`` (packed).  Each member of a place is paired with its first one, and rows
+    ``entries`` has ``id``, ``text`` (packed) and ``lone``, how many of its shingles no other entry has.  Each member of a place is paired with its first one, and rows
     with a ``place`` and no ``b`` tell who is listed in crowded ones.  If ``entries`` also has ``component`` and
     ``crowds`` (places and how many are there), every pair of different components is made instead.
     """
@@ -289,7 +289,7 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
                 listed = places(keys, ranges)
                 cuts = np.searchsorted(listed >> 32, np.arange(ranges + 1))
                 low = listed.astype("<u4")
-                about = np.stack([batch["id"], batch["id"] if hubs else batch["component"], [len(s) for s in sets]])
+                about = np.stack([batch["id"], batch["id"] if hubs else batch["component"], [len(s) for s in sets], [len(s) - a for s, a in zip(sets, batch["lone"])]])
                 rows = []
                 for k in np.flatnonzero(np.diff(cuts)):
                     a, b = cuts[k], cuts[k + 1]
@@ -299,9 +299,13 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
                 yield pd.DataFrame(rows, columns=["range", "keys", "owners", "about"])
 
     def meet(own: pd.DataFrame) -> pd.DataFrame:
-        about = [np.frombuffer(a, "<i8").reshape(3, -1) for a in own["about"]]
+        about = [np.frombuffer(a, "<i8").reshape(4, -1) for a in own["about"]]
         starts = np.cumsum([0, *(a.shape[1] for a in about)])
-        ids, component, n = np.concatenate(about, axis=1)
+        ids, component, n, held = np.concatenate(about, axis=1)
+
+        def may_be_similar(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            return (100 + percent) * np.minimum(held[x], held[y]) >= percent * (n[x] + n[y])
+
         raw = [np.frombuffer(o, "<u2").astype(np.int64) for o in own["owners"]]
         key = np.concatenate([np.frombuffer(k, "<u4") for k in own["keys"]])
         owner = np.concatenate([(o >> 1) + s for o, s in zip(raw, starts)])
@@ -323,14 +327,14 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
                 rows = max(1, PAIR_BLOCK // len(members))
                 for k in range(0, len(asking), rows):
                     x = asking[k:k + rows, None]
-                    i, j = np.nonzero((component[x] != component[members]) & (100 * np.minimum(n[x], n[members]) >= percent * np.maximum(n[x], n[members])))
+                    i, j = np.nonzero((component[x] != component[members]) & may_be_similar(x, members))
                     pairs.append(np.sort([x[i, 0], members[j]], axis=0))
                     made += len(i)
                     if made > PAIR_BLOCK:
                         every = np.unique(np.concatenate([p[0] << 32 | p[1] for p in pairs]))
                         pairs, made = [np.stack([every >> 32, every & 0xFFFFFFFF])], 0
         a, b = np.concatenate(pairs, axis=1)
-        similar = (ids[a] != ids[b]) & (100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b]))
+        similar = (ids[a] != ids[b]) & may_be_similar(a, b)
         a, b = ids[a[similar]], ids[b[similar]]
         met = pd.DataFrame({"a": np.maximum(a, b), "b": np.minimum(a, b), "place": None}).drop_duplicates()
         if hubs:
@@ -422,8 +426,10 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
 
     own = saved(own.mapInPandas(add_sketch, "id long, text binary, n long, sketch binary"), "shingle-entries")
     # A set's partners are among those that are left, so its shingles that none of these has count as lone ones.
-    left = rare_shingles(own.select("id", "text"), shingle_words, halves=2).where(may_link).select("id")
-    own = saved(own.join(left, "id", "left_semi"), "shingle-entries")
+    # Those of an id with different sets can't be told apart.
+    left = rare_shingles(own.select("id", "text"), shingle_words, halves=2).where(may_link).select(
+        "id", F.when(F.col("several"), 0).otherwise(F.col("alone")).alias("lone"))
+    own = saved(own.join(left, "id"), "shingle-entries")
     ranges = 4 * docs.rdd.getNumPartitions()
     met = saved(meetings(own, shingle_words, percent, ranges), "shingle-meetings")
     first = saved(verified(met.where("place IS NULL").select("a", "b"), own, shingle_words, percent), "shingle-links")
@@ -433,7 +439,7 @@ def shingle_join(docs: DataFrame, *, shingle_words: int = 5, percent: int = 75,
     mixed = listed.join(known, "id", "left").groupBy("place").agg(
         F.count("*").alias("members"), F.min(F.coalesce("component", "id")).alias("low"), F.max(F.coalesce("component", "id")).alias("high"))
     crowds = listed.join(mixed.where("low < high"), "place").groupBy("id").agg(F.collect_list(F.struct("place", "members")).alias("crowds"))
-    grouped = own.select("id", "text").join(known, "id", "left").join(crowds, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    grouped = own.select("id", "text", "lone").join(known, "id", "left").join(crowds, "id", "left").withColumn("component", F.coalesce("component", "id"))
     rest = verified(meetings(grouped, shingle_words, percent, ranges).select("a", "b"), own, shingle_words, percent)
     groups = components(first.union(rest).union(copies))
     return sizes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(

@@ -127,6 +127,30 @@ def similar_groups(texts):
     return group
 
 
+def test_loose_variants_of_one_text_match_all_pairs(spark):
+    """Edits by the word at rising distances, so that many variants come close to the limit on both sides."""
+    draw = random.Random(4)
+    base, texts = words(1, 150).split(), [words(2, 80)]
+    for edits in range(120):
+        own = base[:draw.choice([150, 150, 120])]
+        for _ in range(edits // 10):
+            own[draw.randrange(len(own))] = draw.choice(["New", f"new{draw.randrange(9999)}"])
+        texts.append(" ".join(own))
+    sets = []
+    for text in texts:
+        own = text.lower().split()
+        sets.append({tuple(own[k:k + 5]) for k in range(len(own) - 4)})
+    group = list(range(len(texts)))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if 100 * len(x & y) >= 75 * len(x | y) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in shingle_join.shingle_join(frame(spark, texts)).collect()}
+    assert got == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
+    assert 10 < len(set(group)) < 100
+
+
 def test_shingle_groups_match_all_pairs(spark):
     texts = [*ODD, "one two", "ONE two", "one three"]
     for seed in range(6):

@@ -2,9 +2,11 @@
 
 Every window of ``length`` bytes belongs to an anchor, the place in it whose
 32 bytes hash lowest, so equal windows have equal anchors.  Windows that follow
-each other with one anchor form a segment.  Segments that are equal as wholes
-are repeats; an anchor found once holds none.  What is left are segments that
-share their anchor but not all their bytes, the borders of repeats.
+each other with one anchor form a segment.  An anchor found once holds no
+repeat, so most segments go after their anchors are counted.  Segments that are
+equal as wholes are repeats; where a text repeats one segment over and over, as
+in a long run of blanks, all but the first are written as one.  What is left are
+segments that share their anchor but not all their bytes, the borders of repeats.
 
 Those are resolved by merging the orders of their suffixes as Burrows-Wheeler
 transforms are merged.  All suffixes start out interleaved as they came.  Each
@@ -29,13 +31,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eavcast.llm.tables import packed, saved, unpacked
+from eavcast.llm.tables import packed, saved, slices, unpacked
 
 # Bytes that an anchor's hash covers.
 GRAM = 32
 
 # Texts are searched in pieces of so many window starts, so positions fit beside hashes.
-PIECE = 1 << 22
+PIECE = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -46,6 +48,10 @@ OUTSIDE = 0xFF
 # Borders resolved together in one task.
 BLOCK_ROWS = 20_000
 
+# Segments or borders that a task holds before it passes them on, and bytes of texts that are cut together.
+ROWS_AT_ONCE = 20_000
+BYTES_AT_ONCE = 4 << 20
+
 
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, np.uint64(base))
@@ -64,7 +70,10 @@ class Segmenter:
         self._up, self._down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
 
     def cut(self, text: bytes) -> Iterator[np.ndarray]:
-        """Per piece of the text: first and last window start, anchor's place, anchor and hash of the whole, as columns."""
+        """Per piece of the text: first and last window start, anchor's place, anchor and hash of the whole, as columns.
+
+        Of equal segments in a row, the second reaches to the end of the last.
+        """
         for at in range(0, max(0, len(text) - self._length + 1), PIECE):
             yield self._piece(np.frombuffer(text, np.uint8)[at:at + PIECE + self._length - 1]) + np.array([[at], [at], [at], [0], [0]])
 
@@ -100,6 +109,10 @@ class Segmenter:
         at = place[first]
         # Equal bytes around an anchor make equal segments only if they lie alike around it.
         whole = self.hashes(grams, first, last + self._length) ^ ((at - first).astype(np.uint64) * _MIX)
+        again = np.append(False, (whole[1:] == whole[:-1]) & (grams[at[1:]] == grams[at[:-1]]))
+        kept = np.flatnonzero(~(again & np.append(False, again[:-1])))
+        last = last[np.append(kept[1:], len(first)) - 1]
+        first, at, whole = first[kept], at[kept], whole[kept]
         return np.stack([first, last, at, grams[at].view(np.int64), whole.view(np.int64)])
 
 
@@ -148,17 +161,22 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
 
     def segment(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(length)
+        found, waiting = [], 0
         for batch in batches:
-            found, owners = [np.empty((5, 0), np.int64)], []
             for row, text in zip(batch["row"], batch["text"]):
                 for piece in segmenter.cut((text or "").encode()):
-                    found.append(piece)
-                    owners += [row] * piece.shape[1]
-            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["first", "last", "at", "anchor", "whole"]).assign(
-                row=np.array(owners, np.int64))
-
-    segments = docs.mapInPandas(segment, "first long, last long, at long, anchor long, whole long, row long")
-    segments = saved(segments, "segments")
+                    found.append(np.vstack([piece, np.full(piece.shape[1], row)]))
+                    waiting += piece.shape[1]
+                    if waiting >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=columns)
+                        found, waiting = [], 0
+        if found:
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=columns)
+
+    columns = ["first", "last", "at", "anchor", "whole", "row"]
+    every = saved(docs.mapInPandas(segment, ", ".join(f"{c} long" for c in columns)), "segments")
+    several = every.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    segments = saved(every.join(several, "anchor"), "shared_segments")
     same = segments.groupBy("anchor", "whole").agg(
         F.count("*").alias("times"), F.min(F.struct("row", "at", "first", "last")).alias("one"))
     equal = (segments.join(same.where("times > 1").select("anchor", "whole"), ["anchor", "whole"])
@@ -171,14 +189,17 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     tasks = borders.count() // BLOCK_ROWS + 1
 
     def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = []
         for batch in batches:
-            texts, rows = [], batch["places"].map(len)
-            for text, places in zip(batch["text"], batch["places"]):
+            for row, text, places in zip(batch["row"], batch["text"], batch["places"]):
                 own = bytes([OUTSIDE]) * before + unpacked(text) + bytes([OUTSIDE]) * length
-                texts += [own[p["at"]:p["at"] + before + length] for p in places]
-            flat = pd.DataFrame([p for places in batch["places"] for p in places],
-                                columns=["at", "first", "last", "anchor", "block", "open", "cut"])
-            yield flat.assign(row=np.repeat(batch["row"].to_numpy(), rows), around=texts)
+                for p in places:
+                    found.append({**p, "row": row, "around": own[p["at"]:p["at"] + before + length]})
+                    if len(found) >= ROWS_AT_ONCE:
+                        yield pd.DataFrame(found)
+                        found = []
+        if found:
+            yield pd.DataFrame(found)
 
     by_row = borders.groupBy("row").agg(F.collect_list(F.struct("at", "first", "last", "anchor", "block", "open", "cut")).alias("places"))
     around = docs.select("row", packed("text").alias("text")).join(by_row, "row").select("row", "text", "places").mapInPandas(
@@ -226,7 +247,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, id_col: str = "doc_id"
     by_row = spans.groupBy("row").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, "text", BYTES_AT_ONCE, ROWS_AT_ONCE)):
             out = []
             for text, own in zip(batch["text"], batch["spans"]):
                 whole, kept, done, runs, removed = unpacked(text), [], 0, 0, 0

@@ -34,10 +34,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eavcast.llm.components import components
-from eavcast.llm.tables import packed, saved, unpacked
+from eavcast.llm.tables import packed, saved, slices, unpacked
 
 # Words whose hashes a worker keeps; a full cache is emptied.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 200_000
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -45,8 +45,10 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 # In the owners of the first pass: a shingle that several documents of one batch hold.
 SHARED = 0xFFFF
 
-# Documents whose shingles are dealt out together.
+# Documents whose shingles are dealt out together, at most, and the length of their texts, also if packed.
 BATCH_ROWS = 4096
+BATCH_CHARS = 6 << 20
+BATCH_PACKED = 2 << 20
 
 # Sets under one key from which on its cost is taken into account.
 CROWD = 8
@@ -192,8 +194,7 @@ def dealt_shingles(docs: DataFrame, size: int, ranges: int, halves: int = 1) ->
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for whole in batches:
-            for at in range(0, len(whole), BATCH_ROWS):
-                batch = whole.iloc[at:at + BATCH_ROWS]
+            for batch in slices(whole, "text", BATCH_PACKED if is_packed else BATCH_CHARS, BATCH_ROWS):
                 sets = [shingle_set(unpacked(t) if is_packed else t, size, hashes) for t in batch["text"]]
                 n = np.array([len(s) for s in sets])
                 same = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
@@ -277,8 +278,7 @@ def meetings(entries: DataFrame, size: int, percent: int, ranges: int) -> DataFr
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, bands = WordHashes(), SizeBands(percent)
         for whole in batches:
-            for at in range(0, len(whole), BATCH_ROWS):
-                batch = whole.iloc[at:at + BATCH_ROWS]
+            for batch in slices(whole, "text", BATCH_PACKED, BATCH_ROWS):
                 sets = [shingle_set(unpacked(t), size, hashes) for t in batch["text"]]
                 crowds = [None] * len(sets) if hubs else map(crowd_sizes, batch["crowds"])
                 found = [signatures(s, bands, c) for s, c in zip(sets, crowds)]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import Column, DataFrame
@@ -30,3 +33,14 @@ def packed(text: str | Column) -> Column:
 
 def unpacked(own: bytes) -> bytes:
     return zstandard.ZstdDecompressor().decompress(own)
+
+
+def slices(batch: pd.DataFrame, column: str, most_bytes: int, most_rows: int) -> Iterator[pd.DataFrame]:
+    """The batch in order, in parts with a limited number of rows and length of their texts; a longer text is a part of its own."""
+    ends = np.cumsum([len(t) if t is not None else 0 for t in batch[column]])
+    at = 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        end = min(at + most_rows, max(at + 1, int(np.searchsorted(ends, before + most_bytes, side="right"))))
+        yield batch.iloc[at:end]
+        at = end

@@ -12,12 +12,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eavcast.llm import (byte_bpe, license_scan, packing, quality_rules, repeated_bytes, shingle_join, token_counts, toxicity,
                          url_filter, vector_links)
+from eavcast.llm.tables import slices
 
 ODD = [None, "", " ", "a", "it's  'll \n\n x y é字 <|endoftext|>", "word " * 3000]
 
@@ -176,9 +178,7 @@ def test_different_texts_under_one_id(spark):
     assert sorted(map(tuple, left)) == [(5, base), (6, other)]
 
 
-def test_repeated_strings_match_brute_force(spark):
-    shared = words(50, 120)
-    texts = [*ODD, words(51, 40) + shared, shared[7:] + words(52, 40), "é" * 300, words(53, 90), words(53, 90), shared[:399]]
+def repeated_strings_match_brute_force(spark, texts):
     own = [(t or "").encode() for t in texts]
     times = Counter(t[i:i + 400] for t in own for i in range(len(t) - 399))
     for r in repeated_bytes.remove_repeats(frame(spark, texts)).collect():
@@ -190,6 +190,31 @@ def test_repeated_strings_match_brute_force(spark):
         assert (r.n_removed, r.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_repeated_strings_match_brute_force(spark):
+    shared = words(50, 120)
+    repeated_strings_match_brute_force(
+        spark, [*ODD, words(51, 40) + shared, shared[7:] + words(52, 40), "é" * 300, words(53, 90), words(53, 90), shared[:399]])
+
+
+def test_repeated_strings_in_periodic_texts(spark):
+    phrase = words(54, 9)
+    repeated_strings_match_brute_force(
+        spark, [" " * 900 + "x", "y" + " " * 400, " " * 399, "ab" * 350 + words(55, 80) + "ab" * 210, "c" * 401 + "d" * 401 + "c" * 400,
+                phrase * 12, words(56, 20) + phrase * 8 + phrase[:5], "e" * 400, words(57, 30) + "fgh" * 133 + "f"])
+
+
+def test_uniform_text_makes_few_segments():
+    for unit in (" ", "ab", words(58, 9)):
+        text = (unit * 1_000_000)[:1_000_000].encode()
+        assert sum(piece.shape[1] for piece in repeated_bytes.Segmenter(400).cut(text)) < 20
+
+
+def test_slices_keep_every_row_in_order():
+    batch = pd.DataFrame({"text": ["a" * n for n in (3, 0, 9, 1, 1, 1, 1, 0, 20)] + [None], "row": range(10)})
+    parts = list(slices(batch, "text", 4, 3))
+    assert [list(p["row"]) for p in parts] == [[0, 1], [2], [3, 4, 5], [6, 7], [8], [9]]
+
+
 def test_pipeline_removes_shared_passages_of_51_words(spark):
     for shared in (words(60, 51), " ".join(random.Random(61).choices("abcdefgh", k=51))):
         texts = [f"{words(62, 30)} 1\n{shared}\n1 {words(63, 30)}", f"{words(64, 30)} 2\n{shared}\n2 {words(65, 30)}", words(66, 60)]

@@ -18,11 +18,18 @@ from eavcast.sources.versioned import ChangedTable
 
 RESPONSES_SCHEMA = SCHEMAS["form_responses"]
 
+# Stored answers that one batch reads.  Each batch looks up forms and may rewrite earlier changes.
+BATCH_BYTES = 2 << 30
 
-def response_stream(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the answer table of a store root, file by file in arrival (file) order."""
+
+def response_stream(spark: SparkSession, root: str, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Stream the answer table of a store root in arrival (file) order.
+
+    A batch takes as many files as its bytes allow, one at least, so the number
+    of batches doesn't depend on how the table is cut into files.
+    """
     path = table_path(root, "form_responses")
-    reader = spark.readStream.schema(RESPONSES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(RESPONSES_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if is_dir(spark, path):  # a folder of part files, streamed in file order
         return reader.parquet(path)
     parent, name = path.rsplit("/", 1)
@@ -103,7 +110,7 @@ def stream_entry_monitor(spark: SparkSession, stream: DataFrame, forms: DataFram
         if _already_done(table, batch_id):
             return
         fresh = one_per_id(batch.select("id", "form_id", entry_day(F.col("entered_at")).alias("entry_day")))
-        table.apply(spread_join(fresh, types, "form_id", "left"), {"batch_id": batch_id})
+        table.apply(spread_join(fresh, types, "form_id", "left", counted=batch), {"batch_id": batch_id})
 
     _run(stream, handle, f"{out_root}/checkpoint", "entry_monitor")
     return entry_counts(table.read())

@@ -17,6 +17,16 @@ ROWS_PER_TASK = 1_000_000
 SPLIT_KEYS = 10_000
 
 
+def in_bounded_tasks(rows: DataFrame, key: str, *, rows_per_task: int = ROWS_PER_TASK, counted: DataFrame | None = None) -> DataFrame:
+    """``rows`` dealt by ``key`` to as many tasks as their number needs, if the session's shuffle partitions are too few.
+
+    If ``rows`` is costly to compute, ``counted`` may be the stored table they come from.
+    """
+    tasks = -(-(rows if counted is None else counted).count() // rows_per_task)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, key) if tasks > usual else rows
+
+
 def spread_join(many: DataFrame, few: DataFrame, keys: str | list[str], how: str = "inner", *,
                 rows_per_task: int = ROWS_PER_TASK, counted: DataFrame | None = None) -> DataFrame:
     """``many.join(few, keys, how)`` without a task for all rows of a frequent key of ``many``.

@@ -15,7 +15,7 @@ from eavcast.operators.catalog import build_codebook
 from eavcast.operators.extract import HEADER_SUBJECT, answer_cells, extract_rows
 from eavcast.operators.responses import distinct_responses, first_answers
 from eavcast.operators.sizing import bounded_broadcast, bounded_collect
-from eavcast.operators.spread import spread_join
+from eavcast.operators.spread import in_bounded_tasks, spread_join
 from eavcast.sources.store import Store
 
 
@@ -139,8 +139,11 @@ def form_type_summary(store: Store) -> DataFrame:
     per_subj = forms.join(pats, "patient_id", "left_semi").groupBy("form_type_id").agg(
         F.countDistinct("patient_id").alias("subjects")
     )
-    per_resp = spread_join(store.form_responses.select("id", "form_id"), forms.select("form_id", "form_type_id"), "form_id") \
-        .groupBy("form_type_id").agg(F.countDistinct("id").alias("responses"))
+    answers = in_bounded_tasks(store.form_responses.select("id", "form_id"), "form_id")
+    typed = spread_join(answers, forms.select("form_id", "form_type_id"), "form_id", counted=store.form_responses)
+    # Each id is in one task, so what a task holds doesn't grow with the table.
+    per_resp = in_bounded_tasks(typed.select("form_type_id", "id"), "id", counted=store.form_responses).distinct() \
+        .groupBy("form_type_id").agg(F.count("id").alias("responses"))
     types = store.form_types.select(F.col("id").alias("form_type_id"), "code")
     out = types
     for df in (cols, per_forms, per_subj, per_resp):

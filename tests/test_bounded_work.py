@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from eavcast.operators.responses import dedupe_responses
+from eavcast.operators.spread import in_bounded_tasks
 from eavcast.sources.store import Store
 from eavcast.sources.versioned import ChangedTable
 from eavcast.streaming import jobs
@@ -23,3 +24,9 @@ def test_small_files_are_streamed_together(spark, store, tmp_path):
     assert ChangedTable(spark, f"{out}/table", jobs.DEDUP_SCHEMA, jobs.merge_deduped).meta()["batch_id"] == 0
     want = dedupe_responses(store.form_responses)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_tasks_grow_with_the_rows(spark):
+    rows = spark.range(1000)
+    assert in_bounded_tasks(rows, "id", rows_per_task=10).rdd.getNumPartitions() == 100
+    assert in_bounded_tasks(rows, "id") is rows

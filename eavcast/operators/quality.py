@@ -113,23 +113,28 @@ QUARANTINE_REASONS = (
 
 
 def classify_responses(store: Store) -> DataFrame:
-    """Every distinct answer with ``reason`` (NULL when usable), all columns kept."""
-    d = distinct_responses(store.form_responses)
+    """Every distinct answer with ``reason`` (NULL when usable), all columns kept.
+
+    The reasons are found on the keys alone; whole answers are shuffled once, to
+    remove copies and to get their reason.
+    """
     forms = store.forms.select(F.col("id").alias("form_id"), F.col("form_type_id").alias("_form_type"))
     inputs = bounded_broadcast(input_form_types(store))
     hist = bounded_broadcast(store.idxs.select(
         F.lower(F.concat_ws("_", "var_name", F.col("idx").cast("string"))).alias("_hname")
     ).distinct().withColumn("_known_name", F.lit(True)))
+    d = (
+        store.form_responses.select("id", "form_id", "form_part_elem_input_id", "var_name")
+        .join(inputs, F.col("form_part_elem_input_id") == F.col("input_id"), "left")
+        .join(hist, F.lower("var_name") == F.col("_hname"), "left")
+        .select("id", "form_id", "form_part_elem_input_id", "input_id", "input_form_type", "_known_name").distinct()
+    )
     first = d.where(F.col("form_part_elem_input_id").isNotNull()).groupBy("form_id", "form_part_elem_input_id").agg(
         F.min("id").alias("_first_id")
     )
     # One form, and one input of it, may hold any share of all answers.
-    j = (
-        spread_join(spread_join(d, forms, "form_id", "left", counted=store.form_responses), first,
+    j = spread_join(spread_join(d, forms, "form_id", "left", counted=store.form_responses), first,
                     ["form_id", "form_part_elem_input_id"], "left", counted=store.form_responses)
-        .join(inputs, F.col("form_part_elem_input_id") == F.col("input_id"), "left")
-        .join(hist, F.lower("var_name") == F.col("_hname"), "left")
-    )
     has_input = F.col("form_part_elem_input_id").isNotNull()
     reason = (
         F.when(F.col("_form_type").isNull(), F.lit("missing_form"))
@@ -138,7 +143,8 @@ def classify_responses(store: Store) -> DataFrame:
         .when(~has_input & F.col("_known_name").isNull(), F.lit("unknown_history_name"))
         .when(has_input & (F.col("id") > F.col("_first_id")), F.lit("superseded"))
     )
-    return j.select(*RESPONSE_COLUMNS, reason.alias("reason"))
+    whole = distinct_responses(store.form_responses.repartition("id"))
+    return whole.join(j.select("id", reason.alias("reason")), "id").select(*RESPONSE_COLUMNS, "reason")
 
 
 def quarantine_responses(store: Store) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
+from eavcast.operators.quality import classify_responses
 from eavcast.operators.responses import dedupe_responses
 from eavcast.operators.spread import in_bounded_tasks
 from eavcast.sources.store import Store
@@ -30,3 +33,8 @@ def test_tasks_grow_with_the_rows(spark):
     rows = spark.range(1000)
     assert in_bounded_tasks(rows, "id", rows_per_task=10).rdd.getNumPartitions() == 100
     assert in_bounded_tasks(rows, "id") is rows
+
+
+def test_whole_answers_are_read_once_to_classify_them(store):
+    plan = classify_responses(store)._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[[^]]*\bval#", plan)) == 1

@@ -139,7 +139,8 @@ def extract_all_form_types(store: Store, out_dir: str | None = None,
     Subjects are expanded once per such type (the list of types is
     catalog-sized), forms are attached by (patient, type), and cells by
     (form, type), so every type's rows equal its own whole-form extract.
-    With ``out_dir`` one extract file per type is written as well.
+    With ``out_dir`` the cells are saved there, and one extract file per type
+    is made from them, so the answers are read and joined once.
     """
     cbs = all_codebooks(store)
     types = [int(r["form_type_id"]) for r in bounded_collect(
@@ -157,6 +158,9 @@ def extract_all_form_types(store: Store, out_dir: str | None = None,
     cells = answer_cells(store, cbs, keys=("form_type_id",))
     long = rows.join(cells, ["form_id", "form_type_id"], "left").select("form_type_id", *LONG_COLUMNS)
     if out_dir is not None:
+        cells_path = f"{out_dir}/cells"
+        long.write.mode("errorifexists").parquet(cells_path)
+        long = store.spark.read.schema(long.schema).parquet(cells_path)
         write_all_types(store, long, cbs, types, out_dir, run_time)
     return long
 

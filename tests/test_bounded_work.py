@@ -9,6 +9,7 @@ import pytest
 from eavcast.operators.quality import classify_responses
 from eavcast.operators.responses import dedupe_responses
 from eavcast.operators.spread import in_bounded_tasks
+from eavcast.plans.extraction import extract_all_form_types
 from eavcast.sources.store import Store
 from eavcast.sources.versioned import ChangedTable
 from eavcast.streaming import jobs
@@ -35,6 +36,11 @@ def test_tasks_grow_with_the_rows(spark):
     assert in_bounded_tasks(rows, "id") is rows
 
 
+def test_all_types_are_returned_from_the_saved_cells(store, out_dir):
+    files = extract_all_form_types(store, f"{out_dir}/all").inputFiles()
+    assert files and all(f"{out_dir}/all/" in f for f in files)
+
+
 def test_whole_answers_are_read_once_to_classify_them(store):
     plan = classify_responses(store)._jdf.queryExecution().sparkPlan().toString()
     assert len(re.findall(r"FileScan parquet \[[^]]*\bval#", plan)) == 1

@@ -13,12 +13,12 @@ from eavcast.plans.extraction import extract_all_form_types
 from eavcast.sources.store import Store
 from eavcast.sources.versioned import ChangedTable
 from eavcast.streaming import jobs
-from tests.conftest import data_dir
+from tests.fixture_store import write_store
 
 
 @pytest.fixture(scope="module")
-def store(spark):
-    return Store(spark, data_dir("odd"))
+def store(spark, tmp_path_factory):
+    return Store(spark, write_store(spark, str(tmp_path_factory.mktemp("store"))))
 
 
 def test_small_files_are_streamed_together(spark, store, tmp_path):

@@ -1,23 +1,50 @@
-"""Near-duplicate sets meet in the same pairs however many keys a task compares at once."""
+"""Near-duplicate sets meet however many keys a task compares at once, and are linked without writing out all pairs."""
 
 from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
+import numpy as np
 
-from eavcast.llm.shingle_join import meetings
+from eavcast.llm import shingle_join
+from eavcast.llm.shingle_join import WordHashes, links_among, meetings, shingle_set
 from eavcast.llm.tables import packed
 
 
+def variants(count: int, changed: int, texts: int = 1) -> list[str]:
+    """Made-up texts: variants of a few texts, each with some words changed."""
+    rng, out = random.Random(5), []
+    for k in range(count):
+        words = [f"w{k % texts}x{i}" for i in range(60)]
+        for at in rng.sample(range(60), changed):
+            words[at] = f"new{k}x{at}"
+        out.append(" ".join(words))
+    return out
+
+
 def test_parts_of_a_listing_give_the_same_pairs(spark):
-    """Made-up texts: variants of a few texts, each with one word changed."""
-    rng, rows = random.Random(5), []
-    for k in range(60):
-        words = [f"w{k % 4}x{i}" for i in range(60)]
-        words[rng.randrange(60)] = f"new{k}"
-        rows.append((k, " ".join(words)))
-    entries = spark.createDataFrame(rows, "id long, text string").select("id", packed("text").alias("text"), F.lit(0).cast("long").alias("lone"))
+    rows = list(enumerate(variants(60, 1, texts=4)))
+    entries = spark.createDataFrame(rows, "family long, text string").select("family", packed("text").alias("text"))
     whole, parts = (set(map(tuple, meetings(entries, 5, 75, 3, n).collect())) for n in (10**6, 50))
     assert whole == parts
-    assert any(b is not None for _, b, _ in whole) and any(place is not None for _, _, place in whole)
+    assert all(a > b and a % 4 == b % 4 for a, b in whole)
+    assert {a for a, b in whole if b == a % 4} == set(range(4, 60))
+
+
+def test_links_only_connect_sets():
+    sets = [shingle_set(t, 5, WordHashes()) for t in variants(80, 1) + variants(80, 6)]
+    home, slot = np.ones(160, bool), np.zeros(160, int)
+    links = list(links_among(np.arange(160), sets, home, slot, 75))
+    similar = {(i, j) for i in range(160) for j in range(160)
+               if i != j and 100 * len(np.intersect1d(sets[i], sets[j])) >= 75 * len(np.union1d(sets[i], sets[j]))}
+    assert set(links) <= similar and len(similar) > 1000
+    assert len(links) == 79
+
+
+def test_blocks_of_a_family_give_the_same_groups(spark, monkeypatch):
+    texts = [" ".join(t.split()[:60 - k % 30]) for k, t in enumerate(variants(90, 1) + variants(30, 5))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    whole = sorted(map(tuple, shingle_join.shingle_join(docs).collect()))
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 7)
+    assert sorted(map(tuple, shingle_join.shingle_join(docs).collect())) == whole
+    assert 1 < len({component for _, _, component in whole}) < 120

@@ -104,7 +104,8 @@ def stream_entry_monitor(spark: SparkSession, stream: DataFrame, forms: DataFram
     The state is the table of answers seen once; the counts are aggregated from it.
     """
     table = ChangedTable(spark, f"{out_root}/seen", SEEN_SCHEMA, one_per_id)
-    types = forms.select(F.col("id").alias("form_id"), "form_type_id")
+    # Forms grow with the store, so they are shuffled and not broadcast through the driver in every batch.
+    types = forms.select(F.col("id").alias("form_id"), "form_type_id").hint("merge")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if _already_done(table, batch_id):

@@ -30,6 +30,19 @@ def test_small_files_are_streamed_together(spark, store, tmp_path):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_forms_are_not_broadcast_for_each_batch(spark, store, tmp_path, monkeypatch):
+    plans, apply = [], ChangedTable.apply
+
+    def noted(table, rows, meta):
+        plans.append(rows._jdf.queryExecution().sparkPlan().toString())
+        return apply(table, rows, meta)
+
+    monkeypatch.setattr(ChangedTable, "apply", noted)
+    store.form_responses.write.parquet(f"{tmp_path}/form_responses.parquet")
+    jobs.stream_entry_monitor(spark, jobs.response_stream(spark, str(tmp_path)), store.forms, f"{tmp_path}/out")
+    assert plans and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def test_tasks_grow_with_the_rows(spark):
     rows = spark.range(1000)
     assert in_bounded_tasks(rows, "id", rows_per_task=10).rdd.getNumPartitions() == 100

@@ -52,16 +52,20 @@ def _run(stream: DataFrame, handler, checkpoint: str, name: str):
 DEDUP_SCHEMA = T.StructType([f for f in RESPONSES_SCHEMA.fields])
 
 
+def _least_per(rows: DataFrame, *keys: str) -> DataFrame:
+    """The least row of each key; the key's columns are shuffled once, not with the rest again."""
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("_r")).select(*keys, "_r.*").select(*rows.columns)
+
+
 def one_per_id(rows: DataFrame) -> DataFrame:
     """Answers delivered again counted once."""
-    return rows.groupBy(F.col("id").alias("_id")).agg(F.min(F.struct(*rows.columns)).alias("_r")).select("_r.*")
+    return _least_per(rows, "id")
 
 
 def merge_deduped(rows: DataFrame) -> DataFrame:
     """Lowest id per (form, input); answers without input all kept once per id."""
-    keyed = rows.where(F.col("form_part_elem_input_id").isNotNull()).groupBy(
-        "form_id", "form_part_elem_input_id"
-    ).agg(F.min(F.struct(*rows.columns)).alias("_r")).select("_r.*")
+    keyed = _least_per(rows.where(F.col("form_part_elem_input_id").isNotNull()), "form_id", "form_part_elem_input_id")
     return keyed.unionByName(one_per_id(rows.where(F.col("form_part_elem_input_id").isNull())))
 
 
